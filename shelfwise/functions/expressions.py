@@ -55,7 +55,7 @@ _INT_TEXT = r"^[+-]?[0-9]+$"
 
 
 def json_field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}")
+    return F.variant_get(v, f"$.{name}", "variant")
 
 
 def json_type(v: Column, name: str) -> Column:
