@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators import backtest as BT
 from shelfwise.operators import demand as D
+from shelfwise.session import run_dir
+from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables, read_table
 
 
@@ -77,3 +80,56 @@ def seasonal_naive_mae_job(spark: SparkSession, root: str) -> DataFrame:
 def fixed_policy_stockouts_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return D.fixed_policy_stockouts(D.train_test_split(_daily(spark, root)), t.products)
+
+
+# ---------------------------------------------------------------- forecast backtest
+
+def _split(spark: SparkSession, root: str) -> DataFrame:
+    return D.train_test_split(_daily(spark, root))
+
+
+def backtest_predictions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Additive-model predictions on every kept series' test days, paired with actuals."""
+    return BT.backtest_predictions(_split(spark, root))
+
+
+def forecast_mape_job(spark: SparkSession, root: str) -> DataFrame:
+    return BT.forecast_mape(BT.backtest_predictions(_split(spark, root)))
+
+
+def forecast_mase_job(spark: SparkSession, root: str) -> DataFrame:
+    split = _split(spark, root)
+    return BT.forecast_mase(BT.backtest_predictions(split), D.seasonal_naive_mae(split))
+
+
+def forecast_policy_stockouts_job(spark: SparkSession, root: str) -> DataFrame:
+    split = _split(spark, root)
+    return BT.forecast_policy_stockouts(BT.backtest_predictions(split), split,
+                                        read_table(spark, root, "products"))
+
+
+def _results(spark: SparkSession, root: str) -> DataFrame:
+    products = read_table(spark, root, "products")
+    split = _split(spark, root)
+    pairs = BT.backtest_predictions(split)
+    return BT.backtest_results(BT.forecast_mape(pairs),
+                               BT.forecast_mase(pairs, D.seasonal_naive_mae(split)),
+                               D.fixed_policy_stockouts(split, products),
+                               BT.forecast_policy_stockouts(pairs, split, products), products)
+
+
+def backtest_results_job(spark: SparkSession, root: str) -> DataFrame:
+    return _results(spark, root)
+
+
+def backtest_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return BT.backtest_summary(_results(spark, root))
+
+
+def forecast_backtest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole backtest: results per product written once, then summarised from the written table."""
+    base = out or run_dir(spark, "forecast_backtest")
+    sinks.write_table(_results(spark, root), f"{base}/results")
+    results = spark.read.parquet(f"{base}/results")
+    sinks.write_report_csv(BT.backtest_summary(results), f"{base}/summary", order=["category"])
+    return results
