@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import changes as C
+from shelfwise.operators import constraints as CV
 from shelfwise.session import run_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
@@ -75,3 +76,11 @@ def receive_purchase_orders_job(spark: SparkSession, root: str, out: str | None
     sinks.write_table(products, f"{base}/products")
     sinks.write_table(moves, f"{base}/stock_movements_added")
     return outcomes
+
+
+def constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking declared keys, references, required columns, lengths and allowed values."""
+    t = Tables(spark, root)
+    names = ["tenants", "products", "suppliers", "purchase_orders", "purchase_order_items",
+             "sales_transactions", "stock_movements", "product_alerts"]
+    return CV.constraint_violations({n: t.read(n) for n in names})
