@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfwise.operators import catalog_log as CL
 from shelfwise.operators import changes as C
 from shelfwise.operators import constraints as CV
 from shelfwise.session import run_dir
@@ -84,3 +86,37 @@ def constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
     names = ["tenants", "products", "suppliers", "purchase_orders", "purchase_order_items",
              "sales_transactions", "stock_movements", "product_alerts"]
     return CV.constraint_violations({n: t.read(n) for n in names})
+
+
+def read_product_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed rows of every product CSV upload in the request log."""
+    return CL.read_product_csv(Tables(spark, root).change_requests).drop("requested_at")
+
+
+def _replay(spark: SparkSession, root: str, kinds: set[str], name: str, out: str | None):
+    t = Tables(spark, root)
+    final, outcomes = CL.replay_catalog(t.products, t.change_requests, kinds)
+    base = out or run_dir(spark, name)
+    sinks.write_table(final, f"{base}/products", partition_by=["user_id"])
+    sinks.write_table(outcomes, f"{base}/outcomes")
+    products = spark.read.parquet(f"{base}/products").withColumn("user_id", F.col("user_id").cast("bigint"))
+    return products, spark.read.parquet(f"{base}/outcomes")
+
+
+def import_products_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Single and bulk product creation; the catalog is written with the inserted products."""
+    _, outcomes = _replay(spark, root, {"product_create", "product_bulk"}, "import_products", out)
+    return outcomes.select("request_id", F.col("position").cast("int"), "user_id", "sku", "outcome")
+
+
+def product_csv_import_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """CSV uploads parsed and bulk-inserted, skipping duplicate SKUs."""
+    _, outcomes = _replay(spark, root, {"product_csv"}, "product_csv_import", out)
+    return outcomes.select("request_id", F.col("position").cast("int").alias("line"), "user_id", "sku", "outcome")
+
+
+def catalog_changes_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The final catalog after replaying every catalog request in order."""
+    final, _ = _replay(spark, root, {"product_create", "product_bulk", "product_csv", "product_update",
+                                     "product_delete"}, "catalog_changes", out)
+    return final.select(*C.PRODUCT_COLUMNS)
