@@ -204,3 +204,67 @@ def receive_purchase_orders(orders: DataFrame, items: DataFrame, products: DataF
                                         + F.coalesce("gain", F.lit(0))).cast("int"))
                             .select(*products.columns))
     return res.select("request_id", "po_id", "outcome", "lines"), new_orders, new_products, moves
+
+
+ADDING_TYPES = ["in", "return"]
+
+
+def adjust_stock(products: DataFrame, tenants: DataFrame, requests: DataFrame
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply manual adjustments in request order per product; return (outcomes, products, ledger rows).
+
+    ``in`` and ``return`` add, every other type subtracts. A step that would
+    make stock negative is rejected and leaves stock unchanged, so each
+    outcome depends on the earlier ones: the adjustments of one product are
+    folded in request order with ``aggregate`` over their sorted array.
+    """
+    v = F.col("v")
+    req = (requests_of(requests, "stock_adjustment")
+           .select("request_id", "user_id", "requested_at", "parse_ok",
+                   json_string(v, "sku").alias("sku"), json_string(v, "movement_type").alias("movement_type"),
+                   json_int(v, "quantity", "int").alias("quantity"), json_string(v, "note").alias("note"),
+                   json_string(v, "reference").alias("reference")))
+    valid = (F.col("parse_ok") & F.col("sku").isNotNull() & F.col("movement_type").isNotNull()
+             & F.col("quantity").isNotNull() & F.col("note").isNotNull())
+    keys = products.groupBy("user_id", "sku").agg(F.min("current_stock").alias("stock"),
+                                                  F.min("product_name").alias("product_name"))
+    req = req.withColumn("valid", valid)
+    known = req.where("valid").join(keys, ["user_id", "sku"], "inner")
+    delta = F.when(F.col("movement_type").isin(ADDING_TYPES), F.col("quantity")).otherwise(-F.col("quantity"))
+    steps = (known.withColumn("delta", delta.cast("int"))
+                  .groupBy("user_id", "sku")
+                  .agg(F.first("stock").alias("stock"),
+                       F.array_sort(F.collect_list(F.struct("request_id", "delta"))).alias("steps")))
+
+    def fold(acc, st):
+        new = acc["s"] + st["delta"]
+        ok = new >= 0
+        rec = F.struct(st["request_id"].alias("request_id"), ok.alias("ok"), st["delta"].alias("delta"),
+                       new.alias("new_stock"))
+        return F.struct(F.when(ok, new).otherwise(acc["s"]).alias("s"),
+                        F.concat(acc["out"], F.array(rec)).alias("out"))
+
+    init = F.struct(F.col("stock").cast("bigint").alias("s"),
+                    F.array().cast("array<struct<request_id:bigint,ok:boolean,delta:int,new_stock:bigint>>")
+                     .alias("out"))
+    folded = steps.withColumn("f", F.aggregate("steps", init, fold))
+    per_step = folded.select("user_id", "sku", F.explode("f.out").alias("o")).select(
+        "user_id", "sku", "o.request_id", "o.ok", "o.delta", "o.new_stock")
+    outcomes = (req.join(per_step.drop("user_id", "sku"), "request_id", "left")
+                   .select("request_id", "user_id", "sku",
+                           F.when(~F.col("valid"), "invalid").when(F.col("ok").isNull(), "unknown_sku")
+                            .when(F.col("ok"), "accepted").otherwise("negative_stock").alias("outcome"),
+                           F.when(F.col("ok"), F.col("delta")).cast("int").alias("delta"),
+                           F.when(F.col("ok"), F.col("new_stock")).cast("int").alias("new_stock")))
+    final = folded.select("user_id", "sku", F.col("f.s").cast("int").alias("new_stock"))
+    new_products = (products.join(final, ["user_id", "sku"], "left")
+                            .withColumn("current_stock", F.coalesce("new_stock", "current_stock"))
+                            .select(*products.columns))
+    names = tenants.select(F.col("id").alias("user_id"), F.col("username").alias("performed_by"))
+    accepted = outcomes.where(F.col("outcome") == "accepted").select("request_id", "delta")
+    moves = (req.join(accepted, "request_id")
+                .join(keys.select("user_id", "sku", "product_name"), ["user_id", "sku"])
+                .join(names, "user_id", "left")
+                .select("user_id", "sku", "product_name", "movement_type", F.col("delta").alias("quantity"),
+                        "note", "reference", "performed_by", F.col("requested_at").alias("created_at")))
+    return outcomes, new_products, moves

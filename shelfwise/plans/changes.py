@@ -120,3 +120,13 @@ def catalog_changes_job(spark: SparkSession, root: str, out: str | None = None)
     final, _ = _replay(spark, root, {"product_create", "product_bulk", "product_csv", "product_update",
                                      "product_delete"}, "catalog_changes", out)
     return final.select(*C.PRODUCT_COLUMNS)
+
+
+def adjust_stock_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Manual stock adjustments: outcomes returned; catalog and ledger rows written."""
+    t = Tables(spark, root)
+    outcomes, products, moves = C.adjust_stock(t.products, t.tenants, t.change_requests)
+    base = out or run_dir(spark, "adjust_stock")
+    sinks.write_table(products, f"{base}/products")
+    sinks.write_table(moves, f"{base}/stock_movements_added")
+    return outcomes
