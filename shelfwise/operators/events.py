@@ -39,9 +39,10 @@ def decode_events(raw: DataFrame) -> DataFrame:
     fields. Integers accept a JSON integer or a string holding one; strings
     must be JSON strings; the timestamp is ISO-8601 converted to UTC.
     """
-    v = F.try_parse_json(F.col("value"))
-    ok = is_json_object(v)
-    return raw.select(
+    parsed = raw.withColumn("_v", F.try_parse_json(F.col("value")))
+    parsed = parsed.withColumn("_ok", is_json_object(F.col("_v")))
+    v, ok = F.col("_v"), F.col("_ok")
+    return parsed.select(
         "seq", "received_at", "value",
         ok.alias("parse_ok"),
         F.when(ok, json_int(v, "user_id", "bigint")).alias("user_id"),
