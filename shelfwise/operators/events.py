@@ -106,30 +106,51 @@ def applied_events(events: DataFrame, products: DataFrame) -> DataFrame:
                   .join(keys, ["user_id", "product_id"], "inner"))
 
 
-def stock_ledger(events: DataFrame, products: DataFrame) -> DataFrame:
+def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20) -> DataFrame:
     """Stock after every applied event, in seq order per product.
 
     A sale of q sets stock to max(0, s - q); a restock adds q. The floor
     makes this a non-linear fold, but it has a closed form (Lindley's
     recursion): with P the opening stock plus the running signed sum,
-    stock = P - least(0, running min of P over sale rows). Both terms are
-    running window aggregates, so the ledger needs one shuffle on the
-    product key and no per-row Python.
+    stock = P - least(0, running min of P over sale rows).
+
+    Both terms are associative scans, so a product's history is cut into
+    ranges of ``chunk`` seq values that are scanned in parallel; per-chunk
+    totals and minima are then combined in chunk order (a handful of rows
+    per product) and applied back. A product holding a large share of all
+    events is therefore spread over many tasks instead of one.
     """
     applied = applied_events(events, products)
-    delta = F.when(F.col("kind") == "sale", -F.col("quantity")).otherwise(F.col("quantity")).cast("bigint")
-    w = Window.partitionBy("user_id", "product_id").orderBy("seq")
+    key = ["user_id", "product_id"]
+    sale = F.col("kind") == "sale"
+    delta = F.when(sale, -F.col("quantity")).otherwise(F.col("quantity")).cast("bigint")
+    w = Window.partitionBy(*key, "chunk").orderBy("seq")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    sale_p = F.when(F.col("kind") == "sale", F.col("p"))
-    return (applied
-            .withColumn("p", F.col("opening_stock").cast("bigint") + F.sum(delta).over(upto))
-            .withColumn("c_now", F.least(F.lit(0).cast("bigint"), F.coalesce(F.min(sale_p).over(upto), F.lit(0))))
-            .withColumn("c_prev", F.least(F.lit(0).cast("bigint"), F.coalesce(F.min(sale_p).over(before), F.lit(0))))
-            .select("seq", "user_id", F.col("product_id").alias("sku"), "kind", "quantity",
-                    (F.col("p") - F.col("c_now")).cast("int").alias("stock_after"),
-                    ((F.col("kind") == "sale") & (F.col("p") < F.col("c_prev"))).alias("floored"),
-                    "event_time", "product_name"))
+    local = (applied.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk)))
+                    .withColumn("d", delta)
+                    .withColumn("lp", F.sum("d").over(upto))
+                    .withColumn("lmin", F.min(F.when(sale, F.col("lp"))).over(upto))
+                    .withColumn("lmin_prev", F.min(F.when(sale, F.col("lp"))).over(before)))
+    summary = (local.groupBy(*key, "chunk")
+                    .agg(F.sum("d").alias("total"), F.min(F.when(sale, F.col("lp"))).alias("cmin"),
+                         F.first("opening_stock").alias("opening")))
+    wc = Window.partitionBy(*key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = (summary
+               .withColumn("offset", F.col("opening").cast("bigint")
+                           + F.coalesce(F.sum("total").over(wc), F.lit(0).cast("bigint")))
+               .withColumn("prior_min", F.min(F.col("offset") + F.col("cmin")).over(wc))
+               .select(*key, "chunk", "offset", "prior_min"))
+    zero = F.lit(0).cast("bigint")
+    joined = local.join(summary, key + ["chunk"])
+    p = F.col("offset") + F.col("lp")
+    c_now = F.least(zero, F.coalesce(F.col("prior_min"), zero), F.coalesce(F.col("offset") + F.col("lmin"), zero))
+    c_prev = F.least(zero, F.coalesce(F.col("prior_min"), zero),
+                     F.coalesce(F.col("offset") + F.col("lmin_prev"), zero))
+    return joined.select("seq", "user_id", F.col("product_id").alias("sku"), "kind", "quantity",
+                         (p - c_now).cast("int").alias("stock_after"),
+                         (sale & (p < c_prev)).alias("floored"),
+                         "event_time", "product_name")
 
 
 def event_movements(events: DataFrame, products: DataFrame) -> DataFrame:

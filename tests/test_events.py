@@ -109,7 +109,11 @@ def test_ledger_equals_loop(spark):
     cat = spark.createDataFrame(
         [(u, s, f"name {s}", None, None, None, None, c, 5, None, None, None) for u, s, c in products],
         SCHEMAS["products"])
-    got = {r.seq: (r.stock_after, r.floored) for r in ev.stock_ledger(ev.prepared_events(raw), cat).collect()}
+    events = ev.prepared_events(raw)
+    got = {r.seq: (r.stock_after, r.floored) for r in ev.stock_ledger(events, cat).collect()}
+    # small chunks force the two-level scan across many chunks per product
+    chunked = {r.seq: (r.stock_after, r.floored) for r in ev.stock_ledger(events, cat, chunk=7).collect()}
+    assert chunked == got
     stock = {(u, s): c for u, s, c in products}
     expected = {}
     for seq, m in enumerate(msgs, start=1):
