@@ -47,7 +47,7 @@ def _rows(df: DataFrame, table: str, rule: str, column: str, key_cols: list[str]
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per violating row and rule over the given tables."""
+    """One row per violating key and rule over the given tables (repeated rows report once)."""
     out = []
     for name, key in PRIMARY_KEYS.items():
         df = tables[name]
@@ -80,4 +80,4 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
                 out.append(_rows(df.where(F.char_length(c) > limit), name, "length", c, PRIMARY_KEYS[name]))
     out.append(_rows(po.where(F.col("status").isNull() | ~F.col("status").isin(ORDER_STATUSES)),
                      "purchase_orders", "enum", "status", ["id"]))
-    return reduce(DataFrame.unionByName, out)
+    return reduce(DataFrame.unionByName, out).distinct()

@@ -78,3 +78,33 @@ u AS (SELECT * FROM s UNION ALL SELECT * FROM p)
 SELECT u.user_id, u.items, u.n::BIGINT AS n, u.n / nb.N AS support
 FROM u JOIN nb USING (user_id) WHERE u.n * 1000 >= nb.N
 """
+
+PAIR_RULES_SQL = """
+WITH f AS (""" + FREQUENT_ITEMSETS_SQL + """),
+nb AS (SELECT user_id, COUNT(*) AS N FROM (""" + TIME_BASKETS_SQL + """) GROUP BY user_id),
+s AS (SELECT user_id, items[1] AS item, n FROM f WHERE len(items) = 1),
+p AS (SELECT user_id, items[1] AS a, items[2] AS b, n FROM f WHERE len(items) = 2),
+r AS (SELECT user_id, a AS antecedent, b AS consequent, n FROM p
+      UNION ALL SELECT user_id, b, a, n FROM p)
+SELECT r.user_id, r.antecedent, r.consequent, r.n / nb.N AS support, r.n / sa.n AS confidence,
+       r.n / sa.n * nb.N / sb.n AS lift
+FROM r JOIN nb USING (user_id)
+JOIN s sa ON sa.user_id = r.user_id AND sa.item = r.antecedent
+JOIN s sb ON sb.user_id = r.user_id AND sb.item = r.consequent
+WHERE r.n * nb.N >= sa.n * sb.n
+"""
+
+SELECT_RULES_SQL = """
+WITH r AS (""" + PAIR_RULES_SQL + """)
+SELECT * FROM (
+  SELECT user_id,
+         ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY confidence DESC, lift DESC, antecedent, consequent)::INTEGER
+           AS rank,
+         antecedent AS antecedents, consequent AS consequents, confidence, lift
+  FROM r WHERE confidence > 0.2)
+WHERE rank <= 10
+"""
+
+TOP_RULES_SQL = """
+SELECT user_id, rank, antecedents, consequents, confidence FROM (""" + SELECT_RULES_SQL + """) WHERE rank <= 5
+"""

@@ -13,6 +13,16 @@ from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
 
+DELETE_PRODUCTS_SQL = """
+SELECT p.user_id, p.sku, p.product_name, p.current_stock FROM products p
+WHERE NOT EXISTS (
+  SELECT 1 FROM change_requests r
+  WHERE r.kind = 'product_delete' AND r.user_id = p.user_id
+    AND json_extract_string(try_cast(r.payload AS JSON), '$.sku') = p.sku
+    AND json_type(try_cast(r.payload AS JSON), '$.sku') = 'VARCHAR')
+"""
+
+
 def delete_products_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Catalog after delete requests, written as the new catalog."""
     t = Tables(spark, root)

@@ -41,6 +41,10 @@ CASES = [
     (forecast.low_stock_alerts_job, forecast.LOW_STOCK_ALERTS_SQL),
     (forecast.active_alerts_job, forecast.ACTIVE_ALERTS_SQL),
     (changes.consolidate_po_lines_job, changes.CONSOLIDATE_PO_LINES_SQL),
+    (changes.delete_products_job, changes.DELETE_PRODUCTS_SQL),
+    (baskets.pair_rules_job, baskets.PAIR_RULES_SQL),
+    (baskets.select_rules_job, baskets.SELECT_RULES_SQL),
+    (baskets.top_rules_job, baskets.TOP_RULES_SQL),
 ]
 
 
