@@ -93,3 +93,24 @@ def fixed_policy_stockouts(split: DataFrame, products: DataFrame, lead: float =
     return out.select(*SERIES, "start_stock", m.alias("train_mean"),
                       F.col("fold.c").cast("int").alias("stockouts_fixed"),
                       F.col("fold.s").alias("end_stock"))
+
+
+def reorder_suggestions(sales: DataFrame, products: DataFrame, as_of, window_days: int = 28,
+                        lead: float = 7.0, cover: float = 14.0) -> DataFrame:
+    """Products to reorder now under the fixed reorder rule.
+
+    Mean daily demand is the units sold in the trailing ``window_days``
+    (calendar days, so quiet days count as zero) divided by the window. A
+    product whose stock is below ``lead`` days of that demand gets a
+    suggested order of ``cover`` days of demand, less the stock on hand.
+    """
+    start = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {window_days} DAYS")
+    demand = (sales.where((F.col("timestamp") >= start) & (F.col("timestamp") < F.lit(as_of).cast("timestamp_ntz")))
+                   .groupBy("user_id", F.col("product_id").alias("sku"))
+                   .agg((F.sum("quantity") / F.lit(float(window_days))).alias("daily_demand")))
+    j = products.join(demand, ["user_id", "sku"], "inner")
+    return (j.where((F.col("daily_demand") > 0) & (F.col("current_stock") < F.col("daily_demand") * lead))
+             .select("user_id", "sku", "product_name", "current_stock", "daily_demand",
+                     (F.col("current_stock") / F.col("daily_demand")).alias("days_of_cover"),
+                     F.ceil(F.col("daily_demand") * cover - F.col("current_stock")).cast("bigint")
+                      .alias("suggested_units")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.functions.expressions import AS_OF
 from shelfwise.operators import backtest as BT
 from shelfwise.operators import demand as D
 from shelfwise.session import run_dir
@@ -133,3 +134,23 @@ def forecast_backtest_job(spark: SparkSession, root: str, out: str | None = None
     results = spark.read.parquet(f"{base}/results")
     sinks.write_report_csv(BT.backtest_summary(results), f"{base}/summary", order=["category"])
     return results
+
+
+REORDER_SUGGESTIONS_SQL = """
+WITH d AS (
+  SELECT user_id, product_id AS sku, SUM(quantity) / 28.0 AS daily_demand FROM sales_transactions
+  WHERE "timestamp" >= TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 28 DAY
+    AND "timestamp" < TIMESTAMP '2026-07-01 00:00:00'
+  GROUP BY 1, 2)
+SELECT p.user_id, p.sku, p.product_name, p.current_stock, d.daily_demand,
+       p.current_stock / d.daily_demand AS days_of_cover,
+       CEIL(d.daily_demand * 14 - p.current_stock)::BIGINT AS suggested_units
+FROM products p JOIN d USING (user_id, sku)
+WHERE d.daily_demand > 0 AND p.current_stock < d.daily_demand * 7
+"""
+
+
+def reorder_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose stock covers less than a week of recent demand, with an order size."""
+    t = Tables(spark, root)
+    return D.reorder_suggestions(t.sales_transactions, t.products, AS_OF)

@@ -45,6 +45,7 @@ CASES = [
     (baskets.pair_rules_job, baskets.PAIR_RULES_SQL),
     (baskets.select_rules_job, baskets.SELECT_RULES_SQL),
     (baskets.top_rules_job, baskets.TOP_RULES_SQL),
+    (demand.reorder_suggestions_job, demand.REORDER_SUGGESTIONS_SQL),
 ]
 
 
