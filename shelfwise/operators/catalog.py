@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expressions import rank_within, stock_status
+from shelfwise.functions.expressions import rank_within, stock_status, top_k
 
 
 def inventory_view(products: DataFrame) -> DataFrame:
@@ -150,19 +150,21 @@ def catalog_page(products: DataFrame, page: int = 1, size: int = 10) -> DataFram
     """One page per tenant of the catalog sorted by SKU (case-blind, then binary).
 
     A page past the end shows the last page. Position is 1-based in the
-    tenant's whole order.
+    tenant's whole order. Only the first ``page * size`` positions can be
+    shown, so ranking is a bounded top-k (a per-partition group limit before
+    the shuffle) and the page count comes from a partial-aggregated count;
+    a tenant's whole catalog never sits in one window partition.
     """
     order = [F.lower("sku"), F.col("sku")]
-    tenant = Window.partitionBy("user_id")
-    paged = (products
-             .withColumn("position", rank_within(["user_id"], order))
-             .withColumn("n", F.count(F.lit(1)).over(tenant))
-             .withColumn("total_pages", F.greatest(F.lit(1), F.ceil(F.col("n") / size)).cast("int"))
-             .withColumn("shown_page", F.least(F.lit(page), F.col("total_pages")).cast("int")))
+    first_rows = top_k(products, ["user_id"], order, page * size, rank_col="position")
+    counts = (products.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                      .withColumn("total_pages", F.greatest(F.lit(1), F.ceil(F.col("n") / size)).cast("int"))
+                      .withColumn("shown_page", F.least(F.lit(page), F.col("total_pages")).cast("int")))
+    paged = first_rows.join(counts, "user_id")
     first = (F.col("shown_page") - 1) * size + 1
     return (paged.where(F.col("position").between(first, F.col("shown_page") * size))
-                 .select("user_id", "position", "sku", "product_name", "current_stock",
-                         "shown_page", "total_pages"))
+                 .select("user_id", F.col("position").cast("int").alias("position"), "sku", "product_name",
+                         "current_stock", "shown_page", "total_pages"))
 
 
 def sorted_listing(df: DataFrame, by: str, ascending: bool = True, tie: str = "id",
