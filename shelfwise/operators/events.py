@@ -18,6 +18,7 @@ from shelfwise.functions.expressions import (
     json_string,
     parse_iso_utc,
 )
+from shelfwise.session import work_dir
 
 SALE, RESTOCK = "SALE", "INVENTORY_UPDATE"
 
@@ -118,9 +119,12 @@ def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20) -
     ranges of ``chunk`` seq values that are scanned in parallel; per-chunk
     totals and minima are then combined in chunk order (a handful of rows
     per product) and applied back. A product holding a large share of all
-    events is therefore spread over many tasks instead of one.
+    events is therefore spread over many tasks instead of one. The scanned
+    rows are checkpointed to the shared checkpoint folder so decoding and the
+    chunk scan run once for both the rows and the chunk summaries.
     """
     applied = applied_events(events, products)
+    work_dir(applied.sparkSession)
     key = ["user_id", "product_id"]
     sale = F.col("kind") == "sale"
     delta = F.when(sale, -F.col("quantity")).otherwise(F.col("quantity")).cast("bigint")
@@ -131,7 +135,8 @@ def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20) -
                     .withColumn("d", delta)
                     .withColumn("lp", F.sum("d").over(upto))
                     .withColumn("lmin", F.min(F.when(sale, F.col("lp"))).over(upto))
-                    .withColumn("lmin_prev", F.min(F.when(sale, F.col("lp"))).over(before)))
+                    .withColumn("lmin_prev", F.min(F.when(sale, F.col("lp"))).over(before))
+                    .checkpoint(eager=True))
     summary = (local.groupBy(*key, "chunk")
                     .agg(F.sum("d").alias("total"), F.min(F.when(sale, F.col("lp"))).alias("cmin"),
                          F.first("opening_stock").alias("opening")))
@@ -199,6 +204,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], parts: int
     driver ever holds the whole column. The range-partitioned frame is
     checkpointed so both passes see the same partition assignment.
     """
+    work_dir(df.sparkSession)
     vals = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
     ranged = (vals.repartitionByRange(parts, "x")
                   .withColumn("pid", F.spark_partition_id())
