@@ -107,3 +107,31 @@ def parse_iso_utc(text: Column) -> Column:
 def money(c: Column, precision: int = 10) -> Column:
     """Round half up to cents in decimals."""
     return F.round(c.cast("decimal(38,6)"), 2).cast(f"decimal({precision},2)")
+
+
+def number_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
+                  name: str = "position", parts: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each group in a total order, without a per-group task.
+
+    Rows are range-partitioned on (group, order), so a large group spans
+    several partitions. Each (group, partition) numbers its own rows, and the
+    row counts of the group's earlier partitions give the starting offset.
+    The range-partitioned frame is checkpointed so the counts and the rows
+    see the same partition assignment. ``order`` must be a total order.
+    """
+    from shelfwise.session import work_dir
+
+    spark = df.sparkSession
+    work_dir(spark)
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *[F.col(p) for p in partition], *order)
+                .withColumn("_pid", F.spark_partition_id())
+                .checkpoint(eager=True))
+    counts = ranged.groupBy(*partition, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*partition).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*partition, "_pid",
+                            F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_start"))
+    local = ranged.withColumn("_i", F.row_number().over(Window.partitionBy(*partition, "_pid").orderBy(*order)))
+    return (local.join(offsets, [*partition, "_pid"])
+                 .withColumn(name, (F.col("_start") + F.col("_i")).cast("int"))
+                 .drop("_pid", "_i", "_start"))

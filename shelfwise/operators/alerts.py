@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expressions import AS_OF, as_of_lit, json_int
+from shelfwise.functions.expressions import AS_OF, as_of_lit, json_int, number_within
 from shelfwise.operators.reports import active_tenant_rows
 
 ALERT_COLUMNS = ["id", "user_id", "product_id", "alert_type", "alert_message", "severity",
@@ -60,12 +60,16 @@ def refresh_alerts(old: DataFrame, new_alerts: DataFrame, processed_tenants: Dat
 
 
 def active_alerts(alerts: DataFrame) -> DataFrame:
-    """Active alerts per tenant in screen order: severity text descending, then newest."""
-    order = [F.col("severity").desc_nulls_last(), F.col("created_at").desc(), F.col("id").desc()]
-    w = Window.partitionBy("user_id").orderBy(*order)
-    return (alerts.where(F.coalesce("is_active", F.lit(False)))
-                  .select("user_id", F.row_number().over(w).cast("int").alias("position"), "id",
-                          "product_id", "alert_type", "alert_message", "severity", "created_at"))
+    """Active alerts per tenant in screen order: severity text descending, then newest.
+
+    Positions are numbered with a range-partitioned sort, so a tenant with
+    many alerts is spread over several tasks.
+    """
+    order = [F.col("severity").desc_nulls_last(), F.col("created_at").desc_nulls_last(), F.col("id").desc()]
+    active = alerts.where(F.coalesce("is_active", F.lit(False)))
+    return (number_within(active, ["user_id"], order)
+            .select("user_id", "position", "id", "product_id", "alert_type", "alert_message", "severity",
+                    "created_at"))
 
 
 def dismiss_alerts(alerts: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

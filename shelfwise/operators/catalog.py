@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.expressions import rank_within, stock_status, top_k
+from shelfwise.functions.expressions import number_within, rank_within, stock_status, top_k
 
 
 def inventory_view(products: DataFrame) -> DataFrame:
@@ -176,9 +176,13 @@ def sorted_listing(df: DataFrame, by: str, ascending: bool = True, tie: str = "i
 
 
 def sorted_suppliers(suppliers: DataFrame) -> DataFrame:
-    """Supplier directory per tenant by lower-cased name, then id."""
-    return (sorted_listing(suppliers, "supplier_name")
-            .select("user_id", "id", "supplier_name", "position"))
+    """Supplier directory per tenant by lower-cased name, then id.
+
+    Every row needs its position, so numbering is range-partitioned rather
+    than one window partition per tenant.
+    """
+    numbered = number_within(suppliers, ["user_id"], [F.lower("supplier_name").asc(), F.col("id").asc()])
+    return numbered.select("user_id", "id", "supplier_name", "position")
 
 
 def export_rows(products: DataFrame) -> DataFrame:
