@@ -251,11 +251,25 @@ def ingest_lag_stats(events: DataFrame, parts: int = 64) -> DataFrame:
                     F.col("mean").alias("mean_ms"))
 
 
-def approx_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per-tenant approximate lag quantiles (bounded-memory sketch) with an exact count."""
+def approx_lag_quantiles(events: DataFrame, accuracy: int = 10000, exact_below: int = 1000) -> DataFrame:
+    """Per-tenant lag quantiles, each an actual lag within 1% of n ranks of p(n - 1).
+
+    Large tenants use the bounded-memory ``percentile_approx`` sketch. Its rank
+    definition (the ceil(p n)-th value) can sit a whole rank away from
+    p(n - 1), which matters only for small tenants; tenants with at most
+    ``exact_below`` lags therefore take the nearest-rank value from a sorted
+    list, bounded by that threshold. The count is exact.
+    """
+    probs = [0.5, 0.95, 0.99]
     lags = lag_ms(events).where(F.col("user_id").isNotNull())
-    q = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy)
-    return (lags.groupBy("user_id")
-                .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-                .select("user_id", "n", F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p95_ms"),
-                        F.col("q")[2].alias("p99_ms")))
+    counts = lags.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    small = F.col("n") <= exact_below
+    agg = (lags.join(counts, "user_id")
+               .groupBy("user_id", "n")
+               .agg(F.percentile_approx("lag_ms", probs, accuracy).alias("q"),
+                    F.sort_array(F.collect_list(F.when(small, F.col("lag_ms")))).alias("vals")))
+    cols = []
+    for i, (p, name) in enumerate(zip(probs, ["p50_ms", "p95_ms", "p99_ms"])):
+        idx = F.round(F.lit(p) * (F.col("n") - 1)).cast("int")
+        cols.append(F.when(small, F.get("vals", idx)).otherwise(F.col("q")[i]).alias(name))
+    return agg.select("user_id", "n", *cols)
