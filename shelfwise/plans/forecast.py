@@ -48,6 +48,21 @@ def linear_weekday_forecast_job(spark: SparkSession, root: str, out: str | None
     return fc
 
 
+PREDICTED_STOCKOUT_ALERTS_SQL = """
+WITH f AS (""" + LINEAR_WEEKDAY_FORECAST_SQL + """),
+p AS (SELECT user_id, sku AS product_id, MIN(current_stock) AS stock FROM products GROUP BY 1, 2),
+c AS (SELECT f.user_id, f.product_id, f.forecast_date, p.stock,
+             SUM(f.predicted_units) OVER (PARTITION BY f.user_id, f.product_id ORDER BY f.forecast_date
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM f JOIN p USING (user_id, product_id)),
+d AS (SELECT user_id, product_id, MIN(forecast_date) AS stockout_date FROM c WHERE cum >= stock GROUP BY 1, 2)
+SELECT user_id, product_id, stockout_date, 'PREDICTED_STOCK_OUT' AS alert_type, 'critical' AS severity,
+       'Predicted to stock out in ' || (stockout_date - DATE '2026-07-01') || ' days.' AS alert_message,
+       TRUE AS is_active
+FROM d WHERE stockout_date - DATE '2026-07-01' >= 0
+"""
+
+
 def predicted_stockout_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Stock-out alerts from the stand-in forecast."""
     t = Tables(spark, root)

@@ -46,6 +46,7 @@ CASES = [
     (baskets.select_rules_job, baskets.SELECT_RULES_SQL),
     (baskets.top_rules_job, baskets.TOP_RULES_SQL),
     (demand.reorder_suggestions_job, demand.REORDER_SUGGESTIONS_SQL),
+    (forecast.predicted_stockout_alerts_job, forecast.PREDICTED_STOCKOUT_ALERTS_SQL),
 ]
 
 
