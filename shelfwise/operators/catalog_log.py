@@ -233,7 +233,9 @@ def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str]) ->
                              "cost_price", "sell_price", "current_stock", "min_stock_level", "description",
                              F.col("created_at").alias("requested_at"), "updated_at"))
     rows = items.withColumn("updated_at", F.col("requested_at")).unionByName(seeds)
-    replay = rows.groupBy("user_id").applyInPandas(_replay_tenant_frame, REPLAY_SCHEMA)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    replay = (rows.repartition(parts, "user_id")
+                  .groupBy("user_id").applyInPandas(_replay_tenant_frame, REPLAY_SCHEMA))
     untouched = products.join(named, ["user_id", "sku"], "left_anti")
     final = untouched.select(*PRODUCT_COLUMNS).unionByName(
         replay.where(F.col("kind") == "product").select(*PRODUCT_COLUMNS))

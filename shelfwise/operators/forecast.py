@@ -149,7 +149,13 @@ def _additive_group(horizon_col: str | None, horizon: int):
 def additive_forecast(daily: DataFrame, horizon: int = 30, horizon_col: str | None = None) -> DataFrame:
     """Raw additive-model forecast per series; one group per product's daily series."""
     cols = SERIES + ["ds", "y"] + ([horizon_col] if horizon_col else [])
+    # The fits are CPU-bound while their input is small, so adaptive execution
+    # would coalesce the shuffle into very few tasks; an explicit hash
+    # partitioning on the series key keeps them spread (and the grouping
+    # reuses it without another shuffle).
+    parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (daily.select(*cols)
+                 .repartition(parts, *SERIES)
                  .groupBy(*SERIES)
                  .applyInPandas(_additive_group(horizon_col, horizon), RAW_SCHEMA))
 
