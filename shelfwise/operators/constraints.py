@@ -69,15 +69,17 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     items = tables["purchase_order_items"]
     out.append(_rows(items.where(F.col("po_id").isNotNull()).join(po_ids, "po_id", "left_anti"),
                      "purchase_order_items", "foreign_key", "po_id", ["id"]))
-    for name, cols in REQUIRED.items():
-        df = tables[name]
-        for c in cols:
-            out.append(_rows(df.where(F.col(c).isNull()), name, "not_null", c, PRIMARY_KEYS[name]))
-    for name in PRIMARY_KEYS:
+    for name, key in PRIMARY_KEYS.items():
         df = tables[name]
-        for c, limit in MAX_LENGTHS.items():
-            if c in df.columns:
-                out.append(_rows(df.where(F.char_length(c) > limit), name, "length", c, PRIMARY_KEYS[name]))
+        checks = [F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("col")))
+                  for c in REQUIRED.get(name, [])]
+        checks += [F.when(F.char_length(c) > limit, F.struct(F.lit("length").alias("rule"), F.lit(c).alias("col")))
+                   for c, limit in MAX_LENGTHS.items() if c in df.columns]
+        # one scan per table: every failing (rule, column) of a row becomes one output row
+        hits = df.select(_key_text(df, key).alias("row_key"),
+                         F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("h"))
+        out.append(hits.select(F.lit(name).alias("table_name"), F.col("h.rule").alias("rule"),
+                               F.col("h.col").alias("column_name"), "row_key"))
     out.append(_rows(po.where(F.col("status").isNull() | ~F.col("status").isin(ORDER_STATUSES)),
                      "purchase_orders", "enum", "status", ["id"]))
     return reduce(DataFrame.unionByName, out).distinct()
