@@ -103,3 +103,21 @@ def test_catalog_changes_loop(spark, scale):
                if r.outcome in ("inserted", "skipped", "duplicate", "aborted", "invalid")}
     assert got_out == want_out
 
+
+
+def test_csv_files_match_upload_parsing(spark, tmp_path):
+    from shelfwise.sources.external import read_product_csv_files
+
+    # a made-up upload with CRLF endings, a blank line, quoted commas, padding and bad numbers
+    text = ('sku,product_name,category,warehouse,cost_price,sell_price,current_stock,min_stock_level\r\n'
+            ' A-1 , "Tea, green" ,Drinks,, 1.50,2.5,12abc,3\r\n'
+            '\r\n'
+            ',no sku,,,1,1,1,1\r\n'
+            'B-2,"Say ""hi""",,,1.234,2,7\r\n')
+    f = tmp_path / "upload.csv"
+    f.write_bytes(text.encode())
+    rows = read_product_csv_files(spark, str(f), 4).orderBy("line").collect()
+    assert [(r.line, r.sku, r.product_name) for r in rows] == [(1, "A-1", "Tea, green"), (3, "B-2", 'Say "hi"')]
+    a, b = rows
+    assert (str(a.cost_price), str(a.sell_price), a.current_stock, a.min_stock_level) == ("1.50", "2.50", None, 3)
+    assert (a.warehouse, b.cost_price, b.current_stock, b.min_stock_level) == ("", None, 7, None)
