@@ -59,13 +59,24 @@ def refresh_alerts(old: DataFrame, new_alerts: DataFrame, processed_tenants: Dat
     return kept.select(*ALERT_COLUMNS).unionByName(fresh)
 
 
-def active_alerts(alerts: DataFrame) -> DataFrame:
+SEVERITY_RANK = {"critical": 0, "warning": 1, "info": 2}
+
+
+def active_alerts(alerts: DataFrame, critical_first: bool = False) -> DataFrame:
     """Active alerts per tenant in screen order: severity text descending, then newest.
 
-    Positions are numbered with a range-partitioned sort, so a tenant with
-    many alerts is spread over several tasks.
+    Comparing severity as text puts 'warning' before 'critical', as the
+    screen does; ``critical_first=True`` orders critical, warning, info
+    instead. Positions are numbered with a range-partitioned sort, so a
+    tenant with many alerts is spread over several tasks.
     """
-    order = [F.col("severity").desc_nulls_last(), F.col("created_at").desc_nulls_last(), F.col("id").desc()]
+    if critical_first:
+        rank = F.coalesce(*[F.when(F.col("severity") == k, F.lit(v)) for k, v in SEVERITY_RANK.items()],
+                          F.lit(len(SEVERITY_RANK)))
+        first = rank.asc()
+    else:
+        first = F.col("severity").desc_nulls_last()
+    order = [first, F.col("created_at").desc_nulls_last(), F.col("id").desc()]
     active = alerts.where(F.coalesce("is_active", F.lit(False)))
     return (number_within(active, ["user_id"], order)
             .select("user_id", "position", "id", "product_id", "alert_type", "alert_message", "severity",

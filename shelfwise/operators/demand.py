@@ -14,10 +14,22 @@ def demand_by_timestamp(sales: DataFrame) -> DataFrame:
                  .agg(F.sum("quantity").cast("double").alias("y")))
 
 
-def daily_demand(sales: DataFrame) -> DataFrame:
-    """Units per product and UTC day; days without sales are absent."""
-    return (sales.groupBy("user_id", "product_id", F.to_date("timestamp").alias("ds"))
-                 .agg(F.sum("quantity").cast("double").alias("y")))
+def daily_demand(sales: DataFrame, fill_gaps: bool = False) -> DataFrame:
+    """Units per product and UTC day.
+
+    By default days without sales are absent, as the source's series are.
+    ``fill_gaps=True`` adds those days with y = 0 between each series' first
+    and last sale day (bounded by the number of calendar days per series),
+    which keeps slow sellers' mean demand from being overstated.
+    """
+    daily = (sales.groupBy("user_id", "product_id", F.to_date("timestamp").alias("ds"))
+                  .agg(F.sum("quantity").cast("double").alias("y")))
+    if not fill_gaps:
+        return daily
+    spans = (daily.groupBy(*SERIES).agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
+                  .select(*SERIES, F.explode(F.sequence("lo", "hi")).alias("ds")))
+    return (spans.join(daily, SERIES + ["ds"], "left")
+                 .select(*SERIES, "ds", F.coalesce("y", F.lit(0.0)).alias("y")))
 
 
 def series_eligibility(series: DataFrame, min_points: int = 10, min_days: int = 14) -> DataFrame:

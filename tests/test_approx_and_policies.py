@@ -5,6 +5,7 @@ import bisect
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import backtest as BT
 from shelfwise.operators import demand as D
@@ -82,3 +83,14 @@ def test_policy_folds_equal_loops(spark, scale):
         pred = g.predicted.to_numpy()
         count, _ = _replay(start, g.actual.to_numpy(), pred * 7 * 1.1, pred * 14)
         assert policy[key] == count
+
+
+def test_fill_gaps_adds_zero_days(spark, small_root):
+    t = Tables(spark, small_root)
+    plain = D.daily_demand(t.sales_transactions)
+    filled = D.daily_demand(t.sales_transactions, fill_gaps=True)
+    spans = plain.groupBy("user_id", "product_id").agg(
+        F.datediff(F.max("ds"), F.min("ds")).alias("d")).agg(F.sum(F.col("d") + 1)).first()[0]
+    assert filled.count() == spans
+    assert filled.where("y = 0").count() == spans - plain.count() + plain.where("y = 0").count()
+    assert filled.where("y != 0").count() == plain.where("y != 0").count()
