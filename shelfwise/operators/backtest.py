@@ -9,21 +9,34 @@ from shelfwise.operators.demand import SERIES, series_stats
 from shelfwise.operators.forecast import additive_forecast
 
 
-def backtest_predictions(split: DataFrame) -> DataFrame:
-    """Fit on each series' training rows and predict as many days as it has test rows.
+def backtest_predictions(split: DataFrame, align: str = "position") -> DataFrame:
+    """Fit on each series' training rows and predict its test period.
 
-    Predictions are floored at 0 (not rounded) and paired with the test rows
-    by position: the h-th predicted day goes with the h-th observed test day.
+    ``align='position'`` (the source's behaviour) predicts as many consecutive
+    days as there are test rows and pairs the h-th predicted day with the
+    h-th observed test day. ``align='date'`` predicts through the last test
+    day and pairs by calendar date. Predictions are floored at 0, not rounded.
     """
     test = split.where(F.col("part") == "test")
-    horizons = test.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("horizon"))
+    train_end = (split.where(F.col("part") == "train").groupBy(*SERIES)
+                      .agg(F.max("ds").alias("train_end")))
+    horizons = (test.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("rows"), F.max("ds").alias("test_end"))
+                    .join(train_end, SERIES)
+                    .withColumn("horizon", F.col("rows") if align == "position"
+                                else F.datediff("test_end", "train_end"))
+                    .select(*SERIES, "horizon"))
     train = split.where(F.col("part") == "train").join(horizons, SERIES)
     raw = additive_forecast(train, horizon_col="horizon")
-    step = F.row_number().over(Window.partitionBy(*SERIES).orderBy("forecast_date")).cast("int")
-    pred = raw.select(*SERIES, step.alias("step"),
-                      F.greatest(F.lit(0.0), F.col("yhat")).alias("predicted"))
-    return (test.join(pred, SERIES + ["step"])
-                .select(*SERIES, "step", "ds", F.col("y").alias("actual"), "predicted"))
+    pred = raw.select(*SERIES, "forecast_date", F.greatest(F.lit(0.0), F.col("yhat")).alias("predicted"))
+    if align == "position":
+        step = F.row_number().over(Window.partitionBy(*SERIES).orderBy("forecast_date")).cast("int")
+        pred = pred.withColumn("step", step).drop("forecast_date")
+        joined = test.join(pred, SERIES + ["step"])
+    elif align == "date":
+        joined = test.join(pred.withColumnRenamed("forecast_date", "ds"), SERIES + ["ds"])
+    else:
+        raise ValueError(f"unknown alignment {align!r}")
+    return joined.select(*SERIES, "step", "ds", F.col("y").alias("actual"), "predicted")
 
 
 def forecast_mape(pairs: DataFrame, min_nonzero: int = 5) -> DataFrame:

@@ -94,3 +94,12 @@ def test_fill_gaps_adds_zero_days(spark, small_root):
     assert filled.count() == spans
     assert filled.where("y = 0").count() == spans - plain.count() + plain.where("y = 0").count()
     assert filled.where("y != 0").count() == plain.where("y != 0").count()
+
+
+def test_backtest_alignments(spark, small_root):
+    split = D.train_test_split(D.daily_demand(Tables(spark, data_root("sf0.01")).sales_transactions))
+    by_pos = BT.backtest_predictions(split).toPandas()
+    by_date = BT.backtest_predictions(split, align="date").toPandas()
+    n_test = split.where("part = 'test'").count()
+    assert len(by_pos) == n_test and len(by_date) == n_test
+    assert (by_pos.predicted >= 0).all() and (by_date.predicted >= 0).all()
