@@ -108,7 +108,7 @@ def _apply_events(key, batches, state):
 
 
 def stock_level_stream(spark: SparkSession, source: str, products: DataFrame, out: str,
-                       checkpoint: str) -> DataFrame:
+                       checkpoint: str, options: dict | None = None) -> DataFrame:
     """Live stock per product as streaming state, seeded from the catalog.
 
     Valid sale and restock events of catalog products are grouped by product
@@ -116,7 +116,8 @@ def stock_level_stream(spark: SparkSession, source: str, products: DataFrame, ou
     products' new state. The final table takes each product's latest state,
     or its catalog stock when no event applied.
     """
-    events = ev.validate_events(ev.decode_events(distinct_feed(read_event_stream(spark, source))))
+    events = ev.validate_events(ev.decode_events(distinct_feed(read_event_stream(spark, source,
+                                                                                 options=options))))
     applied = (ev.applied_events(events, products)
                  .select("user_id", F.col("product_id").alias("sku"), "seq", "kind", "quantity",
                          "event_time", "opening_stock"))

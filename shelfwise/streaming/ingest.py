@@ -68,9 +68,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
 
 
 def ingest_stock_events(spark: SparkSession, source: str, products: DataFrame, out: str,
-                        checkpoint: str) -> DataFrame:
+                        checkpoint: str, options: dict | None = None) -> DataFrame:
     """Run the ingest stream over all available input and return the stock table."""
-    stream = distinct_feed(read_event_stream(spark, source))
+    stream = distinct_feed(read_event_stream(spark, source, options=options))
     q = (stream.writeStream
                .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, products, out))
                .option("checkpointLocation", checkpoint)

@@ -51,3 +51,30 @@ def test_ingest_restart_no_double_writes(spark, small_root, tmp_path):
     moves = ingest.committed_table(spark, out, "movements")
     assert moves.count() == ev.event_movements(events, products).count()
     assert os.path.isdir(out)
+
+
+def _split_feed(tmp_path, root, parts=3):
+    import pandas as pd
+
+    folder = tmp_path / "split"
+    folder.mkdir()
+    df = pd.read_parquet(table_path(root, "stock_events"))
+    size = len(df) // parts + 1
+    for i in range(parts):
+        df.iloc[i * size:(i + 1) * size].to_parquet(folder / f"part-{i}.parquet", index=False)
+    return str(folder)
+
+
+def test_many_batches_equal_batch(spark, small_root, tmp_path):
+    src = _split_feed(tmp_path, small_root)
+    opts = {"maxFilesPerTrigger": "1"}
+    products = read_table(spark, small_root, "products")
+    events = ev.prepared_events(read_table(spark, small_root, "stock_events"))
+    want = ev.final_stock(events, products)
+    got = feed.stock_level_stream(spark, src, products, str(tmp_path / "lv"), str(tmp_path / "ck1"), opts)
+    assert rows_of(got) == rows_of(want.select(*got.columns))
+    out = str(tmp_path / "ing")
+    stock = ingest.ingest_stock_events(spark, src, products, out, str(tmp_path / "ck2"), opts)
+    assert {(r.user_id, r.sku): r.current_stock for r in stock.collect()} == \
+        {(r.user_id, r.sku): r.stock_level for r in want.collect()}
+    assert ingest.committed_table(spark, out, "sales").count() == ev.sales_from_events(events).count()
