@@ -127,13 +127,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Stored times are UTC wall-clock values; conversions need a UTC session zone."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                tenants: Iterable[int] | None = None) -> DataFrame:
     """Typed scan of one stored table, optionally limited to some tenants.
 
     The tenant limit applies to the table's tenant column (``id`` for
-    ``tenants``, ``user_id`` elsewhere) and is pushed down to the scan.
+    ``tenants``, ``user_id`` elsewhere) and is pushed down to the scan. The
+    session time zone is set to UTC if it is not, because event-time parsing
+    and time bins treat stored times as UTC.
     """
+    ensure_utc(spark)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
     if tenants is not None:
         key = "id" if name == "tenants" else "user_id"

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.operators import events as ev
-from shelfwise.sources.tables import SCHEMAS
+from shelfwise.sources.tables import SCHEMAS, ensure_utc
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,6 +31,7 @@ def read_event_stream(spark: SparkSession, path: str | None = None, fmt: str = "
     ``fmt='kafka'`` reads a topic (``seq`` is the offset, ``received_at`` the
     broker timestamp); any file format reads a folder with the stored schema.
     """
+    ensure_utc(spark)
     if fmt == "kafka":
         raw = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
                     .options(**(options or {})).load())
