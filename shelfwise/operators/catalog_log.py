@@ -1,11 +1,13 @@
 """Catalog request log: CSV upload parsing and the ordered replay of catalog requests.
 
-Creates, bulk and CSV imports, edits and deletes are replayed per tenant in
-request order. A bulk import that must abort on any duplicate ties the
-outcomes of several SKUs together, so the replay unit is the tenant: one
-``applyInPandas`` group holds that tenant's catalog request items plus only
-the catalog rows those requests name (never the whole catalog). Products no
-request names are carried over by an anti join without entering Python.
+Creates, bulk and CSV imports, edits and deletes are replayed in request
+order. A bulk import that must abort on any duplicate ties the outcomes of
+several SKUs together, so for tenants that use one the replay unit is the
+tenant; every other tenant replays per (tenant, SKU), which spreads a busy
+tenant over many groups. Each ``applyInPandas`` group holds only request
+items plus the catalog rows those requests name (never the whole catalog).
+Products no request names are carried over by an anti join without
+entering Python.
 """
 
 from __future__ import annotations
@@ -154,7 +156,7 @@ _EDIT = ["product_name", "category", "warehouse", "cost_price", "sell_price", "c
 
 
 def _replay_tenant(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one tenant's catalog requests in order; emit outcomes and final named products."""
+    """Replay catalog requests in order (a tenant, or one SKU of a tenant); emit outcomes and products."""
     user = int(pdf["user_id"].iloc[0])
     seeds = pdf[pdf["op"] == "seed"]
     state = {r.sku: {c: getattr(r, c) for c in PRODUCT_COLUMNS if c != "user_id"} for r in seeds.itertuples()}
@@ -233,9 +235,18 @@ def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str]) ->
                              "cost_price", "sell_price", "current_stock", "min_stock_level", "description",
                              F.col("created_at").alias("requested_at"), "updated_at"))
     rows = items.withColumn("updated_at", F.col("requested_at")).unionByName(seeds)
+    # Only a bulk import that aborts on any duplicate couples different SKUs.
+    # Tenants without one replay per (tenant, SKU), so a busy tenant spreads
+    # over many groups; the others replay as one group per tenant.
+    coupled = (items.where((F.col("op") == "bulk") & ~F.col("skip") & F.col("valid"))
+                    .select("user_id").distinct().withColumn("coupled", F.lit(True)))
+    rows = (rows.join(coupled, "user_id", "left")
+                .withColumn("group_sku", F.when(F.col("coupled"), F.lit(None).cast("string"))
+                                          .otherwise(F.col("sku")))
+                .drop("coupled"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    replay = (rows.repartition(parts, "user_id")
-                  .groupBy("user_id").applyInPandas(_replay_tenant_frame, REPLAY_SCHEMA))
+    replay = (rows.repartition(parts, "user_id", "group_sku")
+                  .groupBy("user_id", "group_sku").applyInPandas(_replay_tenant_frame, REPLAY_SCHEMA))
     untouched = products.join(named, ["user_id", "sku"], "left_anti")
     final = untouched.select(*PRODUCT_COLUMNS).unionByName(
         replay.where(F.col("kind") == "product").select(*PRODUCT_COLUMNS))
