@@ -5,7 +5,9 @@ committed last; a retried batch overwrites its own folders, and readers see
 only committed batches, so a restart never writes a sale or movement twice.
 Stock is carried between batches as per-batch change sets: a batch's
 opening stock is the catalog overlaid with the latest committed change of
-each product, so only touched products are rewritten per batch.
+each product, so only touched products are rewritten per batch. Every few
+batches the change sets so far are compacted into a snapshot, so the read
+of opening stock stays bounded as the stream runs.
 """
 
 from __future__ import annotations
@@ -29,14 +31,38 @@ def _committed(spark: SparkSession, out: str) -> list[int]:
 
 
 def _latest_stock(spark: SparkSession, out: str, batches: list[int]) -> DataFrame | None:
+    """Latest stock of every product touched in the given committed batches.
+
+    Reads the newest committed snapshot (a compaction of all earlier change
+    sets) plus only the change sets written after it.
+    """
     if not batches:
         return None
-    changes = spark.read.parquet(f"{out}/stock").where(F.col("batch").isin(batches))
+    snaps = [b for b in _snapshots(spark, out) if b in set(batches)]
+    base = max(snaps) if snaps else None
+    later = [b for b in batches if base is None or b > base]
+    parts = []
+    if base is not None:
+        parts.append(spark.read.parquet(f"{out}/snapshot/batch={base}").withColumn("batch", F.lit(base)))
+    if later:
+        parts.append(spark.read.parquet(f"{out}/stock").where(F.col("batch").isin(later)))
+    changes = parts[0]
+    for p in parts[1:]:
+        changes = changes.unionByName(p)
     return (changes.groupBy("user_id", "sku")
                    .agg(F.max_by(F.struct("current_stock", "last_updated"), "batch").alias("s"))
                    .select("user_id", "sku", "s.current_stock", "s.last_updated"))
 
 
+def _snapshots(spark: SparkSession, out: str) -> list[int]:
+    path = local_path(f"{out}/snapshot")
+    if "://" in path:
+        return []
+    if not os.path.isdir(path):
+        return []
+    return sorted(int(d.split("=", 1)[1]) for d in os.listdir(path) if d.startswith("batch="))
+
+
 def _opening(products: DataFrame, latest: DataFrame | None) -> DataFrame:
     keys = ev.catalog_keys(products)
     if latest is None:
@@ -47,8 +73,9 @@ def _opening(products: DataFrame, latest: DataFrame | None) -> DataFrame:
                         F.coalesce("current_stock", "opening_stock").alias("current_stock")))
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products: DataFrame, out: str) -> None:
-    """Apply one micro-batch and commit it."""
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products: DataFrame, out: str,
+                 compact_every: int = 20) -> None:
+    """Apply one micro-batch and commit it; every ``compact_every`` batches also write a snapshot."""
     events = ev.validate_events(ev.decode_events(batch)).persist()
     committed = [b for b in _committed(spark, out) if b < batch_id]
     opening = _opening(products, _latest_stock(spark, out, committed))
@@ -62,17 +89,20 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
                      .select("user_id", "sku", F.col("l.stock_after").alias("current_stock"),
                              F.col("l.event_time").alias("last_updated")))
     changes.write.mode("overwrite").parquet(f"{out}/stock/{part}")
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        merged = _latest_stock(spark, out, committed + [batch_id])
+        merged.write.mode("overwrite").parquet(f"{out}/snapshot/{part}")
     spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
         f"{out}/_committed/{part}")
     events.unpersist()
 
 
 def ingest_stock_events(spark: SparkSession, source: str, products: DataFrame, out: str,
-                        checkpoint: str, options: dict | None = None) -> DataFrame:
+                        checkpoint: str, options: dict | None = None, compact_every: int = 20) -> DataFrame:
     """Run the ingest stream over all available input and return the stock table."""
     stream = distinct_feed(read_event_stream(spark, source, options=options))
     q = (stream.writeStream
-               .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, products, out))
+               .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, products, out, compact_every))
                .option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
     q.awaitTermination()

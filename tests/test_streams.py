@@ -74,7 +74,8 @@ def test_many_batches_equal_batch(spark, small_root, tmp_path):
     got = feed.stock_level_stream(spark, src, products, str(tmp_path / "lv"), str(tmp_path / "ck1"), opts)
     assert rows_of(got) == rows_of(want.select(*got.columns))
     out = str(tmp_path / "ing")
-    stock = ingest.ingest_stock_events(spark, src, products, out, str(tmp_path / "ck2"), opts)
+    stock = ingest.ingest_stock_events(spark, src, products, out, str(tmp_path / "ck2"), opts, compact_every=2)
+    assert os.path.isdir(os.path.join(out, "snapshot", "batch=1"))
     assert {(r.user_id, r.sku): r.current_stock for r in stock.collect()} == \
         {(r.user_id, r.sku): r.stock_level for r in want.collect()}
     assert ingest.committed_table(spark, out, "sales").count() == ev.sales_from_events(events).count()
