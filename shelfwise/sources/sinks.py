@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 
 def write_report_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (),
-                     tenant_col: str = "user_id") -> str:
+                     tenant_col: str = "user_id", mode: str = "errorifexists") -> str:
     """Write a report as CSV with a header, one folder per tenant.
 
     Rows are clustered by tenant and sorted within each tenant, so every
     tenant's file lists its rows in report order. Nulls become empty fields.
+    An existing target is left alone (the write fails) unless ``mode`` says otherwise.
     """
     (df.repartition(tenant_col)
        .sortWithinPartitions(tenant_col, *order)
-       .write.mode("overwrite")
+       .write.mode(mode)
        .partitionBy(tenant_col)
        .option("header", True)
        .option("nullValue", "")
@@ -27,7 +28,7 @@ def write_report_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (
 
 
 def write_quoted_csv(df: DataFrame, path: str, header: Sequence[str], order: Sequence[str] = (),
-                     tenant_col: str = "user_id") -> str:
+                     tenant_col: str = "user_id", mode: str = "errorifexists") -> str:
     """Write text columns as CSV with every field quoted and inner quotes doubled.
 
     ``header`` renames the data columns (all but the tenant column) for display.
@@ -38,7 +39,7 @@ def write_quoted_csv(df: DataFrame, path: str, header: Sequence[str], order: Seq
     renamed = df.select(F.col(tenant_col), *[F.col(c).alias(h) for c, h in zip(data_cols, header)])
     (renamed.repartition(tenant_col)
             .sortWithinPartitions(tenant_col, *[F.col(f"`{header[data_cols.index(o)]}`") for o in order])
-            .write.mode("overwrite")
+            .write.mode(mode)
             .partitionBy(tenant_col)
             .option("header", True)
             .option("quoteAll", True)
@@ -65,9 +66,10 @@ def replace_tenant_rows(df: DataFrame, path: str, tenant_col: str = "user_id") -
     return path
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write a whole table as Parquet, replacing what was there."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                mode: str = "errorifexists") -> str:
+    """Write a whole table as Parquet; an existing target fails the write unless ``mode`` says otherwise."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
