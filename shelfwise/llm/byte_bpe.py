@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import single
+from shelfwise.llm.words import single, small
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -89,7 +89,7 @@ def stitch(bpe: tiktoken.Encoding, chunks: list[dict], chunk: int) -> np.ndarray
 def _encode_whole(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks.value)
-        for batch in batches:
+        for batch in small(batches):
             yield pa.record_batch([single(batch, "id"), _lists([encode(bpe, t.as_py() or "") for t in single(batch, "text")])], names=["id", "token_ids"])
     return run
 
@@ -97,7 +97,7 @@ def _encode_whole(ranks):
 def _encode_chunks(ranks, chunk: int, overlap: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks.value)
-        for batch in batches:
+        for batch in small(batches):
             done = [encode_chunk(bpe, t.as_py(), chunk, overlap, n.as_py()) for t, n in zip(single(batch, "text"), single(batch, "remaining"), strict=True)]
             marks, tokens, cuts, ids = zip(*done, strict=True) if done else ([], [], [], [])
             yield pa.record_batch([single(batch, "id"), single(batch, "row"), single(batch, "no"), _lists(list(marks)), _lists(list(tokens)),
@@ -146,7 +146,7 @@ def decode_documents(tokens: DataFrame, ranks: str | None = None, ids_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(shared.value)
-        for batch in batches:
+        for batch in small(batches):
             data = [bpe.decode_bytes(t.values.to_numpy().tolist() if t.is_valid else []) for t in single(batch, ids_col)]
             yield pa.record_batch([*batch.columns, pa.array(data, pa.binary())], names=[*batch.schema.names, "data"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import written
-from shelfwise.llm.words import single
+from shelfwise.llm.words import single, small
 
 #: Notices by SPDX identifier; a licence may have several.
 TEMPLATES = {
@@ -76,7 +76,7 @@ def document_frequencies(files: DataFrame, terms: set[str]) -> tuple[dict[str, i
     """In how many of all texts each of the given terms stands, and the number of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, n = Counter(), 0
-        for batch in batches:
+        for batch in small(batches):
             for text in single(batch, "text"):
                 seen.update(terms.intersection(words(text.as_py() or "")))
                 n += 1
@@ -106,7 +106,7 @@ def find_notices(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = re.compile(rf"(?<![a-z0-9])(?:{pattern})(?![a-z0-9])")
-        for batch in batches:
+        for batch in small(batches):
             found = [best_notice(t.as_py() or "", vectors, idf, unseen, rare) for t in single(batch, "text")]
             yield pa.record_batch([single(batch, "path"), pa.array([a if s >= similarity else None for a, s in found], pa.string()),
                                    pa.array([s for _, s in found], pa.float64())], names=["path", "licence", "score"])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import written
-from shelfwise.llm.words import single
+from shelfwise.llm.words import single, small
 
 SHINGLE = 3
 MAX_BITS = 3
@@ -55,7 +55,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 def _fingerprints(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             prints = np.array([fingerprint(t.as_py(), shingle) for t in single(batch, "text")], dtype=np.uint64)
             yield pa.record_batch([single(batch, "id"), single(batch, "text_hash"), pa.array(prints.view(np.int64))],
                                   names=["id", "text_hash", "print"])
@@ -96,7 +96,7 @@ def codeword_keys(prints: np.ndarray) -> tuple[list[np.ndarray], list[list[int]]
 
 
 def _file_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         prints = single(batch, "print").to_numpy()
         own, near = codeword_keys(prints.view(np.uint64))
         offsets = np.cumsum([0, *map(len, near)])

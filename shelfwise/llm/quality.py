@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.labels import training_labels
 from shelfwise.llm.tables import written
-from shelfwise.llm.words import find_words, sequence_hashes, single, text_blocks, word_hashes
+from shelfwise.llm.words import find_words, sequence_hashes, single, small, text_blocks, word_hashes
 
 FEATURES = 256
 RIDGE = 1e-3
@@ -94,7 +94,7 @@ def isotonic(score: np.ndarray, label: np.ndarray, count: np.ndarray) -> np.ndar
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, stats`` of every document, written once and read from the work folder."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             stats = statistics(single(batch, "text"))
             rows = pa.ListArray.from_arrays(np.arange(0, stats.size + 1, stats.shape[1], dtype=np.int32), stats.astype(np.float32).ravel())
             yield pa.record_batch([single(batch, "id"), rows], names=["id", "stats"])
@@ -116,7 +116,7 @@ def fit(stats: DataFrame, labels: DataFrame, label_col: str = "quality") -> Mode
 
     def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
-        for batch in batches:
+        for batch in small(batches):
             z = random_features(_matrix(single(batch, "stats")), mean, scale)
             total += z.T @ np.column_stack([z, single(batch, "label").to_numpy()])
         yield pa.record_batch([pa.array(range(FEATURES + 1), pa.int32()), pa.array(total.tolist())], names=["i", "row"])
@@ -129,7 +129,7 @@ def fit(stats: DataFrame, labels: DataFrame, label_col: str = "quality") -> Mode
     weights = np.linalg.solve(sums[:, :-1] + RIDGE * np.eye(FEATURES + 1), sums[:, -1])
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             raw = random_features(_matrix(single(batch, "stats")), mean, scale) @ weights
             yield pa.record_batch([pa.array(np.clip(np.round(raw * BINS), -BINS, 2 * BINS).astype(np.int32)), single(batch, "label")], names=["bin", "label"])
 
@@ -153,7 +153,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     model = fit(stats, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             yield pa.record_batch([single(batch, "id"), pa.array(probability(model, _matrix(single(batch, "stats"))))], names=["id", "score"])
 
     return stats.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)

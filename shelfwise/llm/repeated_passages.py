@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import find_words, sequence_hashes, single, text_blocks, word_hashes
+from shelfwise.llm.words import find_words, sequence_hashes, single, small, text_blocks, word_hashes
 
 WINDOW = 20
 PHRASE = 8
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Rows without an id count as the last documents.
 NO_ID = (1 << 63) - 1
 _FACTOR = "doc long, start long, length long, source_doc long, source_start long"
@@ -77,7 +77,6 @@ def _factors(doc: np.ndarray, start: np.ndarray, source_doc: np.ndarray, source_
 def _index_blocks(window: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.take(pa.compute.sort_indices(batch, sort_keys=[("doc", "ascending"), ("part", "ascending")]))
             docs, parts = (single(batch, c).to_numpy(zero_copy_only=False) for c in ("doc", "part"))
             for row, to, data, offsets in text_blocks(single(batch, "text"), BLOCK_BYTES):
                 words = find_words(data, offsets)
@@ -170,7 +169,7 @@ def repeated_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         n_words, n_removed, kept = [], [], []
         starts, lengths = single(batch, "_starts"), single(batch, "_lengths")
         for text, start, length in zip(single(batch, "_text"), starts, lengths, strict=True):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import single
+from shelfwise.llm.words import single, small
 
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: In text whose ASCII letters are lower case; group 2 is the value.
@@ -76,7 +76,7 @@ def secret_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int,
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     automaton = keyword_automaton()
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    for batch in batches:
+    for batch in small(batches):
         spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in secret_spans(t.as_py() or "", automaton)] for t in single(batch, "text")]
         yield pa.record_batch([single(batch, "id"), pa.array(spans, kind)], names=["id", "spans"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.labels import training_labels
-from shelfwise.llm.words import BYTE_BASE, BYTE_CODES, _running, find_words, mix, powers, single, text_blocks
+from shelfwise.llm.words import BYTE_BASE, BYTE_CODES, _running, find_words, mix, powers, single, small, text_blocks
 
 #: Labelled documents of each label to fit on, at most: those with the smallest hashes of their ids.
 SAMPLE = 4_000
@@ -72,7 +72,7 @@ def raw_scores(model: Model, text: np.ndarray, term: np.ndarray, n: int) -> np.n
 
 
 def _labelled_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small(batches):
         terms = []
         for hashes, text, n in text_terms(single(batch, "text")):
             by = np.argsort(text, kind="stable")
@@ -142,7 +142,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Model(**shared.value)
-        for batch in batches:
+        for batch in small(batches):
             scores = [raw_scores(model, *known_terms(model, terms, text), n) for terms, text, n in text_terms(single(batch, "text"))]
             odds = np.clip(np.concatenate([*scores, np.zeros(0)]), -30, 30)
             yield pa.record_batch([single(batch, "id"), pa.array(1 / (1 + np.exp(-odds)))], names=["id", "score"])

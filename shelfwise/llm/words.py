@@ -106,3 +106,10 @@ def text_blocks(column: pa.Array, block_bytes: int) -> Iterator[tuple[int, int,
 def single(batch: pa.RecordBatch, name: str) -> pa.Array:
     column = batch.column(batch.schema.get_field_index(name))
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds the results of few texts."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
