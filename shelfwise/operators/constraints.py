@@ -80,6 +80,6 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
                          F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("h"))
         out.append(hits.select(F.lit(name).alias("table_name"), F.col("h.rule").alias("rule"),
                                F.col("h.col").alias("column_name"), "row_key"))
-    out.append(_rows(po.where(F.col("status").isNull() | ~F.col("status").isin(ORDER_STATUSES)),
+    out.append(_rows(po.where(~F.col("status").isin(ORDER_STATUSES)),
                      "purchase_orders", "enum", "status", ["id"]))
     return reduce(DataFrame.unionByName, out).distinct()

@@ -82,7 +82,7 @@ def sync_inventory(products: DataFrame, snapshot: DataFrame) -> tuple[DataFrame,
     """
     usable = (snapshot.where(F.col("stock_level").isNotNull())
                       .groupBy("user_id", F.col("product_id").alias("sku"))
-                      .agg(F.max_by("stock_level", "last_updated").alias("snap_stock")))
+                      .agg(F.max("stock_level").alias("snap_stock")))
     bad = snapshot.where(F.col("stock_level").isNull())
     synced = usable.select("user_id").distinct().withColumn("synced", F.lit(True))
     j = (products.withColumn("in_catalog", F.lit(True))
