@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Values reach the file unchanged: blanks stay, inner quotes are doubled, times keep their microseconds.
+EXACT_CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def write_report_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (),
                      tenant_col: str = "user_id", mode: str = "errorifexists") -> str:
@@ -20,7 +24,7 @@ def write_report_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (
        .sortWithinPartitions(tenant_col, *order)
        .write.mode(mode)
        .partitionBy(tenant_col)
-       .option("header", True)
+       .options(**EXACT_CSV)
        .option("nullValue", "")
        .option("emptyValue", "")
        .csv(path))
@@ -41,10 +45,8 @@ def write_quoted_csv(df: DataFrame, path: str, header: Sequence[str], order: Seq
             .sortWithinPartitions(tenant_col, *[F.col(f"`{header[data_cols.index(o)]}`") for o in order])
             .write.mode(mode)
             .partitionBy(tenant_col)
-            .option("header", True)
+            .options(**EXACT_CSV)
             .option("quoteAll", True)
-            .option("quote", '"')
-            .option("escape", '"')
             .option("emptyValue", '""')
             .option("nullValue", "")
             .csv(path))
