@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,13 +65,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so local paths can be listed with os functions."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds a path, as Spark reaches it, and the path for it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
-def ensure_local_dir(path: str) -> None:
-    """Create a folder on the local file system (used only for file: paths)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path, on any storage that Spark reads, is a single file."""
+    fs, place = _storage(spark, path)
+    return fs.exists(place) and fs.getFileStatus(place).isFile()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder on any storage that Spark reads; none if it is missing."""
+    fs, place = _storage(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(place)] if fs.exists(place) else []

@@ -128,7 +128,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Stored times are UTC wall-clock values; conversions need a UTC session zone."""
+    """Stored times are UTC wall-clock values; conversions need a UTC session zone.
+
+    Of a key that a JSON message repeats, the last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

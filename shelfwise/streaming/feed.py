@@ -13,33 +13,40 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.operators import events as ev
+from shelfwise.session import is_file
 from shelfwise.sources.tables import SCHEMAS, ensure_utc
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def broker_seq(partition: Column, offset: Column) -> Column:
+    """One number per message of a topic with up to 65,536 partitions, rising within each partition."""
+    return F.shiftleft(offset.cast("long"), 16) + partition
+
+
 def read_event_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
                       options: dict | None = None) -> DataFrame:
     """Unbounded read of raw events from the earliest position as ``(seq, received_at, value)``.
 
-    ``fmt='kafka'`` reads a topic (``seq`` is the offset, ``received_at`` the
-    broker timestamp); any file format reads a folder with the stored schema.
+    ``fmt='kafka'`` reads a topic (``seq`` combines offset and partition, as offsets repeat
+    across partitions, and ``received_at`` is the broker timestamp); any file format
+    reads a file or a folder of files with the stored schema.
     """
     ensure_utc(spark)
     if fmt == "kafka":
         raw = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
                     .options(**(options or {})).load())
-        return raw.select(F.col("offset").alias("seq"),
+        return raw.select(broker_seq(F.col("partition"), F.col("offset")).alias("seq"),
                           F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
                           F.col("value").cast("string").alias("value"))
     reader = spark.readStream.schema(SCHEMAS["stock_events"]).format(fmt).options(**(options or {}))
-    if path.rstrip("/").endswith(f".{fmt}") and "*" not in path:
+    if "*" not in path and is_file(spark, path):
         # A single stored file: watch its folder, limited to that file name.
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("basePath", folder).option("pathGlobFilter", name)
@@ -101,7 +108,7 @@ def _apply_events(key, batches, state):
     c = np.minimum.accumulate(np.where(sale, np.minimum(p, 0), 0))
     stock = int(p[-1] - min(0, int(c[-1])))
     applied += len(pdf)
-    last_seq = int(pdf["seq"].iloc[-1])
+    last_seq = max(int(pdf["seq"].iloc[-1]), last_seq or 0)
     last_time = pdf["event_time"].iloc[-1]
     state.update((stock, applied, last_seq, last_time))
     yield pd.DataFrame({"user_id": [key[0]], "sku": [key[1]], "stock_level": [stock],
@@ -127,7 +134,7 @@ def stock_level_stream(spark: SparkSession, source: str, products: DataFrame, ou
                                              GroupStateTimeout.NoTimeout))
     run_to_parquet(levels, out, checkpoint, None)
     latest = (spark.read.parquet(out).groupBy("user_id", "sku")
-                   .agg(F.max_by(F.struct("stock_level", "events_applied", "last_updated"), "last_seq").alias("s")))
+                   .agg(F.max_by(F.struct("stock_level", "events_applied", "last_updated"), "events_applied").alias("s")))
     keys = ev.catalog_keys(products)
     return (keys.join(latest, ["user_id", "sku"], "left")
                 .select("user_id", "sku",

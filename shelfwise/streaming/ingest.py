@@ -12,35 +12,33 @@ of opening stock stays bounded as the stream runs.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import events as ev
-from shelfwise.session import local_path
+from shelfwise.session import folder_names
 from shelfwise.streaming.feed import distinct_feed, read_event_stream
 
 
-def _committed(spark: SparkSession, out: str) -> list[int]:
-    marker = f"{out}/_committed"
-    path = local_path(marker)
-    if "://" not in path and not os.path.exists(path):
-        return []
-    return [r.batch for r in spark.read.parquet(marker).select("batch").distinct().collect()]
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name.split("=", 1)[1]) for name in folder_names(spark, folder) if name.startswith("batch="))
+
+
+def _last_committed(spark: SparkSession, out: str) -> int:
+    """The last committed batch, or -1; batches are numbered from 0 and committed in order."""
+    return max(_batches(spark, f"{out}/_committed"), default=-1)
 
 
-def _latest_stock(spark: SparkSession, out: str, batches: list[int]) -> DataFrame | None:
-    """Latest stock of every product touched in the given committed batches.
+def _latest_stock(spark: SparkSession, out: str, last: int) -> DataFrame | None:
+    """Latest stock of every product touched up to the given batch.
 
-    Reads the newest committed snapshot (a compaction of all earlier change
-    sets) plus only the change sets written after it.
+    Reads the newest snapshot (a compaction of all earlier change sets) plus
+    only the change sets written after it.
     """
-    if not batches:
+    if last < 0:
         return None
-    snaps = [b for b in _snapshots(spark, out) if b in set(batches)]
-    base = max(snaps) if snaps else None
-    later = [b for b in batches if base is None or b > base]
+    base = max((b for b in _batches(spark, f"{out}/snapshot") if b <= last), default=None)
+    later = list(range(0 if base is None else base + 1, last + 1))
     parts = []
     if base is not None:
         parts.append(spark.read.parquet(f"{out}/snapshot/batch={base}").withColumn("batch", F.lit(base)))
@@ -54,15 +52,6 @@ def _latest_stock(spark: SparkSession, out: str, batches: list[int]) -> DataFram
                    .select("user_id", "sku", "s.current_stock", "s.last_updated"))
 
 
-def _snapshots(spark: SparkSession, out: str) -> list[int]:
-    path = local_path(f"{out}/snapshot")
-    if "://" in path:
-        return []
-    if not os.path.isdir(path):
-        return []
-    return sorted(int(d.split("=", 1)[1]) for d in os.listdir(path) if d.startswith("batch="))
-
-
 def _opening(products: DataFrame, latest: DataFrame | None) -> DataFrame:
     keys = ev.catalog_keys(products)
     if latest is None:
@@ -77,8 +66,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
                  compact_every: int = 20) -> None:
     """Apply one micro-batch and commit it; every ``compact_every`` batches also write a snapshot."""
     events = ev.validate_events(ev.decode_events(batch)).persist()
-    committed = [b for b in _committed(spark, out) if b < batch_id]
-    opening = _opening(products, _latest_stock(spark, out, committed))
+    opening = _opening(products, _latest_stock(spark, out, batch_id - 1))
     part = f"batch={batch_id}"
     ev.rejected_events(events).write.mode("overwrite").parquet(f"{out}/rejected/{part}")
     ev.sales_from_events(events).write.mode("overwrite").parquet(f"{out}/sales/{part}")
@@ -90,7 +78,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
                              F.col("l.event_time").alias("last_updated")))
     changes.write.mode("overwrite").parquet(f"{out}/stock/{part}")
     if compact_every and batch_id % compact_every == compact_every - 1:
-        merged = _latest_stock(spark, out, committed + [batch_id])
+        merged = _latest_stock(spark, out, batch_id)
         merged.write.mode("overwrite").parquet(f"{out}/snapshot/{part}")
     spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
         f"{out}/_committed/{part}")
@@ -111,7 +99,7 @@ def ingest_stock_events(spark: SparkSession, source: str, products: DataFrame, o
 
 def stock_table(spark: SparkSession, products: DataFrame, out: str) -> DataFrame:
     """Current stock per catalog product from all committed batches."""
-    latest = _latest_stock(spark, out, _committed(spark, out))
+    latest = _latest_stock(spark, out, _last_committed(spark, out))
     keys = ev.catalog_keys(products)
     if latest is None:
         return keys.select("user_id", "sku", F.col("opening_stock").alias("current_stock"),
@@ -124,5 +112,4 @@ def stock_table(spark: SparkSession, products: DataFrame, out: str) -> DataFrame
 
 def committed_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Rows of one output (sales, movements, rejected) from committed batches only."""
-    batches = _committed(spark, out)
-    return spark.read.parquet(f"{out}/{name}").where(F.col("batch").isin(batches)).drop("batch")
+    return spark.read.parquet(f"{out}/{name}").where(F.col("batch") <= _last_committed(spark, out)).drop("batch")
