@@ -99,14 +99,15 @@ def parse_iso_utc(text: Column) -> Column:
     """ISO-8601 text with an offset or Z (none means UTC) as a UTC timestamp_ntz.
 
     The session time zone is UTC, so converting the zone-aware instant to
-    timestamp_ntz yields the UTC wall time with microseconds kept.
+    timestamp_ntz yields the UTC wall time with microseconds kept. A time without a
+    full date gives null.
     """
-    return F.try_to_timestamp(text).cast("timestamp_ntz")
+    return F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(text)).cast("timestamp_ntz")
 
 
 def money(c: Column, precision: int = 10) -> Column:
-    """Round half up to cents in decimals."""
-    return F.round(c.cast("decimal(38,6)"), 2).cast(f"decimal({precision},2)")
+    """Round half up to cents in decimals; null where the amount has too many digits."""
+    return F.round(c.try_cast("decimal(38,6)"), 2).try_cast(f"decimal({precision},2)")
 
 
 def number_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column],

@@ -27,7 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CSV_FIELDS = ["sku", "product_name", "category", "warehouse", "cost_price", "sell_price", "current_stock",
               "min_stock_level"]
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _PRICE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 _COUNT = r"^[+-]?[0-9]+$"
 
@@ -54,13 +53,9 @@ def read_product_csv(requests: DataFrame) -> DataFrame:
              .where((F.col("i") > 0) & (F.trim("text") != "")))
     out = lines.withColumn("line", F.row_number().over(
         Window.partitionBy("request_id").orderBy("i")).cast("int"))
-    cells = F.split("text", _SPLIT_OUTSIDE_QUOTES)
-    for k, name in enumerate(CSV_FIELDS):
-        out = out.withColumn("raw_cell", F.trim(F.coalesce(F.get(cells, k), F.lit(""))))
-        quoted = (F.col("raw_cell").startswith('"') & F.col("raw_cell").endswith('"')
-                  & (F.length("raw_cell") >= 2))
-        inner = F.regexp_replace(F.expr("substring(raw_cell, 2, length(raw_cell) - 2)"), '""', '"')
-        out = out.withColumn(name, F.when(quoted, F.trim(inner)).otherwise(F.col("raw_cell")))
+    cells = F.from_csv("text", ", ".join(f"{c} string" for c in CSV_FIELDS),
+                       {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"})
+    out = out.withColumn("cells", cells).select("*", *[F.trim(F.coalesce(F.col("cells")[c], F.lit(""))).alias(c) for c in CSV_FIELDS])
     return (out.where((F.col("sku") != "") & (F.col("product_name") != ""))
                .select("request_id", "user_id", "line", "sku", "product_name", "category", "warehouse",
                        _price("cost_price").alias("cost_price"), _price("sell_price").alias("sell_price"),
@@ -229,7 +224,7 @@ def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str]) ->
     items = request_items(requests, kinds)
     named = items.select("user_id", "sku").where(F.col("sku").isNotNull()).distinct()
     seeds = (products.join(named, ["user_id", "sku"], "left_semi")
-                     .select("user_id", F.lit(None).cast("long").alias("request_id"),
+                     .select("user_id", F.lit(0).cast("long").alias("request_id"),
                              F.lit(0).alias("position"), F.lit("seed").alias("op"), F.lit(False).alias("skip"),
                              F.lit(True).alias("valid"), "sku", "product_name", "category", "warehouse",
                              "cost_price", "sell_price", "current_stock", "min_stock_level", "description",

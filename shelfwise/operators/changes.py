@@ -126,17 +126,22 @@ def delete_suppliers(suppliers: DataFrame, orders: DataFrame, requests: DataFram
     return outcomes, suppliers.join(gone, "id", "left_anti")
 
 
-def create_purchase_orders(suppliers: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Outcome per order request, new order headers and new order lines."""
+def create_purchase_orders(suppliers: DataFrame, requests: DataFrame, last_order: int = 0,
+                           last_line: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcome per order request, new order headers and new order lines.
+
+    New ids follow the last ones in use. An order with a quantity that is not whole is invalid.
+    """
     v = F.col("v")
-    items_t = "array<struct<sku:string,qty:bigint,unit_price:decimal(20,6)>>"
+    items_t = "array<struct<sku:string,qty:decimal(30,6),unit_price:decimal(20,6)>>"
     req = (requests_of(requests, "po_create")
            .select("request_id", "user_id", "requested_at", "parse_ok",
                    json_int(v, "supplier_id").alias("supplier_id"),
                    F.try_to_date(json_string(v, "expected_delivery")).alias("expected_delivery"),
                    F.schema_of_variant(F.variant_get(v, "$.items", "variant")).alias("items_type"),
                    F.try_variant_get(v, "$.items", items_t).alias("items")))
-    item_ok = F.forall("items", lambda i: i["sku"].isNotNull() & i["qty"].isNotNull()
+    item_ok = F.forall("items", lambda i: i["sku"].isNotNull() & (i["qty"] == F.floor(i["qty"]))
+                       & i["qty"].try_cast("int").isNotNull() & i["unit_price"].try_cast("decimal(10,2)").isNotNull()
                        & i["unit_price"].isNotNull())
     valid = (F.col("parse_ok") & F.col("supplier_id").isNotNull() & F.col("items").isNotNull()
              & F.col("items_type").startswith("ARRAY") & F.coalesce(item_ok, F.lit(False)))
@@ -145,18 +150,18 @@ def create_purchase_orders(suppliers: DataFrame, requests: DataFrame) -> tuple[D
            .drop(own["supplier_id"])
     total = F.aggregate("items", F.lit(0).cast("decimal(38,2)"),
                         lambda acc, i: acc + i["qty"].cast("decimal(20,0)")
-                        * F.round(i["unit_price"], 2).cast("decimal(10,2)"))
+                        * F.round(i["unit_price"], 2).try_cast("decimal(10,2)"))
     outcome = (F.when(~valid, "invalid").when(F.col("owner").isNull(), "unknown_supplier").otherwise("created"))
     res = j.select("request_id", "user_id", "requested_at", "supplier_id", "expected_delivery", "items",
                    outcome.alias("outcome"),
                    F.when(outcome == "created", F.size("items")).cast("int").alias("item_count"),
-                   F.when(outcome == "created", total).cast("decimal(12,2)").alias("total_amount"))
+                   F.when(outcome == "created", total).try_cast("decimal(12,2)").alias("total_amount"))
     created = res.where(F.col("outcome") == "created")
-    headers = created.select(F.col("request_id").alias("id"), "user_id", "supplier_id",
+    headers = created.select((F.col("request_id") + last_order).alias("id"), "user_id", "supplier_id",
                              F.lit("pending").alias("status"), "total_amount", "expected_delivery",
                              F.col("requested_at").alias("created_at"))
-    lines = created.select(F.col("request_id").alias("po_id"), F.posexplode("items").alias("pos", "i")) \
-        .select("po_id", (F.col("po_id") * 10000 + F.col("pos")).alias("id"), F.col("i.sku").alias("sku"),
+    lines = created.select((F.col("request_id") + last_order).alias("po_id"), "request_id", F.posexplode("items").alias("pos", "i")) \
+        .select("po_id", (F.shiftleft("request_id", 20) + F.col("pos") + last_line + 1).alias("id"), F.col("i.sku").alias("sku"),
                 F.col("i.qty").cast("int").alias("quantity"),
                 F.round(F.col("i.unit_price"), 2).cast("decimal(10,2)").alias("unit_price"))
     return res.select("request_id", "user_id", "outcome", "item_count", "total_amount"), headers, lines

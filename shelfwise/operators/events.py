@@ -16,6 +16,7 @@ from shelfwise.functions.expressions import (
     is_json_object,
     json_int,
     json_string,
+    number_within,
     parse_iso_utc,
 )
 from shelfwise.session import work_dir
@@ -40,8 +41,11 @@ def decode_events(raw: DataFrame) -> DataFrame:
     fields. Integers accept a JSON integer or a string holding one; strings
     must be JSON strings; the timestamp is ISO-8601 converted to UTC.
     """
-    parsed = raw.withColumn("_v", F.try_parse_json(F.col("value")))
-    parsed = parsed.withColumn("_ok", is_json_object(F.col("_v")))
+    # As the only element of an array, text after the object is an error instead of being skipped.
+    parsed = raw.withColumn("_a", F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))))
+    parsed = (parsed.withColumn("_v", F.when(F.try_variant_get("_a", "$[1]", "variant").isNull(),
+                                             F.try_variant_get("_a", "$[0]", "variant")))
+                    .withColumn("_ok", is_json_object(F.col("_v"))))
     v, ok = F.col("_v"), F.col("_ok")
     return parsed.select(
         "seq", "received_at", "value",
@@ -132,6 +136,7 @@ def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20) -
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     local = (applied.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk)))
+                    .repartition(int(applied.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key, "chunk")
                     .withColumn("d", delta)
                     .withColumn("lp", F.sum("d").over(upto))
                     .withColumn("lmin", F.min(F.when(sale, F.col("lp"))).over(upto))
@@ -245,31 +250,20 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], parts: int
 def ingest_lag_stats(events: DataFrame, parts: int = 64) -> DataFrame:
     """Count, min, exact p50/p95/p99, max and mean of the delivery lag in ms."""
     q = exact_quantiles(lag_ms(events), "lag_ms", [0.5, 0.95, 0.99], parts)
-    return q.select(F.col("n").cast("bigint").alias("n"), F.col("min").alias("min_ms"),
+    return q.select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("min").alias("min_ms"),
                     F.col("q0").alias("p50_ms"), F.col("q1").alias("p95_ms"),
                     F.col("q2").alias("p99_ms"), F.col("max").alias("max_ms"),
                     F.col("mean").alias("mean_ms"))
 
 
-def approx_lag_quantiles(events: DataFrame, accuracy: int = 10000, exact_below: int = 1000) -> DataFrame:
-    """Per-tenant lag quantiles, each an actual lag within 1% of n ranks of p(n - 1).
+def lag_quantiles(events: DataFrame) -> DataFrame:
+    """Per-tenant lag quantiles: of n sorted lags, those at the ranks nearest to p(n - 1).
 
-    Large tenants use the bounded-memory ``percentile_approx`` sketch. Its rank
-    definition (the ceil(p n)-th value) can sit a whole rank away from
-    p(n - 1), which matters only for small tenants; tenants with at most
-    ``exact_below`` lags therefore take the nearest-rank value from a sorted
-    list, bounded by that threshold. The count is exact.
+    Lags are numbered by a range-partitioned sort, so a tenant with a large share of all
+    events is spread over many tasks.
     """
-    probs = [0.5, 0.95, 0.99]
     lags = lag_ms(events).where(F.col("user_id").isNotNull())
     counts = lags.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    small = F.col("n") <= exact_below
-    agg = (lags.join(counts, "user_id")
-               .groupBy("user_id", "n")
-               .agg(F.percentile_approx("lag_ms", probs, accuracy).alias("q"),
-                    F.sort_array(F.collect_list(F.when(small, F.col("lag_ms")))).alias("vals")))
-    cols = []
-    for i, (p, name) in enumerate(zip(probs, ["p50_ms", "p95_ms", "p99_ms"])):
-        idx = F.round(F.lit(p) * (F.col("n") - 1)).cast("int")
-        cols.append(F.when(small, F.get("vals", idx)).otherwise(F.col("q")[i]).alias(name))
-    return agg.select("user_id", "n", *cols)
+    ranked = number_within(lags, ["user_id"], [F.col("lag_ms"), F.col("seq")]).join(counts, "user_id")
+    at = lambda p: F.max(F.when(F.col("position") == F.round(F.lit(p) * (F.col("n") - 1)) + 1, F.col("lag_ms")))
+    return ranked.groupBy("user_id", "n").agg(at(0.5).alias("p50_ms"), at(0.95).alias("p95_ms"), at(0.99).alias("p99_ms"))

@@ -59,7 +59,9 @@ def add_suppliers_job(spark: SparkSession, root: str, out: str | None = None) ->
     """New suppliers from create requests, appended to the suppliers table."""
     t = Tables(spark, root)
     new = C.add_suppliers(t.change_requests)
-    sinks.write_table(new, out or run_dir(spark, "suppliers_added"))
+    last = t.suppliers.agg(F.max("id")).first()[0] or 0
+    added = new.withColumn("id", F.col("request_id") + last).drop("request_id")
+    sinks.write_table(t.suppliers.unionByName(added), out or run_dir(spark, "suppliers"))
     return new
 
 
@@ -72,10 +74,12 @@ def delete_suppliers_job(spark: SparkSession, root: str, out: str | None = None)
 
 def create_purchase_orders_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    outcomes, headers, lines = C.create_purchase_orders(t.suppliers, t.change_requests)
+    orders, items = t.purchase_orders, t.purchase_order_items
+    last_order, last_line = (df.agg(F.max("id")).first()[0] or 0 for df in (orders, items))
+    outcomes, headers, lines = C.create_purchase_orders(t.suppliers, t.change_requests, last_order, last_line)
     base = out or run_dir(spark, "purchase_orders_created")
-    sinks.write_table(headers, f"{base}/purchase_orders")
-    sinks.write_table(lines, f"{base}/purchase_order_items")
+    sinks.write_table(orders.unionByName(headers), f"{base}/purchase_orders")
+    sinks.write_table(items.unionByName(lines), f"{base}/purchase_order_items")
     return outcomes
 
 

@@ -51,4 +51,4 @@ def ingest_lag_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_ingest_lag_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return ev.approx_lag_quantiles(_events(spark, root))
+    return ev.lag_quantiles(_events(spark, root))

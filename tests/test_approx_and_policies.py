@@ -32,7 +32,7 @@ def test_lag_quantile_rank_bounds(spark):
     root = data_root("sf0.01")
     events = ev.prepared_events(Tables(spark, root).stock_events)
     lags = ev.lag_ms(events).where("user_id is not null").toPandas()
-    got = ev.approx_lag_quantiles(events).collect()
+    got = ev.lag_quantiles(events).collect()
     for r in got:
         vals = np.sort(lags[lags.user_id == r.user_id].lag_ms.to_numpy())
         n = len(vals)
