@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.tables import written
+
 
 def _numbered(turns: DataFrame) -> DataFrame:
     """Turns with their place in the chat and two running hashes of all turns up to it."""
@@ -25,9 +27,8 @@ def _numbered(turns: DataFrame) -> DataFrame:
     return turns.withColumn("n_turns", F.max("place").over(Window.partitionBy("conv_id")))
 
 
-def longest_chats(turns: DataFrame) -> DataFrame:
-    """Ids of the chats that no other chat continues or repeats: ``conv_id, n_turns, n_copies``."""
-    numbered = _numbered(turns)
+def _longest(numbered: DataFrame) -> DataFrame:
+    """The chats that no other chat continues or repeats: ``conv_id, n_turns, n_copies``."""
     key = ["place", "hash_a", "hash_b"]
     prefixes = numbered.where("place < n_turns").select(*key).distinct()
     return (numbered.where("place = n_turns").groupBy(*key)
@@ -47,7 +48,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     belong to no chat. Other columns are ignored. An empty table gives no rows.
     """
     line = F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), "text", F.lit("<|im_end|>\n"))
-    texts = (_numbered(turns).select("conv_id", F.struct("place", line.alias("line")).alias("t"))
-             .join(longest_chats(turns).select("conv_id"), "conv_id", "left_semi")
-             .groupBy("conv_id").agg(F.array_join(F.transform(F.array_sort(F.collect_list("t")), lambda t: t["line"]), "").alias("text")))
-    return longest_chats(turns).join(texts, "conv_id")
+    numbered = written(_numbered(turns), "numbered-turns")
+    return (numbered.drop("n_turns").join(_longest(numbered), "conv_id")
+                    .groupBy("conv_id", "n_turns", "n_copies").agg(F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
+                    .select("conv_id", "n_turns", "n_copies", F.array_join("lines.line", "").alias("text")))
