@@ -110,3 +110,15 @@ def backtest_summary(results: DataFrame) -> DataFrame:
                         F.avg("stockout_reduction").alias("mean_stockout_reduction"),
                         F.grouping("category").alias("is_overall"))
                    .withColumn("is_overall", F.col("is_overall") == 1))
+
+
+def accuracy_by_category(pairs: DataFrame, mape: DataFrame, mase: DataFrame, products: DataFrame) -> DataFrame:
+    """Mean MAPE and MASE per tenant and category, each series weighted by the units it sold."""
+    cats = products.groupBy("user_id", F.col("sku").alias("product_id")).agg(F.min("category").alias("category"))
+    units = pairs.where(F.col("actual") > 0).groupBy(*SERIES).agg(F.sum("actual").alias("units"))
+    weight = F.when(F.col("mase").isNotNull(), F.col("units"))
+    return (mape.join(units, SERIES).join(mase.select(*SERIES, "mase"), SERIES, "left").join(cats, SERIES, "left")
+                .groupBy("user_id", F.coalesce("category", F.lit("Other")).alias("category"))
+                .agg(F.count(F.lit(1)).alias("products"), F.sum("units").cast("bigint").alias("units_sold"),
+                     (F.sum(F.col("mape") * F.col("units")) / F.sum("units")).alias("weighted_mape"),
+                     F.try_divide(F.sum(F.col("mase") * F.col("units")), F.sum(weight)).alias("weighted_mase")))

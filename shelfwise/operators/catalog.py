@@ -185,6 +185,18 @@ def sorted_suppliers(suppliers: DataFrame) -> DataFrame:
     return numbered.select("user_id", "id", "supplier_name", "position")
 
 
+def sorted_inventory(products: DataFrame) -> DataFrame:
+    """Each product's place in its tenant's stock list, by id and by stock, rising and falling.
+
+    Ids compare without case and surrounding blanks; ties stand by the unchanged id.
+    """
+    rows = products.select("user_id", F.col("sku").alias("product_id"), F.col("current_stock").alias("stock_level"))
+    plain, stock = F.lower(F.trim("product_id")), F.col("stock_level")
+    for name, key in (("by_id_asc", plain.asc()), ("by_id_desc", plain.desc()), ("by_stock_asc", stock.asc()), ("by_stock_desc", stock.desc())):
+        rows = number_within(rows, ["user_id"], [key, F.col("product_id").asc()], name)
+    return rows
+
+
 def export_rows(products: DataFrame) -> DataFrame:
     """Catalog export rows: ten display fields as text per product."""
     value = F.round(F.col("cost_price") * F.col("current_stock"), 2).cast("decimal(21,2)")

@@ -196,14 +196,14 @@ def _replay_tenant(pdf: pd.DataFrame) -> pd.DataFrame:
                 p["updated_at"] = r.requested_at
                 out.append((rid, r.position, r.sku, "updated"))
             else:
-                out.append((rid, r.position, r.sku, "ignored" if not r.valid else "not_found"))
+                out.append((rid, r.position, r.sku, "invalid" if not r.valid else "not_found"))
         elif op == "delete":
             r = rows[0]
             if r.valid and r.sku in state:
                 del state[r.sku]
                 out.append((rid, r.position, r.sku, "deleted"))
             else:
-                out.append((rid, r.position, r.sku, "not_found"))
+                out.append((rid, r.position, r.sku, "not_found" if r.valid else "invalid"))
     recs = []
     for rid, pos, sku, outcome in out:
         recs.append({"kind": "outcome", "request_id": rid, "position": pos, "outcome": outcome,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import (
@@ -48,7 +48,7 @@ def decode_events(raw: DataFrame) -> DataFrame:
                     .withColumn("_ok", is_json_object(F.col("_v"))))
     v, ok = F.col("_v"), F.col("_ok")
     return parsed.select(
-        "seq", "received_at", "value",
+        *raw.columns,
         ok.alias("parse_ok"),
         F.when(ok, json_int(v, "user_id", "bigint")).alias("user_id"),
         F.when(ok, json_string(v, "product_id")).alias("product_id"),
@@ -111,8 +111,12 @@ def applied_events(events: DataFrame, products: DataFrame) -> DataFrame:
                   .join(keys, ["user_id", "product_id"], "inner"))
 
 
-def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20) -> DataFrame:
-    """Stock after every applied event, in seq order per product.
+def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20, order: Sequence[str] = ("seq",),
+                 clock: Column | None = None) -> DataFrame:
+    """Stock after every applied event, per product in the order of the given columns.
+
+    Together the columns must tell all events of a product apart. ``clock`` is a number
+    that never falls in that order, by default the first column.
 
     A sale of q sets stock to max(0, s - q); a restock adds q. The floor
     makes this a non-linear fold, but it has a closed form (Lindley's
@@ -120,7 +124,7 @@ def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20) -
     stock = P - least(0, running min of P over sale rows).
 
     Both terms are associative scans, so a product's history is cut into
-    ranges of ``chunk`` seq values that are scanned in parallel; per-chunk
+    ranges of ``chunk`` clock values that are scanned in parallel; per-chunk
     totals and minima are then combined in chunk order (a handful of rows
     per product) and applied back. A product holding a large share of all
     events is therefore spread over many tasks instead of one. The scanned
@@ -132,10 +136,10 @@ def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20) -
     key = ["user_id", "product_id"]
     sale = F.col("kind") == "sale"
     delta = F.when(sale, -F.col("quantity")).otherwise(F.col("quantity")).cast("bigint")
-    w = Window.partitionBy(*key, "chunk").orderBy("seq")
+    w = Window.partitionBy(*key, "chunk").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    local = (applied.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    local = (applied.withColumn("chunk", F.floor((F.col(order[0]) if clock is None else clock) / F.lit(chunk)))
                     .repartition(int(applied.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key, "chunk")
                     .withColumn("d", delta)
                     .withColumn("lp", F.sum("d").over(upto))
@@ -157,7 +161,7 @@ def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20) -
     c_now = F.least(zero, F.coalesce(F.col("prior_min"), zero), F.coalesce(F.col("offset") + F.col("lmin"), zero))
     c_prev = F.least(zero, F.coalesce(F.col("prior_min"), zero),
                      F.coalesce(F.col("offset") + F.col("lmin_prev"), zero))
-    return joined.select("seq", "user_id", F.col("product_id").alias("sku"), "kind", "quantity",
+    return joined.select(*order, "user_id", F.col("product_id").alias("sku"), "kind", "quantity",
                          (p - c_now).cast("int").alias("stock_after"),
                          (sale & (p < c_prev)).alias("floored"),
                          "event_time", "product_name")

@@ -12,6 +12,7 @@ from shelfwise.session import run_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
+CATALOG_KINDS = {"product_create", "product_bulk", "product_csv", "product_update", "product_delete"}
 
 DELETE_PRODUCTS_SQL = """
 SELECT p.user_id, p.sku, p.product_name, p.current_stock FROM products p
@@ -131,11 +132,18 @@ def product_csv_import_job(spark: SparkSession, root: str, out: str | None = Non
 
 def catalog_changes_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The final catalog after replaying every catalog request in order."""
-    final, _ = _replay(spark, root, {"product_create", "product_bulk", "product_csv", "product_update",
-                                     "product_delete"}, "catalog_changes", out)
+    final, _ = _replay(spark, root, CATALOG_KINDS, "catalog_changes", out)
     return final.select(*C.PRODUCT_COLUMNS)
 
 
+def catalog_changes_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every item of every catalog request, replayed in order."""
+    t = Tables(spark, root)
+    _, outcomes = CL.replay_catalog(t.products, t.change_requests, CATALOG_KINDS)
+    kinds = t.change_requests.select("request_id", "kind").dropDuplicates(["request_id"])
+    return outcomes.join(kinds, "request_id").select("request_id", "position", "user_id", "kind", "sku", "outcome")
+
+
 def adjust_stock_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Manual stock adjustments: outcomes returned; catalog and ledger rows written."""
     t = Tables(spark, root)

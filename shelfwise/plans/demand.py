@@ -103,6 +103,13 @@ def forecast_mase_job(spark: SparkSession, root: str) -> DataFrame:
     return BT.forecast_mase(BT.backtest_predictions(split), D.seasonal_naive_mae(split))
 
 
+def forecast_accuracy_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest error per tenant and category, where what sells more counts more."""
+    split = _split(spark, root)
+    pairs = BT.backtest_predictions(split)
+    return BT.accuracy_by_category(pairs, BT.forecast_mape(pairs), BT.forecast_mase(pairs, D.seasonal_naive_mae(split)), Tables(spark, root).products)
+
+
 def forecast_policy_stockouts_job(spark: SparkSession, root: str) -> DataFrame:
     split = _split(spark, root)
     return BT.forecast_policy_stockouts(BT.backtest_predictions(split), split,

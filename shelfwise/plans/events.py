@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import events as ev
 from shelfwise.session import run_dir
@@ -42,6 +43,18 @@ def stock_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return led.select("seq", "user_id", "sku", "kind", "quantity", "stock_after", "floored")
 
 
+def stock_ledger_by_received_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stock after every event of a feed keyed by tenant and product, in order of broker time.
+
+    A product's messages may lie in several partitions, whose offsets do not compare.
+    """
+    order = ["received_at", "partition_no", "partition_offset"]
+    raw = read_table(spark, root, "keyed_stock_events").dropDuplicates(order[1:])
+    led = ev.stock_ledger(ev.validate_events(ev.decode_events(raw)), read_table(spark, root, "products"), chunk=7 * 86400, order=order,
+                          clock=F.unix_seconds(F.col("received_at").cast("timestamp")))
+    return led.select(*order[1:], "received_at", "user_id", "sku", "kind", "quantity", "stock_after", "floored")
+
+
 def event_movements_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.event_movements(_events(spark, root), read_table(spark, root, "products"))
 

@@ -325,6 +325,21 @@ FROM suppliers
 """
 
 
+SORTED_INVENTORY_SQL = """
+SELECT user_id, sku AS product_id, current_stock AS stock_level,
+       row_number() OVER (PARTITION BY user_id ORDER BY lower(trim(sku, ' ')), sku)::INTEGER AS by_id_asc,
+       row_number() OVER (PARTITION BY user_id ORDER BY lower(trim(sku, ' ')) DESC, sku)::INTEGER AS by_id_desc,
+       row_number() OVER (PARTITION BY user_id ORDER BY current_stock, sku)::INTEGER AS by_stock_asc,
+       row_number() OVER (PARTITION BY user_id ORDER BY current_stock DESC, sku)::INTEGER AS by_stock_desc
+FROM products
+"""
+
+
+def sorted_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+    """The inventory screen's stock list in each of its four sort orders."""
+    return catalog.sorted_inventory(Tables(spark, root).products)
+
+
 def sorted_suppliers_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog.sorted_suppliers(read_table(spark, root, "suppliers"))
 

@@ -98,6 +98,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("created_at", TS),
         T.StructField("is_active", T.BooleanType()),
     ]),
+    "keyed_stock_events": T.StructType([
+        T.StructField("partition_no", T.LongType()),
+        T.StructField("partition_offset", T.LongType()),
+        T.StructField("message_key", T.StringType()),
+        T.StructField("received_at", TS),
+        T.StructField("value", T.StringType()),
+    ]),
     "external_inventory": T.StructType([
         T.StructField("user_id", T.LongType()),
         T.StructField("product_id", T.StringType()),

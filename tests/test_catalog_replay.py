@@ -81,10 +81,16 @@ def loop_replay(root, csv_rows):
             ok = _ok(o) and isinstance(o.get("current_stock"), int) and isinstance(o.get("min_stock_level"), int)
             if ok and o["sku"] in cat:
                 cat[o["sku"]] = {"current_stock": o["current_stock"], "product_name": o["product_name"]}
+                outcomes[(r.request_id, 1)] = "updated"
+            else:
+                outcomes[(r.request_id, 1)] = "not_found" if ok else "invalid"
         elif r.kind == "product_delete":
             sku = o.get("sku") if isinstance(o, dict) else None
             if isinstance(sku, str) and sku in cat:
                 del cat[sku]
+                outcomes[(r.request_id, 1)] = "deleted"
+            else:
+                outcomes[(r.request_id, 1)] = "not_found" if isinstance(sku, str) else "invalid"
     keys = {(u, s): (v["current_stock"], v["product_name"]) for u, c in state.items() for s, v in c.items()}
     return keys, outcomes
 
@@ -99,8 +105,7 @@ def test_catalog_changes_loop(spark, scale):
     final, outcomes = CL.replay_catalog(t.products, t.change_requests, kinds)
     got_keys = {(r.user_id, r.sku): (r.current_stock, r.product_name) for r in final.collect()}
     assert got_keys == want_keys
-    got_out = {(r.request_id, r.position): r.outcome for r in outcomes.collect()
-               if r.outcome in ("inserted", "skipped", "duplicate", "aborted", "invalid")}
+    got_out = {(r.request_id, r.position): r.outcome for r in outcomes.collect()}
     assert got_out == want_out
 
 

@@ -30,6 +30,7 @@ CASES = [
     (reports.inventory_enriched_job, reports.INVENTORY_ENRICHED_SQL),
     (reports.catalog_page_job, reports.CATALOG_PAGE_SQL),
     (reports.sorted_suppliers_job, reports.SORTED_SUPPLIERS_SQL),
+    (reports.sorted_inventory_job, reports.SORTED_INVENTORY_SQL),
     (baskets.time_baskets_job, baskets.TIME_BASKETS_SQL),
     (baskets.frequent_itemsets_job, baskets.FREQUENT_ITEMSETS_SQL),
     (demand.demand_by_timestamp_job, demand.DEMAND_BY_TIMESTAMP_SQL),
