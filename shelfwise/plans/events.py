@@ -29,9 +29,7 @@ def validate_stock_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_events_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Quarantine table of messages that cannot be applied, written as Parquet."""
-    df = ev.rejected_events(_events(spark, root))
-    sinks.write_table(df, out or run_dir(spark, "rejected_events"))
-    return df
+    return sinks.stored(ev.rejected_events(_events(spark, root)), out or run_dir(spark, "rejected_events"))
 
 
 def sales_from_events_job(spark: SparkSession, root: str) -> DataFrame:

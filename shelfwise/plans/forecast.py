@@ -95,11 +95,23 @@ def finalize_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return FC.finalize_forecast(forecast_demand_job(spark, root))
 
 
-def product_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stored forecast rows of every product in date order (dates and predicted units)."""
-    fc = finalize_forecast_job(spark, root)
-    return (fc.select("user_id", "product_id", "forecast_date", "predicted_units")
-              .orderBy("user_id", "product_id", "forecast_date"))
+def product_forecast_job(spark: SparkSession, root: str, user_id: int | None = None, product_id: str | None = None,
+                         stored: str | None = None) -> DataFrame:
+    """One product's stored forecast: dates and predicted units in date order.
+
+    ``stored`` is the folder of a forecast refresh; without it the forecasts are made and
+    stored first. Without a product it is the one expected to sell most.
+    """
+    if stored is None:
+        stored = run_dir(spark, "forecast_predictions")
+        sinks.replace_tenant_rows(finalize_forecast_job(spark, root), stored)
+    forecasts = spark.read.parquet(stored)
+    if product_id is None:
+        top = (forecasts.groupBy("user_id", "product_id").agg(F.sum("predicted_units").alias("units"))
+                        .orderBy(F.desc("units"), "user_id", "product_id").first())
+        user_id, product_id = (top.user_id, top.product_id) if top else (None, None)
+    return (forecasts.where((F.col("user_id") == F.lit(user_id)) & (F.col("product_id") == F.lit(product_id)))
+                     .select(F.col("user_id").cast("bigint").alias("user_id"), "product_id", "forecast_date", "predicted_units").orderBy("forecast_date"))
 
 
 def stockout_dates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,11 @@ from shelfwise.operators import alerts as AL
 from shelfwise.operators import baskets as B
 from shelfwise.operators import demand as D
 from shelfwise.operators import forecast as FC
-from shelfwise.operators import sync as S
 from shelfwise.operators.reports import active_tenant_rows
+from shelfwise.plans.sync import sync_store
 from shelfwise.session import run_dir
 from shelfwise.sources import sinks
+from shelfwise.sources.store import Store
 from shelfwise.sources.tables import Tables
 
 
@@ -38,39 +39,31 @@ def refresh_cycle(spark: SparkSession, root: str, cycle: int, out: str) -> DataF
     Sync external data, forecast synced daily demand of active tenants,
     store forecasts per tenant, refresh stock-out and low-stock alerts, and
     (every fifth cycle) mine and store co-purchase rules. Returns one row per
-    tenant with what was written.
+    tenant with what was written. The next cycle on the same ``out`` starts from the
+    tables that this one leaves there.
     """
-    t = Tables(spark, root)
-    sources = S.sync_sources(t.change_requests)
-    sales_snap, inv_snap = S.read_external_snapshot(sources, t.external_sales, t.external_inventory)
-    merged_sales, bad_sales = S.sync_sales(t.sales_transactions, sales_snap)
-    merged_products, bad_stock = S.sync_inventory(t.products, inv_snap)
-    sinks.write_table(merged_sales, f"{out}/sales_transactions")
-    sinks.write_table(merged_products.drop("origin"), f"{out}/products")
-    sinks.write_table(bad_sales, f"{out}/quarantine_sales")
-    sinks.write_table(bad_stock, f"{out}/quarantine_stock")
-    sales = spark.read.parquet(f"{out}/sales_transactions").select(
-        F.col("source_id").alias("transaction_id"), "user_id", "product_id", "quantity", "timestamp")
-    products = spark.read.parquet(f"{out}/products")
+    store = Store(spark, out, root)
+    sync_store(store)
+    tenants, sales, products = store.read("tenants"), store.read("sales_transactions"), store.read("products")
 
-    daily = D.daily_demand(active_tenant_rows(sales, t.tenants))
+    daily = D.daily_demand(active_tenant_rows(sales, tenants))
     forecast = FC.finalize_forecast(FC.additive_forecast(daily))
     sinks.replace_tenant_rows(forecast, f"{out}/forecast_predictions")
     stored = spark.read.parquet(f"{out}/forecast_predictions")
     new_alerts = (AL.stockout_alerts(FC.stockout_dates(stored, products)).drop("stockout_date")
-                  .unionByName(AL.low_stock_alerts(products, t.tenants)))
-    processed = t.tenants.where(F.col("is_active")).select(F.col("id").alias("user_id"))
-    sinks.write_table(AL.refresh_alerts(t.product_alerts, new_alerts, processed), f"{out}/product_alerts")
+                  .unionByName(AL.low_stock_alerts(products, tenants)))
+    processed = tenants.where(F.col("is_active")).select(F.col("id").alias("user_id"))
+    alerts = store.write("product_alerts", AL.refresh_alerts(store.read("product_alerts"), new_alerts, processed))
     counts = [stored.groupBy("user_id").agg(F.count(F.lit(1)).alias("forecast_rows")),
-              spark.read.parquet(f"{out}/product_alerts").where(F.col("alert_type").isin(AL.REFRESHED_TYPES))
+              alerts.where(F.col("alert_type").isin(AL.REFRESHED_TYPES))
                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("alerts"))]
     if cycle % 5 == 0:
-        baskets = B.time_baskets(sales, t.tenants)
+        baskets = B.time_baskets(sales, tenants)
         rules = B.select_rules(B.pair_rules(B.frequent_itemsets(baskets), baskets)).withColumn(
             "created_at", as_of_lit())
         sinks.replace_tenant_rows(rules, f"{out}/association_rules")
         counts.append(rules.groupBy("user_id").agg(F.count(F.lit(1)).alias("rules")))
-    result = t.tenants.select(F.col("id").alias("user_id"))
+    result = tenants.select(F.col("id").alias("user_id"))
     for c in counts:
         c = c.withColumn("user_id", F.col("user_id").cast("bigint"))
         result = result.join(c, "user_id", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import sync as S
 from shelfwise.session import run_dir
 from shelfwise.sources import sinks
+from shelfwise.sources.store import Store
 from shelfwise.sources.tables import Tables
 
 
@@ -32,9 +33,8 @@ def sync_sales_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     sales, _ = _snapshots(t)
     merged, bad = S.sync_sales(t.sales_transactions, sales)
     base = out or run_dir(spark, "sync_sales")
-    sinks.write_table(merged, f"{base}/sales_transactions", partition_by=["user_id"])
     sinks.write_table(bad, f"{base}/quarantine")
-    return merged
+    return sinks.stored(merged, f"{base}/sales_transactions", ["user_id"]).select(*merged.columns)
 
 
 def sync_inventory_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -42,23 +42,27 @@ def sync_inventory_job(spark: SparkSession, root: str, out: str | None = None) -
     _, inventory = _snapshots(t)
     merged, bad = S.sync_inventory(t.products, inventory)
     base = out or run_dir(spark, "sync_inventory")
-    sinks.write_table(merged.drop("origin"), f"{base}/products", partition_by=["user_id"])
     sinks.write_table(bad, f"{base}/quarantine")
+    merged = sinks.stored(merged, f"{base}/synced_products")
+    sinks.write_table(merged.drop("origin"), f"{base}/products", partition_by=["user_id"])
     return merged.select("user_id", "sku", "product_name", "current_stock", "origin")
 
 
-def external_data_sync_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Whole sync: per synced tenant, rows written, quarantined, matched, zeroed and added."""
-    t = Tables(spark, root)
-    base = out or run_dir(spark, "external_sync")
-    sources = S.sync_sources(t.change_requests)
-    sales_snap, inv_snap = S.read_external_snapshot(sources, t.external_sales, t.external_inventory)
-    sales, bad_sales = S.sync_sales(t.sales_transactions, sales_snap)
-    products, bad_stock = S.sync_inventory(t.products, inv_snap)
-    sinks.write_table(sales, f"{base}/sales_transactions", partition_by=["user_id"])
-    sinks.write_table(products.drop("origin"), f"{base}/products", partition_by=["user_id"])
-    sinks.write_table(bad_sales, f"{base}/quarantine_sales")
-    sinks.write_table(bad_stock, f"{base}/quarantine_stock")
+def sync_store(store: Store) -> DataFrame:
+    """Bring a store's sales and catalog in line with the tenants' own databases; count rows per tenant.
+
+    The counts are taken from the written tables. Syncing the same snapshots again leaves the same tables.
+    """
+    requests = store.read("change_requests")
+    sources = S.sync_sources(requests)
+    sales_snap, inv_snap = S.read_external_snapshot(sources, store.read("external_sales"), store.read("external_inventory"))
+    sales, bad_sales = S.sync_sales(store.read("sales_transactions"), sales_snap)
+    products, bad_stock = S.sync_inventory(store.read("products"), inv_snap)
+    sales = store.write("synced_sales", sales.withColumnRenamed("source_id", "transaction_id"))
+    products = store.write("synced_products", products)
+    store.write("sales_transactions", sales.drop("origin"))
+    store.write("products", products.drop("origin"))
+    bad_sales, bad_stock = store.write("quarantine_sales", bad_sales), store.write("quarantine_stock", bad_stock)
     s_counts = sales.where(F.col("origin") == "external").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sales_rows_written"))
     q_sales = bad_sales.groupBy("user_id").agg(F.count(F.lit(1)).alias("sales_rows_quarantined"))
@@ -72,3 +76,11 @@ def external_data_sync_job(spark: SparkSession, root: str, out: str | None = Non
     j = (sources.select("user_id").join(s_counts, "user_id", "left").join(q_sales, "user_id", "left")
                 .join(p_counts, "user_id", "left").join(q_stock, "user_id", "left"))
     return j.select("user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
+
+
+def external_data_sync_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole sync: per synced tenant, rows written, quarantined, matched, zeroed and added.
+
+    A later run with the same ``out`` starts from the tables that this one leaves there.
+    """
+    return sync_store(Store(spark, out or run_dir(spark, "external_sync"), root))

@@ -68,6 +68,12 @@ def replace_tenant_rows(df: DataFrame, path: str, tenant_col: str = "user_id") -
     return path
 
 
+def stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table and return the rows as written, so they are computed once."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "errorifexists") -> str:
     """Write a whole table as Parquet; an existing target fails the write unless ``mode`` says otherwise."""
