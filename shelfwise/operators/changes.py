@@ -167,6 +167,13 @@ def create_purchase_orders(suppliers: DataFrame, requests: DataFrame, last_order
     return res.select("request_id", "user_id", "outcome", "item_count", "total_amount"), headers, lines
 
 
+def append_movements(ledger: DataFrame, moves: DataFrame) -> DataFrame:
+    """The stored ledger with new rows under ids above all ids in use."""
+    last = ledger.agg(F.max("id")).first()[0] or 0
+    new = moves.withColumn("id", F.monotonically_increasing_id() + last + 1).withColumn("quantity", F.col("quantity").cast("int"))
+    return ledger.unionByName(new)
+
+
 def receive_purchase_orders(orders: DataFrame, items: DataFrame, products: DataFrame, tenants: DataFrame,
                             requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Apply receipts: outcomes, updated orders, updated catalog and new ledger rows.

@@ -91,7 +91,7 @@ def receive_purchase_orders_job(spark: SparkSession, root: str, out: str | None
     base = out or run_dir(spark, "purchase_orders_received")
     sinks.write_table(orders, f"{base}/purchase_orders")
     sinks.write_table(products, f"{base}/products")
-    sinks.write_table(moves, f"{base}/stock_movements_added")
+    sinks.write_table(C.append_movements(t.stock_movements, moves), f"{base}/stock_movements")
     return outcomes
 
 
@@ -150,5 +150,5 @@ def adjust_stock_job(spark: SparkSession, root: str, out: str | None = None) ->
     outcomes, products, moves = C.adjust_stock(t.products, t.tenants, t.change_requests)
     base = out or run_dir(spark, "adjust_stock")
     sinks.write_table(products, f"{base}/products")
-    sinks.write_table(moves, f"{base}/stock_movements_added")
+    sinks.write_table(C.append_movements(t.stock_movements, moves), f"{base}/stock_movements")
     return outcomes
