@@ -42,7 +42,8 @@ def decode_events(raw: DataFrame) -> DataFrame:
     must be JSON strings; the timestamp is ISO-8601 converted to UTC.
     """
     # As the only element of an array, text after the object is an error instead of being skipped.
-    parsed = raw.withColumn("_a", F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))))
+    # Exploding that one value keeps filters above from parsing each message again.
+    parsed = raw.select("*", F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))))).alias("_a"))
     parsed = (parsed.withColumn("_v", F.when(F.try_variant_get("_a", "$[1]", "variant").isNull(),
                                              F.try_variant_get("_a", "$[0]", "variant")))
                     .withColumn("_ok", is_json_object(F.col("_v"))))
