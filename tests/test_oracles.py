@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfwise.plans import baskets, changes, demand, forecast, reports
+from shelfwise.plans import baskets, changes, demand, forecast, reports, valuation
 from tests.conftest import data_root
 from tests.oracle import rows_of, sql_rows
 
@@ -48,6 +48,9 @@ CASES = [
     (baskets.top_rules_job, baskets.TOP_RULES_SQL),
     (demand.reorder_suggestions_job, demand.REORDER_SUGGESTIONS_SQL),
     (forecast.predicted_stockout_alerts_job, forecast.PREDICTED_STOCKOUT_ALERTS_SQL),
+    (valuation.monthly_margin_job, valuation.MONTHLY_MARGIN_SQL),
+    (valuation.stock_history_job, valuation.STOCK_HISTORY_SQL),
+    (valuation.sales_sku_repair_job, valuation.SALES_SKU_REPAIR_SQL),
 ]
 
 
