@@ -57,10 +57,14 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001) -> DataFra
     pruned = (items.join(keep, ["user_id", "item"], "left_semi")
                    .groupBy("user_id", "bin_start")
                    .agg(F.array_sort(F.collect_list("item")).alias("items")))
+
+    def with_later(a, i):
+        later = F.slice("items", i + 2, F.size("items"))
+        return F.transform(later, lambda b: F.struct(a.alias("a"), b.alias("b")))
+
     pairs = (pruned
-             .select("user_id", F.posexplode("items").alias("i", "a"), "items")
-             .select("user_id", "a", F.explode(F.slice("items", F.col("i") + 2, F.lit(1 << 30))).alias("b"))
-             .groupBy("user_id", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+             .select("user_id", F.explode(F.flatten(F.transform("items", with_later))).alias("pair"))
+             .groupBy("user_id", F.col("pair.a").alias("a"), F.col("pair.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
              .join(nb, "user_id")
              .where(F.col("n") * inv >= F.col("n_baskets")))
     return (singles.select("user_id", F.array("item").alias("items"), "n", "n_baskets")
