@@ -2,8 +2,8 @@
 
 Creates, bulk and CSV imports, edits and deletes are replayed in request
 order. A bulk import that must abort on any duplicate ties the outcomes of
-several SKUs together, so for tenants that use one the replay unit is the
-tenant; every other tenant replays per (tenant, SKU), which spreads a busy
+its SKUs together, so the SKUs that a tenant's imports of this kind name replay
+as one group; every other SKU replays on its own, which spreads a busy
 tenant over many groups. Each ``applyInPandas`` group holds only request
 items plus the catalog rows those requests name (never the whole catalog).
 Products no request names are carried over by an anti join without
@@ -230,12 +230,12 @@ def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str]) ->
                              "cost_price", "sell_price", "current_stock", "min_stock_level", "description",
                              F.col("created_at").alias("requested_at"), "updated_at"))
     rows = items.withColumn("updated_at", F.col("requested_at")).unionByName(seeds)
-    # Only a bulk import that aborts on any duplicate couples different SKUs.
-    # Tenants without one replay per (tenant, SKU), so a busy tenant spreads
-    # over many groups; the others replay as one group per tenant.
+    # Only a bulk import that aborts on any duplicate couples different SKUs. The
+    # SKUs that such imports of a tenant name replay together; every other SKU
+    # replays on its own, so a busy tenant spreads over many groups.
     coupled = (items.where((F.col("op") == "bulk") & ~F.col("skip") & F.col("valid"))
-                    .select("user_id").distinct().withColumn("coupled", F.lit(True)))
-    rows = (rows.join(coupled, "user_id", "left")
+                    .select("user_id", "sku").distinct().withColumn("coupled", F.lit(True)))
+    rows = (rows.join(coupled, ["user_id", "sku"], "left")
                 .withColumn("group_sku", F.when(F.col("coupled"), F.lit(None).cast("string"))
                                           .otherwise(F.col("sku")))
                 .drop("coupled"))
