@@ -8,6 +8,9 @@ key, a window over that key ordered by request id decides it.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from shelfwise.functions.expressions import (
     money,
 )
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRODUCT_COLUMNS = ["user_id", "sku", "product_name", "category", "warehouse", "cost_price", "sell_price",
                    "current_stock", "min_stock_level", "description", "created_at", "updated_at"]
 
@@ -221,14 +226,32 @@ def receive_purchase_orders(orders: DataFrame, items: DataFrame, products: DataF
 ADDING_TYPES = ["in", "return"]
 
 
+_STEP = "user_id bigint, sku string, request_id bigint, delta bigint, ok boolean, new_stock bigint"
+
+
+def _fold_adjustments(batches):
+    """Carry each product's stock from step to step over rows sorted by product and request."""
+    product, stock = None, 0
+    for pdf in batches:
+        ok, after = [], []
+        for user, sku, delta, opening in zip(pdf["user_id"], pdf["sku"], pdf["delta"], pdf["stock"]):
+            if (user, sku) != product:
+                product, stock = (user, sku), int(opening)
+            new = stock + int(delta)
+            ok.append(new >= 0)
+            after.append(new)
+            stock = new if new >= 0 else stock
+        yield pdf.drop(columns="stock").assign(ok=ok, new_stock=after)
+
+
 def adjust_stock(products: DataFrame, tenants: DataFrame, requests: DataFrame
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply manual adjustments in request order per product; return (outcomes, products, ledger rows).
 
     ``in`` and ``return`` add, every other type subtracts. A step that would
     make stock negative is rejected and leaves stock unchanged, so each
-    outcome depends on the earlier ones: the adjustments of one product are
-    folded in request order with ``aggregate`` over their sorted array.
+    outcome depends on the earlier ones: the adjustments of one product lie
+    sorted in one partition and are walked through once, batch by batch.
     """
     v = F.col("v")
     req = (requests_of(requests, "stock_adjustment")
@@ -243,32 +266,17 @@ def adjust_stock(products: DataFrame, tenants: DataFrame, requests: DataFrame
     req = req.withColumn("valid", valid)
     known = req.where("valid").join(keys, ["user_id", "sku"], "inner")
     delta = F.when(F.col("movement_type").isin(ADDING_TYPES), F.col("quantity")).otherwise(-F.col("quantity"))
-    steps = (known.withColumn("delta", delta.cast("int"))
-                  .groupBy("user_id", "sku")
-                  .agg(F.first("stock").alias("stock"),
-                       F.array_sort(F.collect_list(F.struct("request_id", "delta"))).alias("steps")))
-
-    def fold(acc, st):
-        new = acc["s"] + st["delta"]
-        ok = new >= 0
-        rec = F.struct(st["request_id"].alias("request_id"), ok.alias("ok"), st["delta"].alias("delta"),
-                       new.alias("new_stock"))
-        return F.struct(F.when(ok, new).otherwise(acc["s"]).alias("s"),
-                        F.concat(acc["out"], F.array(rec)).alias("out"))
-
-    init = F.struct(F.col("stock").cast("bigint").alias("s"),
-                    F.array().cast("array<struct<request_id:bigint,ok:boolean,delta:int,new_stock:bigint>>")
-                     .alias("out"))
-    folded = steps.withColumn("f", F.aggregate("steps", init, fold))
-    per_step = folded.select("user_id", "sku", F.explode("f.out").alias("o")).select(
-        "user_id", "sku", "o.request_id", "o.ok", "o.delta", "o.new_stock")
+    per_step = (known.select("user_id", "sku", "request_id", delta.cast("bigint").alias("delta"), "stock")
+                     .repartition("user_id", "sku").sortWithinPartitions("user_id", "sku", "request_id")
+                     .mapInPandas(_fold_adjustments, _STEP))
     outcomes = (req.join(per_step.drop("user_id", "sku"), "request_id", "left")
                    .select("request_id", "user_id", "sku",
                            F.when(~F.col("valid"), "invalid").when(F.col("ok").isNull(), "unknown_sku")
                             .when(F.col("ok"), "accepted").otherwise("negative_stock").alias("outcome"),
                            F.when(F.col("ok"), F.col("delta")).cast("int").alias("delta"),
                            F.when(F.col("ok"), F.col("new_stock")).cast("int").alias("new_stock")))
-    final = folded.select("user_id", "sku", F.col("f.s").cast("int").alias("new_stock"))
+    final = (per_step.where("ok").groupBy("user_id", "sku")
+                     .agg(F.max_by("new_stock", "request_id").cast("int").alias("new_stock")))
     new_products = (products.join(final, ["user_id", "sku"], "left")
                             .withColumn("current_stock", F.coalesce("new_stock", "current_stock"))
                             .select(*products.columns))
