@@ -177,3 +177,24 @@ def summary_report(tenants: DataFrame, products: DataFrame, sales: DataFrame,
                         "low_stock_items",
                         F.coalesce("top_sellers", empty_sellers).alias("top_sellers"),
                         F.coalesce("top_shortages", empty_short).alias("top_shortages")))
+
+
+def summary_document(summary: DataFrame) -> DataFrame:
+    """The rows of ``summary_report`` as readable text, one document per tenant."""
+    def section(title: str, rows: str, none: str, line) -> list:
+        listed = F.array_join(F.transform(rows, line), "\n")
+        return [F.lit(f"\n{title}"), F.when(F.size(rows) > 0, listed).otherwise(none)]
+
+    text = F.concat_ws(
+        "\n",
+        F.format_string("Inventory summary of tenant %d\n", "user_id"),
+        F.format_string("Products: %d", "total_products"),
+        F.format_string("Units in stock: %d", "total_units_in_stock"),
+        F.format_string("Sales in the last 24 hours: %d", "sales_last_24h"),
+        F.format_string("Low-stock items: %d", "low_stock_items"),
+        *section("Best sellers", "top_sellers", "No sales yet.", lambda s, i: F.format_string(
+            "%d. %s (%s): %d units in %d sales", i + 1, s["product_name"], s["product_id"], s["total_sold"], s["transactions"])),
+        *section("Largest shortages", "top_shortages", "No shortages.", lambda s, i: F.format_string(
+            "%d. %s (%s): %d in stock, %d below the minimum of %d", i + 1, s["product_name"], s["sku"],
+            s["current_stock"], s["shortage"], s["min_stock_level"])))
+    return summary.select("user_id", text.alias("document"))

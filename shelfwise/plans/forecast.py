@@ -43,7 +43,7 @@ FROM y
 
 def linear_weekday_forecast_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stand-in forecast for active tenants' products, stored per tenant."""
-    fc = FC.linear_weekday_forecast(active_daily(Tables(spark, root)))
+    fc = sinks.stored(FC.linear_weekday_forecast(active_daily(Tables(spark, root))), run_dir(spark, "forecast_rows"))
     sinks.replace_tenant_rows(fc, out or run_dir(spark, "forecast_predictions"))
     return fc
 

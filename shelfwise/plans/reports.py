@@ -45,7 +45,8 @@ FROM sales_transactions GROUP BY user_id, product_id
 
 def sales_performance_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-product sales report, also written as one CSV per tenant."""
-    df = reports.sales_performance(read_table(spark, root, "sales_transactions"))
+    df = sinks.stored(reports.sales_performance(read_table(spark, root, "sales_transactions")),
+                      run_dir(spark, "sales_performance_rows"))
     sinks.write_report_csv(df, out or run_dir(spark, "sales_performance"),
                            order=[F.col("total_units_sold").desc(), "product_id"])
     return df
@@ -105,7 +106,8 @@ def recent_movements_job(spark: SparkSession, root: str) -> DataFrame:
 
 def movements_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each tenant's 1,000 newest ledger rows, also written as a CSV file per tenant."""
-    df = reports.recent_movements(read_table(spark, root, "stock_movements"), 1000)
+    df = sinks.stored(reports.recent_movements(read_table(spark, root, "stock_movements"), 1000),
+                      run_dir(spark, "movements_report_rows"))
     sinks.write_report_csv(df, out or run_dir(spark, "movements_report"), order=["rank"])
     return df
 
@@ -159,10 +161,13 @@ def purchase_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.purchase_order_summary(t.purchase_orders, t.suppliers, t.purchase_order_items)
 
 
-def summary_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """Data of the per-tenant summary document: KPIs, best sellers, largest shortages."""
+def summary_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """KPIs, best sellers and largest shortages per tenant, also written as one text document each."""
     t = Tables(spark, root)
-    return reports.summary_report(t.tenants, t.products, t.sales_transactions)
+    base = out or run_dir(spark, "summary_report")
+    df = sinks.stored(reports.summary_report(t.tenants, t.products, t.sales_transactions), f"{base}/rows")
+    sinks.write_documents(reports.summary_document(df), f"{base}/documents")
+    return df
 
 
 # ---------------------------------------------------------------- scans

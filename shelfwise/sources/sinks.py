@@ -53,6 +53,12 @@ def write_quoted_csv(df: DataFrame, path: str, header: Sequence[str], order: Seq
     return path
 
 
+def write_documents(df: DataFrame, path: str, tenant_col: str = "user_id") -> str:
+    """Write ``(tenant, document)`` rows as one text file per tenant, each in the tenant's own folder."""
+    df.select(tenant_col, "document").repartition(tenant_col).write.partitionBy(tenant_col).text(path)
+    return path
+
+
 def replace_tenant_rows(df: DataFrame, path: str, tenant_col: str = "user_id") -> str:
     """Replace the stored rows of each tenant present in ``df``; other tenants keep theirs.
 

@@ -65,3 +65,16 @@ def test_request_outcomes(spark, small_root):
     allowed = {"product_update": {"updated", "not_found", "invalid"}, "product_delete": {"deleted", "not_found", "invalid"}}
     created = {"inserted", "duplicate", "skipped", "aborted", "invalid"}
     assert all(r.outcome in allowed.get(r.kind, created) for r in got)
+
+
+def test_summary_documents_are_written_per_tenant(spark, small_root, tmp_path):
+    from shelfwise.plans.reports import summary_report_job
+
+    rows = summary_report_job(spark, small_root, str(tmp_path / "out")).collect()
+    for r in rows:
+        (part,) = (tmp_path / "out" / "documents" / f"user_id={r.user_id}").glob("part-*")
+        text = part.read_text()
+        assert f"Units in stock: {r.total_units_in_stock}\n" in text
+        assert all(f"({s.product_id}): {s.total_sold} units" in text for s in r.top_sellers)
+        assert text.count("below the minimum") == len(r.top_shortages)
+        assert ("No sales yet." in text) == (not r.top_sellers)
