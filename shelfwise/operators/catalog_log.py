@@ -4,8 +4,9 @@ Creates, bulk and CSV imports, edits and deletes are replayed in request
 order. A bulk import that must abort on any duplicate ties the outcomes of
 its SKUs together, so the SKUs that a tenant's imports of this kind name replay
 as one group; every other SKU replays on its own, which spreads a busy
-tenant over many groups. Each ``applyInPandas`` group holds only request
-items plus the catalog rows those requests name (never the whole catalog).
+tenant over many groups. A group holds only request items plus the catalog rows
+those requests name (never the whole catalog), and its requests pass by in order
+without being held together.
 Products no request names are carried over by an anti join without
 entering Python.
 """
@@ -148,108 +149,127 @@ REPLAY_SCHEMA = T.StructType([
 ])
 _EDIT = ["product_name", "category", "warehouse", "cost_price", "sell_price", "current_stock", "min_stock_level",
          "description"]
+_COUNTS = ("current_stock", "min_stock_level")
+
+
+def _product(row, **changes) -> dict:
+    """A catalog entry from a replay row; missing values become None, whole numbers stay whole."""
+    entry = {c: None if pd.isna(v := getattr(row, c)) else int(v) if c in _COUNTS else v for c in _EDIT}
+    return {**entry, "created_at": row.created_at, "updated_at": row.updated_at, **changes}
+
+
+def _apply_item(r, catalog: dict) -> str:
+    """Apply one item of a request to the catalog and say what became of it."""
+    known = catalog.get(r.sku)
+    if r.op in ("create", "bulk", "csv"):
+        if known:
+            return "duplicate" if r.op == "create" else "skipped"
+        new = _product(r)
+        new.update({c: new[c] or 0 for c in _COUNTS})
+        catalog[r.sku] = new if r.op == "create" else {**new, "description": None}
+        return "inserted"
+    if known is None:
+        return "unknown_sku" if r.op == "adjust" else "not_found"
+    if r.op == "delete":
+        del catalog[r.sku]
+        return "deleted"
+    if r.op == "update":
+        catalog[r.sku] = _product(r, created_at=known["created_at"])
+        return "updated"
+    stock = known["current_stock"] + int(r.current_stock)
+    if r.op == "adjust" and stock < 0:
+        return "negative_stock"
+    known["current_stock"] = stock
+    return "accepted"
+
+
+def _apply_request(items: list, catalog: dict) -> list[dict]:
+    """Apply a request's items in order; an import that may not skip duplicates aborts as a whole."""
+    skus = [r.sku for r in items]
+    if not items[0].valid:
+        outcomes = ["invalid"] * len(items)
+    elif items[0].op == "bulk" and not items[0].skip and (len(set(skus)) < len(skus) or any(s in catalog for s in skus)):
+        outcomes = ["aborted"] * len(items)
+    else:
+        outcomes = [_apply_item(r, catalog) for r in items]
+    return [{"kind": "outcome", "request_id": r.request_id, "position": r.position, "outcome": o, "user_id": r.user_id,
+             "sku": r.sku, "product_name": catalog[r.sku]["product_name"] if o == "accepted" else None}
+            for r, o in zip(items, outcomes)]
+
+
+def _replay_frame(records: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(records, columns=[f.name for f in REPLAY_SCHEMA.fields], dtype=object)
+    frame = frame.where(frame.notna(), None)
+    return frame.assign(created_at=pd.to_datetime(frame["created_at"]), updated_at=pd.to_datetime(frame["updated_at"]))
+
+
+def _replay_sorted(batches):
+    """Walk through rows sorted by replay group, stored products first, then requests in order.
+
+    Only the group's products and the items of the current request are held.
+    """
+    group, catalog, items, records = None, {}, [], []
+
+    def close_group():
+        return [{"kind": "product", "user_id": group[0], "sku": sku, **p} for sku, p in catalog.items()]
+
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            if items and ((r.user_id, r.replay_group) != group or r.request_id != items[0].request_id):
+                records += _apply_request(items, catalog)
+                items = []
+            if (r.user_id, r.replay_group) != group:
+                records += close_group()
+                group, catalog = (r.user_id, r.replay_group), {}
+            if r.op == "seed":
+                catalog[r.sku] = _product(r)
+            else:
+                items.append(r)
+        yield _replay_frame(records)
+        records = []
+    if items:
+        records += _apply_request(items, catalog)
+    yield _replay_frame(records + close_group())
 
 
-def _replay_tenant(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay catalog requests in order (a tenant, or one SKU of a tenant); emit outcomes and products."""
-    user = int(pdf["user_id"].iloc[0])
-    seeds = pdf[pdf["op"] == "seed"]
-    state = {r.sku: {c: getattr(r, c) for c in PRODUCT_COLUMNS if c != "user_id"} for r in seeds.itertuples()}
-    out = []
-    reqs = pdf[pdf["op"] != "seed"].sort_values(["request_id", "position"])
-
-    def insert(r):
-        state[r.sku] = {"sku": r.sku, **{c: getattr(r, c) for c in _EDIT},
-                        "current_stock": 0 if pd.isna(r.current_stock) else int(r.current_stock),
-                        "min_stock_level": 0 if pd.isna(r.min_stock_level) else int(r.min_stock_level),
-                        "description": r.description if r.op == "create" else None,
-                        "created_at": r.requested_at, "updated_at": r.requested_at}
-
-    for rid, grp in reqs.groupby("request_id", sort=True):
-        rows = list(grp.itertuples())
-        op = rows[0].op
-        if op in ("create", "bulk", "csv"):
-            if not rows[0].valid:
-                out += [(rid, r.position, r.sku, "invalid") for r in rows]
-                continue
-            if op == "bulk" and not rows[0].skip:
-                seen, dup = set(), False
-                for r in rows:
-                    dup = dup or r.sku in state or r.sku in seen
-                    seen.add(r.sku)
-                if dup:
-                    out += [(rid, r.position, r.sku, "aborted") for r in rows]
-                    continue
-            for r in rows:
-                if r.sku in state:
-                    out.append((rid, r.position, r.sku, "duplicate" if op == "create" else "skipped"))
-                else:
-                    insert(r)
-                    out.append((rid, r.position, r.sku, "inserted"))
-        elif op == "update":
-            r = rows[0]
-            if r.valid and r.sku in state:
-                p = state[r.sku]
-                for c in _EDIT:
-                    v = getattr(r, c)
-                    p[c] = None if (v is None or (not isinstance(v, str) and pd.isna(v))) else v
-                p["updated_at"] = r.requested_at
-                out.append((rid, r.position, r.sku, "updated"))
-            else:
-                out.append((rid, r.position, r.sku, "invalid" if not r.valid else "not_found"))
-        elif op == "delete":
-            r = rows[0]
-            if r.valid and r.sku in state:
-                del state[r.sku]
-                out.append((rid, r.position, r.sku, "deleted"))
-            else:
-                out.append((rid, r.position, r.sku, "not_found" if r.valid else "invalid"))
-    recs = []
-    for rid, pos, sku, outcome in out:
-        recs.append({"kind": "outcome", "request_id": rid, "position": pos, "outcome": outcome,
-                     "user_id": user, "sku": sku})
-    for sku, p in state.items():
-        recs.append({"kind": "product", "user_id": user, **{k: p.get(k) for k in PRODUCT_COLUMNS if k != "user_id"}})
-    frame = pd.DataFrame(recs, columns=[f.name for f in REPLAY_SCHEMA.fields])
-    for c in ("kind", "request_id", "position", "outcome", "sku", "product_name", "category", "warehouse",
-              "cost_price", "sell_price", "current_stock", "min_stock_level", "description"):
-        frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
-    for c in ("created_at", "updated_at"):
-        frame[c] = pd.to_datetime(frame[c])
-    return frame
-
-
-def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str]) -> tuple[DataFrame, DataFrame]:
-    """Apply catalog requests of the given kinds in order; return (final catalog, outcomes)."""
+def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str],
+                   stock_changes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply catalog requests of the given kinds in order; return (final catalog, outcomes).
+
+    ``stock_changes`` are taken in at their place in the order: ``(user_id, request_id, op, valid,
+    sku, quantity)`` with op ``adjust`` (refused below zero) or ``receive``. Their outcomes
+    carry the product's name at that point.
+    """
     items = request_items(requests, kinds)
+    if stock_changes is not None:
+        items = items.unionByName(stock_changes.select(
+            "user_id", "request_id", F.lit(1).alias("position"), "op", F.lit(False).alias("skip"), "valid", "sku",
+            F.col("quantity").alias("current_stock")), allowMissingColumns=True)
     named = items.select("user_id", "sku").where(F.col("sku").isNotNull()).distinct()
     seeds = (products.join(named, ["user_id", "sku"], "left_semi")
                      .select("user_id", F.lit(0).cast("long").alias("request_id"),
                              F.lit(0).alias("position"), F.lit("seed").alias("op"), F.lit(False).alias("skip"),
                              F.lit(True).alias("valid"), "sku", "product_name", "category", "warehouse",
                              "cost_price", "sell_price", "current_stock", "min_stock_level", "description",
-                             F.col("created_at").alias("requested_at"), "updated_at"))
-    rows = items.withColumn("updated_at", F.col("requested_at")).unionByName(seeds)
+                             "created_at", "updated_at"))
+    rows = (items.withColumnRenamed("requested_at", "created_at").withColumn("updated_at", F.col("created_at"))
+                 .unionByName(seeds))
     # Only a bulk import that aborts on any duplicate couples different SKUs. The
     # SKUs that such imports of a tenant name replay together; every other SKU
     # replays on its own, so a busy tenant spreads over many groups.
     coupled = (items.where((F.col("op") == "bulk") & ~F.col("skip") & F.col("valid"))
                     .select("user_id", "sku").distinct().withColumn("coupled", F.lit(True)))
     rows = (rows.join(coupled, ["user_id", "sku"], "left")
-                .withColumn("group_sku", F.when(F.col("coupled"), F.lit(None).cast("string"))
-                                          .otherwise(F.col("sku")))
+                .withColumn("replay_group", F.when(F.col("coupled") | F.col("sku").isNull(), "")
+                                             .otherwise(F.concat(F.lit("="), "sku")))
                 .drop("coupled"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    replay = (rows.repartition(parts, "user_id", "group_sku")
-                  .groupBy("user_id", "group_sku").applyInPandas(_replay_tenant_frame, REPLAY_SCHEMA))
+    replay = (rows.repartition(parts, "user_id", "replay_group")
+                  .sortWithinPartitions("user_id", "replay_group", F.col("op") != "seed", "request_id", "position")
+                  .mapInPandas(_replay_sorted, REPLAY_SCHEMA))
     untouched = products.join(named, ["user_id", "sku"], "left_anti")
     final = untouched.select(*PRODUCT_COLUMNS).unionByName(
         replay.where(F.col("kind") == "product").select(*PRODUCT_COLUMNS))
-    outcomes = replay.where(F.col("kind") == "outcome").select("request_id", "position", "user_id", "sku", "outcome")
+    outcomes = replay.where(F.col("kind") == "outcome").select("request_id", "position", "user_id", "sku", "outcome",
+                                                               "product_name")
     return final, outcomes
-
-
-def _replay_tenant_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.copy()
-    pdf["created_at"] = pdf["requested_at"]
-    return _replay_tenant(pdf)

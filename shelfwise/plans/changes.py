@@ -113,7 +113,7 @@ def _replay(spark: SparkSession, root: str, kinds: set[str], name: str, out: str
     final, outcomes = CL.replay_catalog(t.products, t.change_requests, kinds)
     base = out or run_dir(spark, name)
     sinks.write_table(final, f"{base}/products", partition_by=["user_id"])
-    sinks.write_table(outcomes, f"{base}/outcomes")
+    sinks.write_table(outcomes.drop("product_name"), f"{base}/outcomes")
     products = spark.read.parquet(f"{base}/products").withColumn("user_id", F.col("user_id").cast("bigint"))
     return products, spark.read.parquet(f"{base}/outcomes")
 
