@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.expressions import json_bool, json_int, json_number, json_string, money
 from shelfwise.operators.changes import PRODUCT_COLUMNS, requests_of
+from shelfwise.session import run_dir
+from shelfwise.sources.sinks import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -267,6 +269,8 @@ def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str],
     replay = (rows.repartition(parts, "user_id", "replay_group")
                   .sortWithinPartitions("user_id", "replay_group", F.col("op") != "seed", "request_id", "position")
                   .mapInPandas(_replay_sorted, REPLAY_SCHEMA))
+    # Both results are read from one written table, so the log is replayed once.
+    replay = stored(replay, run_dir(rows.sparkSession, "catalog_replay"))
     untouched = products.join(named, ["user_id", "sku"], "left_anti")
     final = untouched.select(*PRODUCT_COLUMNS).unionByName(
         replay.where(F.col("kind") == "product").select(*PRODUCT_COLUMNS))

@@ -226,6 +226,20 @@ def receive_purchase_orders(orders: DataFrame, items: DataFrame, products: DataF
 ADDING_TYPES = ["in", "return"]
 
 
+def adjustment_requests(requests: DataFrame) -> DataFrame:
+    """Manual stock adjustments with their signed ``delta`` and whether they are ``valid``."""
+    v = F.col("v")
+    delta = F.when(F.col("movement_type").isin(ADDING_TYPES), F.col("quantity")).otherwise(-F.col("quantity"))
+    return (requests_of(requests, "stock_adjustment")
+            .select("request_id", "user_id", "requested_at", "parse_ok",
+                    json_string(v, "sku").alias("sku"), json_string(v, "movement_type").alias("movement_type"),
+                    json_int(v, "quantity", "int").alias("quantity"), json_string(v, "note").alias("note"),
+                    json_string(v, "reference").alias("reference"))
+            .withColumn("valid", F.col("parse_ok") & F.col("sku").isNotNull() & F.col("movement_type").isNotNull()
+                        & F.col("quantity").isNotNull() & F.col("note").isNotNull())
+            .withColumn("delta", delta))
+
+
 _STEP = "user_id bigint, sku string, request_id bigint, delta bigint, ok boolean, new_stock bigint"
 
 
@@ -253,23 +267,14 @@ def adjust_stock(products: DataFrame, tenants: DataFrame, requests: DataFrame
     outcome depends on the earlier ones: the adjustments of one product lie
     sorted in one partition and are walked through once, batch by batch.
     """
-    v = F.col("v")
-    req = (requests_of(requests, "stock_adjustment")
-           .select("request_id", "user_id", "requested_at", "parse_ok",
-                   json_string(v, "sku").alias("sku"), json_string(v, "movement_type").alias("movement_type"),
-                   json_int(v, "quantity", "int").alias("quantity"), json_string(v, "note").alias("note"),
-                   json_string(v, "reference").alias("reference")))
-    valid = (F.col("parse_ok") & F.col("sku").isNotNull() & F.col("movement_type").isNotNull()
-             & F.col("quantity").isNotNull() & F.col("note").isNotNull())
+    req = adjustment_requests(requests)
     keys = products.groupBy("user_id", "sku").agg(F.min("current_stock").alias("stock"),
                                                   F.min("product_name").alias("product_name"))
-    req = req.withColumn("valid", valid)
     known = req.where("valid").join(keys, ["user_id", "sku"], "inner")
-    delta = F.when(F.col("movement_type").isin(ADDING_TYPES), F.col("quantity")).otherwise(-F.col("quantity"))
-    per_step = (known.select("user_id", "sku", "request_id", delta.cast("bigint").alias("delta"), "stock")
+    per_step = (known.select("user_id", "sku", "request_id", F.col("delta").cast("bigint").alias("delta"), "stock")
                      .repartition("user_id", "sku").sortWithinPartitions("user_id", "sku", "request_id")
                      .mapInPandas(_fold_adjustments, _STEP))
-    outcomes = (req.join(per_step.drop("user_id", "sku"), "request_id", "left")
+    outcomes = (req.drop("delta").join(per_step.drop("user_id", "sku"), "request_id", "left")
                    .select("request_id", "user_id", "sku",
                            F.when(~F.col("valid"), "invalid").when(F.col("ok").isNull(), "unknown_sku")
                             .when(F.col("ok"), "accepted").otherwise("negative_stock").alias("outcome"),
@@ -282,7 +287,7 @@ def adjust_stock(products: DataFrame, tenants: DataFrame, requests: DataFrame
                             .select(*products.columns))
     names = tenants.select(F.col("id").alias("user_id"), F.col("username").alias("performed_by"))
     accepted = outcomes.where(F.col("outcome") == "accepted").select("request_id", "delta")
-    moves = (req.join(accepted, "request_id")
+    moves = (req.drop("delta").join(accepted, "request_id")
                 .join(keys.select("user_id", "sku", "product_name"), ["user_id", "sku"])
                 .join(names, "user_id", "left")
                 .select("user_id", "sku", "product_name", "movement_type", F.col("delta").alias("quantity"),
