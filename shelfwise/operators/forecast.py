@@ -7,10 +7,12 @@ Two models:
   from grouped aggregates and joins only, so it runs fully JVM-side and can
   be checked with SQL.
 * ``additive``: piecewise-linear trend with changepoints plus Fourier
-  seasonality (weekly, and yearly or daily when the history supports them),
+  seasonality (weekly, yearly when the history is long enough, and daily when
+  the series has times of day),
   after Taylor and Letham, "Forecasting at Scale" (2018). It is fitted by
   ridge regression per series inside ``applyInPandas``: each group is one
-  product's daily series, bounded by the number of observed days.
+  product's series of days or times. A series of times is predicted at the time
+  of day of its last observation.
 """
 
 from __future__ import annotations
@@ -91,7 +93,7 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
                          changepoint_range: float = 0.8, changepoint_prior: float = 0.05,
                          seasonality_prior: float = 10.0):
     """Fit trend + seasonality by ridge regression; return future days, yhat, lower, upper."""
-    days = ds.astype("datetime64[D]").astype(np.int64).astype(float)
+    days = ds.astype("datetime64[us]").astype(np.int64) / 86_400_000_000
     t0, span = days.min(), max(days.max() - days.min(), 1.0)
     future = days.max() + np.arange(1, horizon + 1, dtype=float)
 
@@ -110,6 +112,9 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
         tt = (d - t0) / span
         cols = [np.ones_like(tt), tt] + [np.maximum(tt - c, 0.0) for c in cps]
         penalty = [1e-6, 1e-6] + [1.0 / changepoint_prior] * len(cps)
+        if span >= 2 and np.ptp(days % 1) > 0:
+            cols.append(_fourier(d, 1.0, 4))
+            penalty += [1.0 / seasonality_prior] * 8
         if span >= 14:
             cols.append(_fourier(d, 7.0, 3))
             penalty += [1.0 / seasonality_prior] * 6
@@ -125,7 +130,7 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
     sigma = float(np.std(resid)) * scale
     Xf, _ = design(future)
     yhat = (Xf @ beta) * scale
-    return future.astype("datetime64[D]"), yhat, yhat - Z80 * sigma, yhat + Z80 * sigma
+    return np.floor(future).astype("datetime64[D]"), yhat, yhat - Z80 * sigma, yhat + Z80 * sigma
 
 
 def _additive_group(horizon_col: str | None, horizon: int):
@@ -135,7 +140,7 @@ def _additive_group(horizon_col: str | None, horizon: int):
         if len(pdf) < 2 or h <= 0:
             return pd.DataFrame(columns=[f.name for f in RAW_SCHEMA.fields])
         try:
-            days, yhat, lo, hi = additive_fit_predict(pdf["ds"].values.astype("datetime64[D]"),
+            days, yhat, lo, hi = additive_fit_predict(pdf["ds"].values.astype("datetime64[us]"),
                                                       pdf["y"].values.astype(float), h)
         except np.linalg.LinAlgError:
             return pd.DataFrame(columns=[f.name for f in RAW_SCHEMA.fields])
@@ -166,7 +171,8 @@ def forecast_demand(daily: DataFrame, horizon: int = 30, model: str = "additive"
         return additive_forecast(daily, horizon)
     if model == "linear_weekday":
         return linear_weekday_forecast(daily, horizon).select(
-            *SERIES, "forecast_date", "yhat", "confidence_low", "confidence_high")
+            *SERIES, "forecast_date", "yhat", F.col("confidence_low").alias("yhat_lower"),
+            F.col("confidence_high").alias("yhat_upper"))
     raise ValueError(f"unknown model {model!r}")
 
 

@@ -37,3 +37,27 @@ def test_linear_weekday_recovers_trend(spark):
     assert len(fc) == 30
     assert np.mean([abs(r.yhat - truth[r.forecast_date]) for r in fc]) < 3.0
     assert all(r.predicted_units >= 0 and r.confidence_low <= r.confidence_high for r in fc)
+
+
+def test_additive_learns_the_time_of_day(spark):
+    # a made-up series: 10 units each morning, 30 each evening; the last sale is an evening one
+    start = dt.datetime(2026, 1, 1)
+    rows = [(1, "P-1", start + dt.timedelta(days=d, hours=h), y) for d in range(60) for h, y in ((8, 10.0), (19, 30.0))]
+    series = spark.createDataFrame(rows, "user_id long, product_id string, ds timestamp_ntz, y double")
+    fc = FC.additive_forecast(series, horizon=5).orderBy("forecast_date").collect()
+    assert [r.forecast_date for r in fc] == [dt.date(2026, 3, 2) + dt.timedelta(days=i) for i in range(5)]
+    assert all(abs(r.yhat - 30) < 3 for r in fc)
+
+
+def test_band_holds_most_noisy_held_out_days(spark):
+    daily, truth = _series(spark, 150, 11)
+    noise = np.random.default_rng(12)
+    fc = FC.additive_forecast(daily, horizon=30).collect()
+    inside = [r.yhat_lower <= truth[r.forecast_date] + noise.normal(0, 2) <= r.yhat_upper for r in fc]
+    assert np.mean(inside) >= 0.6
+
+
+def test_both_models_can_be_stored(spark):
+    daily, _ = _series(spark, 40, 3)
+    for model in ("additive", "linear_weekday"):
+        assert FC.finalize_forecast(FC.forecast_demand(daily, 7, model)).count() == 7
