@@ -2,8 +2,9 @@
 
 All streams run without a watermark: events up to 30 days late are normal
 input and must never be dropped. Redelivered messages repeat their ``seq``
-and are dropped by a streaming de-duplication on ``seq`` whose state is
-checkpointed, so a restart neither repeats nor misses an event.
+and are dropped by comparison with what was seen before (kept as ranges of
+``seq`` where possible), which is checkpointed, so a restart neither repeats nor
+misses an event.
 """
 
 from __future__ import annotations
@@ -54,9 +55,36 @@ def read_event_stream(spark: SparkSession, path: str | None = None, fmt: str = "
     return reader.load(path)
 
 
-def distinct_feed(stream: DataFrame) -> DataFrame:
-    """Each seq once across the whole stream (state checkpointed)."""
-    return stream.dropDuplicates(["seq"])
+def _first_deliveries(key, batches, state):
+    """Pass on messages whose position lies in no seen range, and add them to the ranges."""
+    seen = np.array(state.get[0] if state.exists else [], dtype=np.int64).reshape(-1, 2)
+    for pdf in batches:
+        pdf = pdf.drop_duplicates("position")
+        at = pdf["position"].to_numpy(dtype=np.int64)
+        ends = np.append(seen[:, 1], np.iinfo(np.int64).min)  # the last one serves positions before all ranges
+        new = at > ends[np.searchsorted(seen[:, 0], at, side="right") - 1]
+        ranges = np.concatenate([seen, np.column_stack([at[new], at[new]])])
+        ranges = ranges[np.argsort(ranges[:, 0])]
+        gap = ranges[1:, 0] > ranges[:-1, 1] + 1
+        seen = np.column_stack([ranges[np.append(True, gap), 0], ranges[np.append(gap, True), 1]]) if len(ranges) else seen
+        state.update((seen.ravel().tolist(),))
+        yield pdf.loc[new].drop(columns=["partition", "block", "position"])
+
+
+def distinct_feed(stream: DataFrame, broker: bool = False) -> DataFrame:
+    """Each seq once across the whole stream.
+
+    The state holds ranges of consecutive positions seen, per block of 65,536 positions, so it
+    grows with the gaps in the feed and not with its messages. ``broker=True`` is for
+    a topic read by ``read_event_stream``, whose positions run on within each partition.
+    """
+    seq = F.col("seq")
+    position, partition = (F.shiftright(seq, 16), seq.bitwiseAND(0xFFFF)) if broker else (seq, F.lit(0).cast("long"))
+    return (stream.withColumn("position", position).withColumn("partition", partition)
+                  .withColumn("block", F.shiftright("position", 16))
+                  .groupBy("partition", "block")
+                  .applyInPandasWithState(_first_deliveries, stream.schema, "seen array<bigint>", "append",
+                                          GroupStateTimeout.NoTimeout))
 
 
 def run_to_parquet(df: DataFrame, out: str, checkpoint: str, name: str) -> None:
@@ -124,8 +152,9 @@ def stock_level_stream(spark: SparkSession, source: str, products: DataFrame, ou
     products' new state. The final table takes each product's latest state,
     or its catalog stock when no event applied.
     """
-    events = ev.validate_events(ev.decode_events(distinct_feed(read_event_stream(spark, source,
-                                                                                 options=options))))
+    # Spark takes one stateful pandas step per stream, so the built-in de-duplication comes before this one.
+    once = read_event_stream(spark, source, options=options).dropDuplicates(["seq"])
+    events = ev.validate_events(ev.decode_events(once))
     applied = (ev.applied_events(events, products)
                  .select("user_id", F.col("product_id").alias("sku"), "seq", "kind", "quantity",
                          "event_time", "opening_stock"))

@@ -79,3 +79,25 @@ def test_many_batches_equal_batch(spark, small_root, tmp_path):
     assert {(r.user_id, r.sku): r.current_stock for r in stock.collect()} == \
         {(r.user_id, r.sku): r.stock_level for r in want.collect()}
     assert ingest.committed_table(spark, out, "sales").count() == ev.sales_from_events(events).count()
+
+
+def test_seen_positions_are_kept_as_ranges():
+    import pandas as pd
+
+    from shelfwise.streaming.feed import _first_deliveries
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def deliver(*positions):
+        pdf = pd.DataFrame({"seq": positions, "partition": 0, "block": 0, "position": positions})
+        return [s for out in _first_deliveries((0, 0), iter([pdf]), state) for s in out["seq"]]
+
+    state = State()
+    assert deliver(5, 3, 4, 3) == [5, 3, 4] and state.get == ([3, 5],)
+    assert deliver(4, 9, 2, 5) == [9, 2] and state.get == ([2, 5, 9, 9],)
+    assert deliver(*range(12)) == [0, 1, 6, 7, 8, 10, 11] and state.get == ([0, 11],)
+    assert deliver(0, 11) == [] and state.get == ([0, 11],)
