@@ -29,7 +29,7 @@ PHRASE = 8
 BLOCK_BYTES = 2 << 20
 #: Rows without an id count as the last documents.
 NO_ID = (1 << 63) - 1
-_FACTOR = "doc long, start long, length long, source_doc long, source_start long"
+_FACTOR = "doc long, part long, start long, length long, source_doc long, source_part long, source_start long"
 _NAMES = [c.split()[0] for c in _FACTOR.split(", ")]
 
 
@@ -45,6 +45,16 @@ def _unpack(data: bytes, width: int = 8) -> np.ndarray:
     return out.view("<u8").ravel().astype(np.int64)
 
 
+def _numbered(doc: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's text as a number in corpus order, and for each number a row that has it."""
+    by = np.lexsort((part, doc))
+    new = np.ones(len(by), dtype=bool)
+    new[1:] = (doc[by][1:] != doc[by][:-1]) | (part[by][1:] != part[by][:-1])
+    number = np.empty(len(by), dtype=np.int64)
+    number[by] = np.cumsum(new) - 1
+    return number, by[new]
+
+
 def _repeats(runs: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows whose run also starts earlier, and for each the row where it starts first."""
     by = np.argsort(runs)
@@ -62,16 +72,22 @@ def _repeats(runs: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.n
 
 
 def _factors(doc: np.ndarray, start: np.ndarray, source_doc: np.ndarray, source_start: np.ndarray,
-             window: int) -> list[np.ndarray]:
-    """Join repeated runs that follow each other both here and in the source."""
+             window: int, docs: np.ndarray, parts: np.ndarray) -> list[np.ndarray]:
+    """Join repeated runs that follow each other both here and in the source.
+
+    ``docs`` and ``parts`` hold the id and the part of each numbered text.
+    """
     by = np.lexsort((start, doc))
+    again = np.zeros(len(by), dtype=bool)  # a row given twice has each of its runs twice
+    again[1:] = (np.diff(doc[by]) == 0) & (np.diff(start[by]) == 0)
+    by = by[~again]
     doc, start, source_doc, source_start = (x[by] for x in (doc, start, source_doc, source_start))
     opens = np.ones(len(doc), dtype=bool)
     opens[1:] = ((np.diff(doc) != 0) | (np.diff(start) != 1) | (np.diff(source_doc) != 0)
                  | (np.diff(source_start) != 1))
     at = np.flatnonzero(opens)
     length = np.diff(np.append(at, len(doc))) + window - 1
-    return [doc[at], start[at], length, source_doc[at], source_start[at]]
+    return [docs[doc[at]], parts[doc[at]], start[at], length, docs[source_doc[at]], parts[source_doc[at]], source_start[at]]
 
 
 def _index_blocks(window: int, shards: int):
@@ -90,30 +106,31 @@ def _index_blocks(window: int, shards: int):
                     np.minimum(smallest, phrases[k:k + len(runs)] | np.uint64(min(k, 15)), out=smallest)
                 whole = np.flatnonzero(words.text[:len(runs)] == words.text[window - 1:])
                 runs, shard = runs[whole], ((smallest[whole] >> np.uint64(4)) % np.uint64(shards)).astype(np.int64)
-                doc = docs[row:to][words.text[whole]]
-                # Rows under one id but with different texts stay apart: the part is the high half of a place.
-                start = words.place[whole] + (parts[row:to][words.text[whole]] << 32)
+                number, holder = _numbered(docs[row:to], parts[row:to])
+                text, start = words.text[whole], words.place[whole]
+                doc, known = number[text], (docs[row:to][holder], parts[row:to][holder])
                 later, first = _repeats(runs, doc, start)
                 keep = np.ones(len(runs), dtype=bool)
                 keep[later] = False
                 found: dict[int, list[bytes]] = {}
                 for s, sent in _split(shard[later], shards):
                     rows = later[sent], first[sent]
-                    found[s] = [_pack(x) for x in _factors(doc[rows[0]], start[rows[0]], doc[rows[1]], start[rows[1]], window)]
+                    found[s] = [_pack(x) for x in _factors(doc[rows[0]], start[rows[0]], doc[rows[1]], start[rows[1]], window, *known)]
                 kept = np.flatnonzero(keep)
                 out = []
                 for s, sent in _split(shard[kept], shards):
                     at = np.sort(kept[sent])
                     new = np.ones(len(at), dtype=bool)
-                    new[1:] = (np.diff(at) != 1) | (np.diff(doc[at]) != 0)
+                    new[1:] = (np.diff(at) != 1) | (np.diff(text[at]) != 0)
                     begin = np.flatnonzero(new)
-                    out.append((s, _pack(runs[at], 7), _pack(doc[at[begin]]), _pack(start[at[begin]]),
+                    first_run = at[begin]
+                    out.append((s, _pack(runs[at], 7), *(_pack(x[doc[first_run]]) for x in known), _pack(start[first_run], 4),
                                 _pack(np.diff(np.append(begin, len(at))), 4), found.pop(s, None)))
-                out += [(s, b"", b"", b"", b"", x) for s, x in found.items()]
-                columns = list(zip(*out, strict=True)) or [[]] * 6
-                yield pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:5]),
-                                       pa.array(columns[5], pa.list_(pa.binary()))],
-                                      names=["shard", "runs", "docs", "starts", "lengths", "found"])
+                out += [(s, b"", b"", b"", b"", b"", x) for s, x in found.items()]
+                columns = list(zip(*out, strict=True)) or [[]] * 7
+                yield pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:6]),
+                                       pa.array(columns[6], pa.list_(pa.binary()))],
+                                      names=["shard", "runs", "docs", "parts", "starts", "lengths", "found"])
     return run
 
 
@@ -127,21 +144,22 @@ def _split(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _parse_shard(window: int):
     def run(table: pa.Table) -> pa.Table:
-        runs, doc, start, done = [], [], [], []
+        runs, segments, done = [], [], []
         for r in table.to_pylist():
             if r["found"]:
                 done.append([_unpack(x) for x in r["found"]])
             if r["runs"]:
-                length = _unpack(r["lengths"], 4)
-                begin = np.cumsum(length) - length
                 runs.append(_unpack(r["runs"], 7))
-                doc.append(np.repeat(_unpack(r["docs"]), length))
-                start.append(np.repeat(_unpack(r["starts"]) - begin, length) + np.arange(length.sum()))
+                segments.append((_unpack(r["docs"]), _unpack(r["parts"]), _unpack(r["starts"], 4), _unpack(r["lengths"], 4)))
         if runs:
-            runs, doc, start = map(np.concatenate, (runs, doc, start))
+            runs = np.concatenate(runs)
+            docs, parts, starts, length = map(np.concatenate, zip(*segments, strict=True))
+            number, holder = _numbered(docs, parts)
+            doc = np.repeat(number, length)
+            start = np.repeat(starts - (np.cumsum(length) - length), length) + np.arange(len(runs))
             later, first = _repeats(runs, doc, start)
-            done.append(_factors(doc[later], start[later], doc[first], start[first], window))
-        columns = [np.concatenate(x) for x in zip(*done, strict=True)] or [np.zeros(0, np.int64)] * 5
+            done.append(_factors(doc[later], start[later], doc[first], start[first], window, docs[holder], parts[holder]))
+        columns = [np.concatenate(x) for x in zip(*done, strict=True)] or [np.zeros(0, np.int64)] * len(_NAMES)
         return pa.table(dict(zip(_NAMES, columns, strict=True)))
     return run
 
@@ -149,22 +167,22 @@ def _parse_shard(window: int):
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> list:
     """A document's id, and a number that tells apart rows under one id."""
     return [F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
-            F.xxhash64(text_col).bitwiseAND(0x7FFF).alias("part"), F.col(text_col).alias("text")]
+            F.xxhash64(text_col).alias("part"), F.col(text_col).alias("text")]
 
 
 def repeated_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
                      shards: int | None = None) -> DataFrame:
     """Pieces of documents, of ``window`` words or more, that also stand earlier in the corpus.
 
-    Returns ``doc, start, length, source_doc, source_start`` in words from 0; the high 32
-    bits of a start tell apart rows that share an id. Pieces of one passage overlap.
+    Returns ``doc, part, start, length, source_doc, source_part, source_start`` in words
+    from 0; a part tells apart rows that share an id. Pieces of one passage overlap.
     """
     if not PHRASE < window <= PHRASE + 15:
         raise ValueError(f"window must lie between {PHRASE + 1} and {PHRASE + 15} words")
     shards = shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.select(*_keyed(docs, id_col, text_col))
                 .mapInArrow(_index_blocks(window, shards),
-                            "shard int, runs binary, docs binary, starts binary, lengths binary, found array<binary>")
+                            "shard int, runs binary, docs binary, parts binary, starts binary, lengths binary, found array<binary>")
                 .groupBy("shard").applyInArrow(_parse_shard(window), _FACTOR))
 
 
@@ -201,10 +219,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     result of that document. Other columns are ignored. An empty table gives no rows.
     """
     factors = (repeated_factors(docs, id_col, text_col, window, shards)
-               .withColumn("part", F.shiftright("start", 32))
                .groupBy("doc", "part")
-               .agg(F.collect_list(F.col("start").bitwiseAND(0xFFFFFFFF)).alias("_starts"),
-                    F.collect_list("length").alias("_lengths")))
+               .agg(F.collect_list("start").alias("_starts"), F.collect_list("length").alias("_lengths")))
     parts = docs.select(F.col(id_col).alias("_id"), *_keyed(docs, id_col, text_col))
     return (parts.join(factors, ["doc", "part"], "left")
                  .select("_id", F.col("text").alias("_text"), "_starts", "_lengths")

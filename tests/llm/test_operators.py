@@ -53,6 +53,20 @@ def test_repeated_passages(spark, texts):
         assert (got[i].n_words, got[i].n_removed, got[i].kept_text) == (len(words), len(gone), kept)
 
 
+def test_repeated_passages_of_rows_under_one_id(spark):
+    draw = random.Random(4)
+    short, shared = sentence(draw, 20), sentence(draw, 30)
+    # One text of 20 words before another one that has it, each given twice in a row.
+    rows = [(1, short), (1, short), (2, f"x {short}"), (2, f"x {short}")]
+    # Many texts without an id; only one of those with the shared passage keeps it.
+    rows += [(None, f"{sentence(draw, 30)} own{i} {shared}" if i < 300 else sentence(draw, 60)) for i in range(600)]
+    got = repeated_passages.remove_repeated_passages(frame(spark, rows).coalesce(1), shards=1).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got if r.doc_id) == [(1, 0), (1, 0), (2, 20), (2, 20)]
+    kept = [r.kept_text for r in got if r.doc_id is None]
+    assert sum(shared in k for k in kept) == 1
+    assert sorted(k.removesuffix(f" {shared}") for k in kept) == sorted(t.removesuffix(f" {shared}") for i, t in rows if i is None)
+
+
 def test_exact_copies(spark, texts):
     groups = defaultdict(list)
     for i, t in texts:
