@@ -7,7 +7,8 @@ that place. Factors of at least ``window`` words are cut out.
 
 The reference index is split over the cluster. Every run of ``window`` words is filed
 under its smallest hashed phrase of ``PHRASE`` words, so equal runs meet in one shard
-wherever they stand, and consecutive runs mostly share a shard and travel together. A
+wherever they stand, and consecutive runs mostly share a shard and travel together. Runs
+of a phrase that is so frequent that it would fill a shard are filed by their own hash. A
 block of texts is first parsed against itself, which leaves at most one copy of a run
 per block to send; a passage that fills the corpus therefore does not fill a shard. The
 pieces a shard finds are joined at their boundaries when the words are removed.
@@ -15,6 +16,7 @@ pieces a shard finds are joined at their boundaries when the words are removed.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,11 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import find_words, sequence_hashes, single, small, text_blocks, word_hashes
+from shelfwise.llm.words import Words, find_words, mix, sequence_hashes, single, small, text_blocks, word_hashes
 
 WINDOW = 20
 PHRASE = 8
 BLOCK_BYTES = 2 << 20
+#: Phrases are counted in so many buckets for each shard. A bucket with more than one
+#: part in SHARE of a shard's even load has its runs spread.
+BUCKETS, SHARE = 64, 4
+#: Counts of so many buckets travel in one row.
+SLICE = 1 << 13
 #: Rows without an id count as the last documents.
 NO_ID = (1 << 63) - 1
 _FACTOR = "doc long, part long, start long, length long, source_doc long, source_part long, source_start long"
@@ -90,32 +97,74 @@ def _factors(doc: np.ndarray, start: np.ndarray, source_doc: np.ndarray, source_
     return [docs[doc[at]], parts[doc[at]], start[at], length, docs[source_doc[at]], parts[source_doc[at]], source_start[at]]
 
 
-def _index_blocks(window: int, shards: int):
+def _runs(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a block, the words where a run starts, and each run's hash and smallest phrase."""
+    words = find_words(data, offsets)
+    hashes = word_hashes(data, words.starts, words.ends)
+    runs = sequence_hashes(hashes, window)
+    phrases = sequence_hashes(hashes, PHRASE)
+    smallest = phrases[:len(runs)].copy()
+    for k in range(1, window - PHRASE + 1):
+        np.minimum(smallest, phrases[k:k + len(runs)], out=smallest)
+    whole = np.flatnonzero(words.text[:len(runs)] == words.text[len(words.text) - len(runs):])
+    return words, whole, runs[whole], smallest[whole] >> np.uint64(4)
+
+
+def _count_phrases(window: int, shards: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(BUCKETS * shards, dtype=np.int64)
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(single(batch, "text"), BLOCK_BYTES):
+                phrase = _runs(data, offsets, window)[3]
+                count += np.bincount((phrase % np.uint64(len(count))).astype(np.int64), minlength=len(count))
+        slices = [_pack(count[at:at + SLICE]) for at in range(0, len(count), SLICE)]
+        if count.any():
+            yield pa.record_batch([pa.array(range(len(slices)), pa.int64()), pa.array(slices, pa.binary()),
+                                   pa.array([int(count.sum())] * len(slices), pa.int64())], names=["slice", "counts", "total"])
+    return run
+
+
+def _add_counts(shards: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, np.ndarray] = {}
+        totals: Counter[int] = Counter()
+        for batch in batches:
+            for r in batch.to_pylist():
+                counts[r["slice"]] = counts.get(r["slice"], 0) + _unpack(r["counts"])
+                totals[r["slice"]] += r["total"]
+        for k, count in counts.items():
+            yield pa.record_batch([pa.array(k * SLICE + np.flatnonzero(count * SHARE * shards > totals[k]))], names=["bucket"])
+    return run
+
+
+def frequent_phrases(docs: DataFrame, text_col: str, window: int, shards: int) -> np.ndarray:
+    """Buckets of phrases whose runs would take up much of a shard; fewer than ``SHARE * shards``."""
+    found = (docs.select(F.col(text_col).alias("text")).mapInArrow(_count_phrases(window, shards), "slice long, counts binary, total long")
+                 .repartition("slice").mapInArrow(_add_counts(shards), "bucket long").collect())
+    return np.array([r.bucket for r in found], dtype=np.int64)
+
+
+def _index_blocks(window: int, shards: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spread = np.zeros(BUCKETS * shards, dtype=bool)
+        spread[frequent] = True
         for batch in batches:
             docs, parts = (single(batch, c).to_numpy(zero_copy_only=False) for c in ("doc", "part"))
             for row, to, data, offsets in text_blocks(single(batch, "text"), BLOCK_BYTES):
-                words = find_words(data, offsets)
-                hashes = word_hashes(data, words.starts, words.ends)
-                runs = sequence_hashes(hashes, window)
+                words, whole, runs, phrase = _runs(data, offsets, window)
                 if not len(runs):
                     continue
-                phrases = sequence_hashes(hashes, PHRASE) & ~np.uint64(15)
-                smallest = phrases[:len(runs)].copy()
-                for k in range(1, window - PHRASE + 1):
-                    np.minimum(smallest, phrases[k:k + len(runs)] | np.uint64(min(k, 15)), out=smallest)
-                whole = np.flatnonzero(words.text[:len(runs)] == words.text[window - 1:])
-                runs, shard = runs[whole], ((smallest[whole] >> np.uint64(4)) % np.uint64(shards)).astype(np.int64)
+                phrase = np.where(spread[phrase % np.uint64(len(spread))], mix(runs), phrase)
+                shard = (phrase % np.uint64(shards)).astype(np.int64)
                 number, holder = _numbered(docs[row:to], parts[row:to])
                 text, start = words.text[whole], words.place[whole]
                 doc, known = number[text], (docs[row:to][holder], parts[row:to][holder])
                 later, first = _repeats(runs, doc, start)
                 keep = np.ones(len(runs), dtype=bool)
                 keep[later] = False
-                found: dict[int, list[bytes]] = {}
-                for s, sent in _split(shard[later], shards):
-                    rows = later[sent], first[sent]
-                    found[s] = [_pack(x) for x in _factors(doc[rows[0]], start[rows[0]], doc[rows[1]], start[rows[1]], window, *known)]
+                factors = _factors(doc[later], start[later], doc[first], start[first], window, *known)
+                owner = mix((factors[0] ^ factors[1]).view(np.uint64)) % np.uint64(shards)
+                found = {s: [_pack(x[sent]) for x in factors] for s, sent in _split(owner.astype(np.int64), shards)}
                 kept = np.flatnonzero(keep)
                 out = []
                 for s, sent in _split(shard[kept], shards):
@@ -181,7 +230,7 @@ def repeated_factors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         raise ValueError(f"window must lie between {PHRASE + 1} and {PHRASE + 15} words")
     shards = shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (docs.select(*_keyed(docs, id_col, text_col))
-                .mapInArrow(_index_blocks(window, shards),
+                .mapInArrow(_index_blocks(window, shards, frequent_phrases(docs, text_col, window, shards)),
                             "shard int, runs binary, docs binary, parts binary, starts binary, lengths binary, found array<binary>")
                 .groupBy("shard").applyInArrow(_parse_shard(window), _FACTOR))
 

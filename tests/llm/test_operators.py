@@ -67,6 +67,21 @@ def test_repeated_passages_of_rows_under_one_id(spark):
     assert sorted(k.removesuffix(f" {shared}") for k in kept) == sorted(t.removesuffix(f" {shared}") for i, t in rows if i is None)
 
 
+def test_a_common_line_does_not_fill_a_shard(spark):
+    draw = random.Random(6)
+    line = sentence(draw, 12)
+    rows = [(i, f"{sentence(draw, 25)} {line} {sentence(draw, 25)}") for i in range(400)]
+    rows += [(1000 + i, t) for i, t in rows[:50]]
+    docs, shards = frame(spark, rows), 16
+    sent = (docs.selectExpr("doc_id AS doc", "xxhash64(text) AS part", "text").coalesce(1)
+                .mapInArrow(repeated_passages._index_blocks(20, shards, repeated_passages.frequent_phrases(docs, "text", 20, shards)),
+                            "shard int, runs binary, docs binary, parts binary, starts binary, lengths binary, found array<binary>"))
+    loads = [r.n for r in sent.groupBy("shard").agg((F.sum(F.length("runs")) / 7).alias("n")).collect()]
+    assert sum(loads) == 400 * 43 and max(loads) < 1.6 * sum(loads) / shards
+    got = repeated_passages.remove_repeated_passages(docs, shards=shards).collect()
+    assert all(r.n_removed == (62 if r.doc_id >= 1000 else 0) for r in got)
+
+
 def test_exact_copies(spark, texts):
     groups = defaultdict(list)
     for i, t in texts:
