@@ -1,8 +1,9 @@
 """Licences of files, from their own notices or from the licence file nearest above them.
 
-Each line of a file, alone and with the next one or two lines, is compared with notice
-templates by the cosine of their sparse TF-IDF vectors. Document frequencies are counted
-over all files. A file without a notice of its own takes the licence of the nearest
+Each line of a file, together with the next two lines, is compared with notice
+templates: the score is the cosine of a template's sparse TF-IDF vector with the part of it
+that stands close together in the lines. Other words around a notice don't lower it. Document
+frequencies are counted over all files. A file without a notice of its own takes the licence of the nearest
 directory above it that holds a licence file.
 """
 
@@ -12,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from math import log, sqrt
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,39 +22,82 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import written
 from shelfwise.llm.words import single, small
 
-#: Notices by SPDX identifier; a licence may have several.
+#: Notices by SPDX identifier; a licence may have several. Where the words of one notice also
+#: stand in that of another licence, both need a template: the longer one wins if it stands whole.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                "as published by the Free Software Foundation; either version 2 of the License"],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
 }
 SIMILARITY = 0.8
 #: Lines that a notice may span.
 LINES = 3
-WORD = re.compile(r"[a-z0-9.]*[a-z0-9]")
+#: The conditions of a Creative Commons licence form one word with what they follow.
+WORD = re.compile(r"by(?:[- ](?:nc|nd|sa))+(?![a-z0-9])|attribution(?:-[a-z]+)+|[a-z0-9.]*[a-z0-9]")
 LICENCE_FILE = r"^(?i)(licen[cs]e|copying|notice)([.-].*)?$"
 
 
 def words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
-
-
-def _unit(counts: Mapping[str, int], idf: Mapping[str, float], unseen: float) -> dict[str, float]:
-    weights = {w: n * idf.get(w, unseen) for w, n in counts.items()}
-    norm = sqrt(sum(x * x for x in weights.values())) or 1.0
-    return {w: x / norm for w, x in weights.items()}
-
-
-def best_notice(text: str, templates: list[tuple[str, dict[str, float]]], idf: Mapping[str, float], unseen: float,
-                rare: re.Pattern) -> tuple[str | None, float]:
-    """The licence whose template is most like some lines of a text, and the cosine."""
-    best = (0.0, "")
+    return [w.replace(" ", "-") for w in WORD.findall(text.lower())]
+
+
+class Template(NamedTuple):
+    licence: str
+    shares: dict[str, float]  # of each word in the squared length of the vector
+    weight: float  # that squared length
+    stretch: int  # words among which the notice has to stand
+    fixed: set[str]  # words that may not be missing
+
+
+def _template(licence: str, text: str, idf: Mapping[str, float], unseen: float) -> Template:
+    found = words(text)
+    squares = {w: (n * idf.get(w, unseen)) ** 2 for w, n in Counter(found).items()}
+    weight = sum(squares.values()) or 1.0
+    # Another version is another licence, and a phrase of few words says something else without one of them.
+    fixed = {w for w in squares if w[0].isdigit() or len(found) <= 3}
+    return Template(licence, {w: x / weight for w, x in squares.items()}, weight, 2 * len(found), fixed)
+
+
+def contained(template: Template, line: list[str], held: set[str]) -> float:
+    """How much of a template stands in one stretch of the words, as a cosine; ``held`` is the set of them."""
+    present = template.shares.keys() & held
+    best = share = 0.0
+    if not template.fixed <= present:
+        return best
+    seen: Counter[str] = Counter()
+    for i, w in enumerate(line):
+        if i >= template.stretch and line[i - template.stretch] in present:
+            gone = line[i - template.stretch]
+            seen[gone] -= 1
+            share -= 0 if seen[gone] else template.shares[gone]
+        if w in present:
+            share += 0 if seen[w] else template.shares[w]
+            seen[w] += 1
+            if share > best and all(seen[f] for f in template.fixed):
+                best = share
+    return round(sqrt(min(best, 1.0)), 9)
+
+
+def best_notice(text: str, templates: list[Template], similarity: float, rare: re.Pattern) -> tuple[str | None, float]:
+    """The licence whose template some lines of a text hold best, and the score; of equals the longest."""
+    best = (0.0, 0.0, "")
     lower = text.lower()
     done = 0
     for hit in rare.finditer(lower):
@@ -65,11 +110,12 @@ def best_notice(text: str, templates: list[tuple[str, dict[str, float]]], idf: M
             end = start
             for _ in range(LINES):
                 end = lower.find("\n", end) + 1 or len(lower)
-                vector = _unit(Counter(WORD.findall(lower[start:end])), idf, unseen)
-                best = max(best, *((sum(x * vector.get(w, 0.0) for w, x in t.items()), name) for name, t in templates))
                 if end == len(lower):
                     break
-    return (best[1], best[0]) if best[1] else (None, 0.0)
+            line = words(lower[start:end])
+            held = set(line)
+            best = max(best, *((contained(t, line, held), t.weight, t.licence) for t in templates))
+    return (best[2] if best[0] >= similarity else None), best[0]
 
 
 def document_frequencies(files: DataFrame, terms: set[str]) -> tuple[dict[str, int], int]:
@@ -88,27 +134,27 @@ def document_frequencies(files: DataFrame, terms: set[str]) -> tuple[dict[str, i
 
 def find_notices(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """``path`` of each file with the ``licence`` its own text states, or null, and the ``score``."""
-    counts = [(name, Counter(words(t))) for name, texts in templates.items() for t in texts]
-    seen, n = document_frequencies(files, {w for _, c in counts for w in c})
+    notices = [(name, t) for name, texts in templates.items() for t in texts]
+    seen, n = document_frequencies(files, {w for _, t in notices for w in words(t)})
     idf = {w: log((1 + n) / (1 + k)) + 1 for w, k in seen.items()}
     unseen = log(1 + n) + 1
-    vectors = [(name, _unit(c, idf, unseen)) for name, c in counts]
+    known = [_template(name, t, idf, unseen) for name, t in notices]
     # A text cannot reach the similarity without one of the terms that make up most of a template.
     needed = set()
-    for _, v in vectors:
+    for t in known:
         left = 1.0
-        for w, x in sorted(v.items(), key=lambda i: -i[1]):
+        for w, x in sorted(t.shares.items(), key=lambda i: -i[1]):
             if sqrt(max(left, 0)) < similarity:
                 break
             needed.add(w)
-            left -= x * x
+            left -= x
     pattern = "|".join(map(re.escape, sorted(needed, key=len, reverse=True)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = re.compile(rf"(?<![a-z0-9])(?:{pattern})(?![a-z0-9])")
         for batch in small(batches):
-            found = [best_notice(t.as_py() or "", vectors, idf, unseen, rare) for t in single(batch, "text")]
-            yield pa.record_batch([single(batch, "path"), pa.array([a if s >= similarity else None for a, s in found], pa.string()),
+            found = [best_notice(t.as_py() or "", known, similarity, rare) for t in single(batch, "text")]
+            yield pa.record_batch([single(batch, "path"), pa.array([a for a, _ in found], pa.string()),
                                    pa.array([s for _, s in found], pa.float64())], names=["path", "licence", "score"])
 
     return files.select("path", "text").mapInArrow(run, "path string, licence string, score double")

@@ -203,6 +203,23 @@ def test_licences(spark):
                    ("a/b/y.py", "Apache-2.0", "notice", None), ("ab/z.py", None, "none", None), ("top.py", None, "none", None)]
 
 
+def test_licences_amid_other_words_in_a_large_table(spark):
+    draw = random.Random(8)
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version.")
+    cases = [("Project released under the MIT License.", "MIT"), (gpl.format(3), "GPL-3.0"), (gpl.format(2), "GPL-2.0"),
+             (gpl.format(3).replace("GNU", "GNU Lesser"), "LGPL-3.0"), ("Texts are licensed under CC BY-NC 4.0 by us.", "CC-BY-NC-4.0"),
+             ("Texts are licensed under CC BY 4.0 by us.", "CC-BY-4.0"), ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+             ("Other words, nd among them.\nLicensed under CC BY NC 4.0.", "CC-BY-NC-4.0"),
+             ("Licensed under the Apache License, Version 1.1.", None),
+             (" ".join(f"{w} {sentence(draw, 40)}" for w in "it was released under the old mit with a license".split()), None)]
+    plain = ["Released under the MIT License.", "Licensed under CC BY 4.0.", gpl.format(3), "Licensed under the Apache License, Version 2.0."]
+    files = [(f"{i}.txt", t) for i, (t, _) in enumerate(cases)]
+    files += [(f"more{i}.txt", sentence(draw, 20) + (f"\n{plain[i // 20 % 4]}" if i % 20 == 0 else "")) for i in range(10_000)]
+    got = licences.scan_licences(spark.createDataFrame(files, "path string, text string")).where("path NOT LIKE 'more%'").collect()
+    assert {r.path: r.licence for r in got} == {f"{i}.txt": name for i, (_, name) in enumerate(cases)}
+
+
 @pytest.mark.parametrize("module, column", [(quality, "quality"), (toxicity, "toxic")])
 def test_classifiers_on_held_out_rows(spark, module, column):
     draw = random.Random(11)
