@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import written
 from shelfwise.llm.words import single, small
 
+#: Reserved rights count only where no open licence is stated.
+RESERVED = "LicenseRef-All-Rights-Reserved"
 #: Notices by SPDX identifier; a licence may have several. Where the words of one notice also
 #: stand in that of another licence, both need a template: the longer one wins if it stands whole.
 TEMPLATES = {
@@ -45,6 +47,7 @@ TEMPLATES = {
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
     "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    RESERVED: ["All rights reserved."],
 }
 SIMILARITY = 0.8
 #: Lines that a notice may span.
@@ -97,7 +100,7 @@ def contained(template: Template, line: list[str], held: set[str]) -> float:
 
 def best_notice(text: str, templates: list[Template], similarity: float, rare: re.Pattern) -> tuple[str | None, float]:
     """The licence whose template some lines of a text hold best, and the score; of equals the longest."""
-    best = (0.0, 0.0, "")
+    best = (False, 0.0, 0.0, "")
     lower = text.lower()
     done = 0
     for hit in rare.finditer(lower):
@@ -114,8 +117,9 @@ def best_notice(text: str, templates: list[Template], similarity: float, rare: r
                     break
             line = words(lower[start:end])
             held = set(line)
-            best = max(best, *((contained(t, line, held), t.weight, t.licence) for t in templates))
-    return (best[2] if best[0] >= similarity else None), best[0]
+            best = max(best, *((t.licence != RESERVED and score >= similarity, score, t.weight, t.licence)
+                               for t in templates for score in [contained(t, line, held)]))
+    return (best[3] if best[1] >= similarity else None), best[1]
 
 
 def document_frequencies(files: DataFrame, terms: set[str]) -> tuple[dict[str, int], int]:
@@ -170,14 +174,15 @@ def scan_licences(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLAT
     Returns one row per file: ``path, licence, score, origin`` and ``licence_dir``. The
     origin is ``notice`` for a licence that the file states, ``directory`` for one taken
     from the nearest directory with a licence file, and ``none``. Of several licence
-    files in a directory the most similar counts, then the first name in order. Null
+    files in a directory an open licence counts before reserved rights, then the most
+    similar, then the first name in order. Null
     and empty texts state nothing; a file without a path inherits nothing; repeated rows
     each get theirs. Other columns are ignored. An empty table gives no rows.
     """
     notices = written(find_notices(files, templates, similarity).withColumn("dir", _directory(F.col("path"))), "licence-notices")
     name = F.element_at(F.split("path", "/"), -1)
     granted = (notices.where(F.col("licence").isNotNull() & name.rlike(LICENCE_FILE)).groupBy(F.col("dir").alias("licence_dir"))
-                      .agg(F.min(F.struct((-F.col("score")).alias("s"), "path", F.col("licence").alias("dir_licence")))["dir_licence"].alias("dir_licence")))
+                      .agg(F.min(F.struct((F.col("licence") == RESERVED).alias("reserved"), (-F.col("score")).alias("s"), "path", F.col("licence").alias("dir_licence")))["dir_licence"].alias("dir_licence")))
     # Paths are joined once per directory, not per file, so the files of a large directory add nothing.
     parts = F.split("dir", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))

@@ -203,6 +203,14 @@ def test_licences(spark):
                    ("a/b/y.py", "Apache-2.0", "notice", None), ("ab/z.py", None, "none", None), ("top.py", None, "none", None)]
 
 
+def test_reserved_rights_inherit_nothing(spark):
+    files = [("a/LICENSE", "Released under the MIT License."), ("a/COPYING", "All rights reserved."), ("a/own.py", "# Copyright Example Ltd. All rights reserved.\ncode"),
+             ("a/open.py", "All rights reserved.\n\n\n\nLicensed under CC BY 4.0."), ("a/none.py", "No rights reserved.")]
+    got = {r.path: (r.licence, r.origin) for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"a/LICENSE": ("MIT", "notice"), "a/COPYING": (licences.RESERVED, "notice"), "a/own.py": (licences.RESERVED, "notice"),
+                   "a/open.py": ("CC-BY-4.0", "notice"), "a/none.py": ("MIT", "directory")}
+
+
 def test_licences_amid_other_words_in_a_large_table(spark):
     draw = random.Random(8)
     gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
