@@ -1,9 +1,9 @@
 """Removal of long passages that also stand earlier in a corpus.
 
-Documents are parsed relative to the corpus itself, in the manner of relative
-Lempel-Ziv: a factor is a stretch of words that also stands, word for word, earlier
-(in a document with a smaller id, or earlier in the same document), with a pointer to
-that place. Factors of at least ``window`` words are cut out.
+A passage is cut out if it has at least ``window`` words and also stands earlier (in a
+document with a smaller id, or earlier in the same document). Every run of ``window``
+words is looked up by its hash; the words themselves are not compared. Neighbouring runs
+that are found side by side earlier are joined to a factor, with a pointer to that place.
 
 The reference index is split over the cluster. Every run of ``window`` words is filed
 under its smallest hashed phrase of ``PHRASE`` words, so equal runs meet in one shard
