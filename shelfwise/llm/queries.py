@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (benchmark_leaks, byte_bpe, chat_snapshots, exact_copies, near_copies, quality,
-                           repeated_passages, secrets, toxicity)
+from shelfwise.llm import (benchmark_leaks, byte_bpe, chat_snapshots, exact_copies, middle_filling, near_copies, quality,
+                           repeated_passages, secrets, shards, toxicity)
 from shelfwise.llm.labels import held_out
 from shelfwise.llm.tables import read_table
 
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
+SHARDS = 40
 
 
 def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +79,16 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, how it was cut to train filling in its middle, and digests of the result."""
+    cut = middle_filling.fill_in_middle(read_table(spark, root, "documents"))
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(middle_filling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """For each document, its shard of 40 with nearly equal bytes, and its place there."""
+    placed = shards.assign_shards(read_table(spark, root, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
