@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (benchmark_leaks, byte_bpe, chat_snapshots, exact_copies, middle_filling, near_copies, quality,
+from shelfwise.llm import (benchmark_leaks, byte_bpe, chat_snapshots, exact_copies, middle_filling, near_copies, phrases, quality,
                            repeated_passages, secrets, shards, toxicity)
 from shelfwise.llm.labels import held_out
 from shelfwise.llm.tables import read_table
@@ -92,3 +92,8 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     """For each document, its shard of 40 with nearly equal bytes, and its place there."""
     placed = shards.assign_shards(read_table(spark, root, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return phrases.mine_phrases(read_table(spark, root, "documents"))
