@@ -3,9 +3,10 @@
 BPE merges never cross the pieces that the split pattern makes. A text longer than a
 chunk is cut into overlapping chunks that are split and encoded in different tasks. Each
 chunk reports where pieces end in the parts it shares with its neighbours. From the first
-place where two neighbours agree they split alike, so the left one's tokens are taken up
-to there and the right one's from there on. Where they never agree, as in a run of letters
-longer than the overlap, the two are encoded again as one.
+place after other than white space where two neighbours agree they split alike, so the left
+one's tokens are taken up to there and the right one's from there on. White space doesn't
+count, as how it splits depends on what follows. Where they never agree, as in a run of
+letters longer than the overlap, the two are encoded again as one.
 """
 
 from __future__ import annotations
@@ -67,6 +68,7 @@ def encode_chunk(bpe: tiktoken.Encoding, text: str, chunk: int, overlap: int, re
     if remaining > chunk:
         common = np.intersect1d(ends, _piece_ends(text[chunk:]) + chunk)
         common = common[common <= len(text) - (LOOKAHEAD if remaining > len(text) else 0)]
+        common = np.array([at for at in common.tolist() if not text[at - 1].isspace()], dtype=np.int64)
         stop = int(common[0]) if len(common) else chunk
         cut = stop - chunk if len(common) else -1
     marks = ends[ends <= min(overlap, stop)]
@@ -139,10 +141,12 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def decode_documents(tokens: DataFrame, ranks: str | None = None, ids_col: str = "token_ids") -> DataFrame:
     """Add ``data``, the bytes that each row's tokens stand for; null has none.
 
+    A column of that name is replaced.
     Tokens need not end on a character, so the bytes are joined first and are text only
     as a whole.
     """
     shared = tokens.sparkSession.sparkContext.broadcast(read_ranks(ranks))
+    tokens = tokens.drop("data")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(shared.value)

@@ -1,6 +1,7 @@
 """Corpus operators against plain loops over small rows, odd ones included."""
 
 import hashlib
+import os
 import random
 import re
 from collections import defaultdict
@@ -179,7 +180,7 @@ def test_secrets(spark):
 def test_byte_bpe_round_trip(spark, texts):
     bpe = byte_bpe.encoding(byte_bpe.read_ranks())
     rows = texts + [(200, "x" * 700 + " y's " * 50), (201, "we'll  go\n\n " * 80), (202, "🙂é" * 300)]
-    got = byte_bpe.decode_documents(byte_bpe.encode_documents(frame(spark, rows), chunk=100, overlap=20)).collect()
+    got = byte_bpe.decode_documents(byte_bpe.encode_documents(frame(spark, rows), chunk=100, overlap=20).withColumn("data", F.lit(1))).collect()
     expected = sorted((str(i), bpe.encode_ordinary(t or ""), (t or "").encode()) for i, t in rows)
     assert sorted((str(r.doc_id), r.token_ids, bytes(r.data)) for r in got) == expected
 
@@ -250,6 +251,29 @@ def test_classifiers_on_held_out_rows(spark, module, column):
     assert {r.score for r in module.score_documents(frame(spark, rows), frame_of_labels.limit(0)).collect()} == {0.5}
 
 
+def test_toxicity_of_pairs(spark):
+    # Made-up insults and group names that each stand in as many clean texts; only both together are toxic.
+    draw = random.Random(12)
+    rows, labels = [], []
+    for i in range(6000):
+        insult, group = draw.random() < 0.5, draw.random() < 0.5
+        words = [*sentence(draw, 30).split(), draw.choice(["rotten", "scum"]) if insult else "fine", draw.choice(["martians", "dwarves"]) if group else "people"]
+        rows.append((i, " ".join(draw.sample(words, len(words)))))
+        labels.append((i, int(insult and group)))
+    got = toxicity.score_documents(frame(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int")).where(held_out(F.col("doc_id"))).collect()
+    assert sum((r.score >= 0.5) == labels[r.doc_id][1] for r in got) >= 0.95 * len(got) > 900
+
+
+def test_bpe_chunks_around_white_space(spark):
+    bpes = {name: byte_bpe.encoding(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], name))) for name in ("byte_bpe_50k.tiktoken", byte_bpe.RANKS)}
+    draw = random.Random(13)
+    gaps = ["\n\n", " \u00a0", "   ", "\t\n ", " ", "\u00a0", "'s ", " \n\n\n"]
+    rows = [(i, "".join(draw.choice(["one", "É", "12", "?!", "we'll"]) + draw.choice(gaps) for _ in range(60))) for i in range(400)]
+    for name, bpe in bpes.items():
+        got = byte_bpe.encode_documents(frame(spark, rows), chunk=40, overlap=12, ranks=os.path.join(os.environ["TOKENIZER_DIR"], name)).collect()
+        assert all(r.token_ids == bpe.encode_ordinary(rows[r.doc_id][1]) for r in got) and len(got) == len(rows)
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
