@@ -20,12 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import written
-from shelfwise.llm.words import BYTE_BASE, IS_BLANK, Words, find_words, mix, powers, single, text_blocks, word_hashes
+from shelfwise.llm.words import BYTE_BASE, IS_BLANK, Words, find_words, mix, single, text_blocks, word_hashes
 
 LONGEST = 5
 LEAST = 100
@@ -34,7 +33,7 @@ TOP = 2000
 TRIE_PHRASES = 1 << 20
 #: Bits of a bit set for each thing it holds, and the most that it has: 32 MB.
 BITS_EACH, MOST_BITS = 16, 1 << 28
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 STOP = 10
 #: Lower-cases ASCII letters and makes every stop the same.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -82,12 +81,14 @@ def _lang_keys(block: Block) -> np.ndarray:
     return word_hashes(data, np.append(0, ends[:-1]).astype(np.int64), ends)[block.lang]
 
 
-def phrase_keys(block: Block, size: int) -> np.ndarray:
-    """A hash of the language and the ``size`` words from each word on; whether they lie in one piece is not looked at."""
-    hashes, total = word_hashes(block.data, block.words.starts, block.words.ends), _lang_keys(block)
-    for k in range(size):
-        total = mix(total * np.uint64(powers(BYTE_BASE, 2)[0][1]) + np.append(hashes[k:], np.zeros(k, dtype=np.uint64))[:len(total)])
-    return total
+def phrase_keys(block: Block, longest: int) -> list[np.ndarray]:
+    """Hashes of the language and the 1, 2, ... ``longest`` words from each word on, whether they lie in one piece or not."""
+    hashes, total, out = word_hashes(block.data, block.words.starts, block.words.ends), _lang_keys(block), []
+    for k in range(longest):
+        total = total * np.uint64(BYTE_BASE)
+        total[:len(total) - k] += hashes[k:]
+        out.append(total := mix(total))
+    return out
 
 
 def _mapped(docs: DataFrame, run: Callable[[Block], dict], schema: str) -> DataFrame:
@@ -133,13 +134,14 @@ def bit_set(keys: DataFrame, bits_each: int = BITS_EACH) -> BitSet:
 
 def frequent_pairs(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """Hashes of the pairs that may stand in the texts ``least`` times or more: ``key``."""
-    own = _mapped(words.withColumnRenamed("phrase", "text"), lambda b: {"key": pa.array(phrase_keys(b, 1).view(np.int64))}, "key long")
+    own = _mapped(words.withColumnRenamed("phrase", "text"), lambda b: {"key": pa.array(phrase_keys(b, 1)[0].view(np.int64))}, "key long")
     frequent = docs.sparkSession.sparkContext.broadcast(tuple(bit_set(own)))
 
     def run(block: Block) -> dict:
-        known = BitSet(*frequent.value).has(phrase_keys(block, 1))
+        words, pairs = phrase_keys(block, 2)
+        known = BitSet(*frequent.value).has(words)
         known[:-1] &= known[1:]
-        keys, n = np.unique(phrase_keys(block, 2)[known & (block.left > 1)], return_counts=True)
+        keys, n = np.unique(pairs[known & (block.left > 1)], return_counts=True)
         return {"key": pa.array(keys.view(np.int64)), "n": pa.array(n)}
     return _mapped(docs, run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
 
@@ -149,15 +151,15 @@ def find_candidates(docs: DataFrame, pairs: DataFrame, least: int, longest: int
     frequent = docs.sparkSession.sparkContext.broadcast(tuple(bit_set(pairs)))
 
     def run(block: Block) -> dict:
-        pair = BitSet(*frequent.value).has(phrase_keys(block, 2)) & (block.left > 1)
+        keys, text = phrase_keys(block, longest), block.data.tobytes()
+        pair = BitSet(*frequent.value).has(keys[1]) & (block.left > 1)
         runs, phrases, langs, counts = pair.copy(), [], [], []
         for size in range(2, longest + 1):
             if size > 2:
                 runs &= np.append(pair[size - 2:], np.zeros(size - 2, dtype=bool))[:len(pair)]
             at = np.flatnonzero(runs)
-            _, first, n = np.unique(phrase_keys(block, size)[at], return_index=True, return_counts=True)
+            _, first, n = np.unique(keys[size - 1][at], return_index=True, return_counts=True)
             at = at[first]
-            text = block.data.tobytes()
             phrases += [b" ".join(text[a:b].split()).decode() for a, b in zip(block.words.starts[at].tolist(), block.words.ends[at + size - 1].tolist(), strict=True)]
             langs.append(block.lang[at])
             counts.append(n)
@@ -168,7 +170,7 @@ def find_candidates(docs: DataFrame, pairs: DataFrame, least: int, longest: int
 
 class Trie(NamedTuple):
     """A double array: the child of node s by word c has its number in ``child[base[s] + c]`` if ``parent[base[s] + c]`` is s."""
-    words: list[str]  # sorted; a word's place is its number
+    words: dict[str, int]  # the number of each word
     langs: dict[str, int]  # the node of each language
     base: np.ndarray
     parent: np.ndarray
@@ -178,14 +180,13 @@ class Trie(NamedTuple):
 def build_trie(langs: list[str], phrases: list[str]) -> tuple[Trie, np.ndarray]:
     """A trie of distinct phrases, and the node at which each of them ends."""
     split = [p.split(" ") for p in phrases]
-    words = sorted({w for p in split for w in p})
-    number = {w: i for i, w in enumerate(words)}
+    words = {w: i for i, w in enumerate(sorted({w for p in split for w in p}))}
     roots = {lang: i for i, lang in enumerate(sorted(set(langs)))}
     node = np.array([roots[x] for x in langs], dtype=np.int64)
     nodes, edges = len(roots), []
     for level in range(max(map(len, split), default=0)):
         rows = np.array([i for i, p in enumerate(split) if len(p) > level], dtype=np.int64)
-        codes = np.array([number[split[i][level]] for i in rows.tolist()], dtype=np.int64)
+        codes = np.array([words[split[i][level]] for i in rows.tolist()], dtype=np.int64)
         keys, place = np.unique(node[rows] * len(words) + codes, return_inverse=True)
         edges.append((keys // len(words), keys % len(words), nodes + np.arange(len(keys))))
         node[rows] = nodes + place
@@ -214,9 +215,9 @@ def build_trie(langs: list[str], phrases: list[str]) -> tuple[Trie, np.ndarray]:
 def walk(trie: Trie, block: Block, longest: int) -> np.ndarray:
     """How often each node of the trie is reached from the words of a block."""
     found = word_array(block).dictionary_encode()
-    codes = pc.index_in(found.dictionary, pa.array(trie.words, pa.large_string())).fill_null(-1).to_numpy()[found.indices.to_numpy()]
+    codes = np.array([trie.words.get(w, -1) for w in found.dictionary.to_pylist()], dtype=np.int64)[found.indices.to_numpy()]
     state = np.array([trie.langs.get(x, -1) for x in block.langs.to_pylist()])[block.lang]
-    at, seen = np.flatnonzero(state >= 0), np.zeros(len(trie.base), dtype=np.int64)
+    at, reached = np.flatnonzero(state >= 0), [np.zeros(0, dtype=np.int64)]
     state = state[at]
     for level in range(longest):
         more = block.left[at] > level
@@ -225,8 +226,8 @@ def walk(trie: Trie, block: Block, longest: int) -> np.ndarray:
         slot = trie.base[state] + code
         alive = (code >= 0) & (trie.parent[slot] == state)
         at, state = at[alive], trie.child[slot[alive]]
-        seen += np.bincount(state, minlength=len(seen))
-    return seen
+        reached.append(state)
+    return np.bincount(np.concatenate(reached), minlength=len(trie.base))
 
 
 def count_phrases(docs: DataFrame, candidates: DataFrame, longest: int = LONGEST, trie_phrases: int = TRIE_PHRASES) -> DataFrame:

@@ -64,11 +64,10 @@ def test_trie_of_many_words():
     draw = np.random.default_rng(3)
     texts = sorted({" ".join(f"w{x}" for x in draw.integers(0, 300, draw.integers(1, 6))) for _ in range(5000)} | {f"hub w{i}" for i in range(300)})
     trie, ends = phrases.build_trie(["en"] * len(texts), texts)
-    number = {w: i for i, w in enumerate(trie.words)}
     for text, end in zip(texts, ends, strict=True):
         node = trie.langs["en"]
         for w in text.split(" "):
-            slot = trie.base[node] + number[w]
+            slot = trie.base[node] + trie.words[w]
             assert trie.parent[slot] == node
             node = trie.child[slot]
         assert node == end
