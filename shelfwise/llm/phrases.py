@@ -34,6 +34,8 @@ TRIE_PHRASES = 1 << 20
 #: Bits of a bit set for each thing it holds, and the most that it has: 32 MB.
 BITS_EACH, MOST_BITS = 16, 1 << 28
 BLOCK_BYTES = 1 << 20
+#: The tallies of so many nodes travel in one row.
+SLICE = 1 << 13
 STOP = 10
 #: Lower-cases ASCII letters and makes every stop the same.
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -230,6 +232,15 @@ def walk(trie: Trie, block: Block, longest: int) -> np.ndarray:
     return np.bincount(np.concatenate(reached), minlength=len(trie.base))
 
 
+def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for k, tally in zip(single(batch, "slice").to_pylist(), single(batch, "tally"), strict=True):
+            total[k] = total.get(k, 0) + np.frombuffer(tally.as_buffer(), dtype=np.int64)
+    for k, tally in total.items():
+        yield pa.record_batch([pa.array(k * SLICE + np.flatnonzero(tally)), pa.array(tally[tally > 0])], names=["node", "n"])
+
+
 def count_phrases(docs: DataFrame, candidates: DataFrame, longest: int = LONGEST, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """``lang, phrase, n``: how often each candidate stands in the texts."""
     spark, done = docs.sparkSession, None
@@ -244,10 +255,10 @@ def count_phrases(docs: DataFrame, candidates: DataFrame, longest: int = LONGEST
             seen = np.zeros(len(known.base), dtype=np.int64)
             for block in read_blocks(batches):
                 seen += walk(known, block, longest)
-            node = np.flatnonzero(seen)
-            yield pa.record_batch([pa.array(node), pa.array(seen[node])], names=["node", "n"])
+            slices = [(at // SLICE, seen[at:at + SLICE].tobytes()) for at in range(0, len(seen), SLICE) if seen[at:at + SLICE].any()]
+            yield pa.record_batch([pa.array([k for k, _ in slices], pa.int32()), pa.array([x for _, x in slices], pa.binary())], names=["slice", "tally"])
 
-        counts = docs.select("lang", "text").mapInArrow(run, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+        counts = docs.select("lang", "text").mapInArrow(run, "slice int, tally binary").repartition("slice").mapInArrow(_add_tallies, "node long, n long")
         counts = spark.createDataFrame(chosen.assign(node=ends)[["lang", "phrase", "node"]], "lang string, phrase string, node long").join(counts, "node").drop("node")
         done = written(counts, "phrase-counts") if done is None else done.unionByName(written(counts, "phrase-counts"))
     return candidates.select("lang", "phrase", F.lit(0).cast("long").alias("n")).limit(0) if done is None else done
