@@ -46,13 +46,14 @@ def refresh_alerts(old: DataFrame, new_alerts: DataFrame, processed_tenants: Dat
                    as_of: dt.datetime | None = None) -> DataFrame:
     """Replace each processed tenant's stock-out and low-stock alerts with the new sets.
 
-    Other alert types and other tenants' alerts stay. New alerts get a
-    deterministic id from their natural key and the refresh time.
+    Other alert types and other tenants' alerts stay, whatever their ids, and new alerts of
+    other tenants are left out. New alerts get a deterministic id from their natural key
+    and the refresh time.
     """
     processed = processed_tenants.select("user_id").distinct()
-    drop = old.where(F.col("alert_type").isin(REFRESHED_TYPES)).join(processed, "user_id", "left_semi")
-    kept = old.join(drop.select("id"), "id", "left_anti")
-    fresh = new_alerts.select(
+    of_processed = old.join(processed.withColumn("processed", F.lit(True)), "user_id", "left")
+    kept = of_processed.where(F.col("processed").isNull() | ~F.coalesce(F.col("alert_type").isin(REFRESHED_TYPES), F.lit(False)))
+    fresh = new_alerts.join(processed, "user_id", "left_semi").select(
         F.xxhash64("user_id", "product_id", "alert_type", as_of_lit(as_of)).alias("id"),
         "user_id", "product_id", "alert_type", "alert_message", "severity",
         as_of_lit(as_of).alias("created_at"), F.lit(True).alias("is_active"))

@@ -99,6 +99,7 @@ def request_items(requests: DataFrame, kinds: set[str]) -> DataFrame:
         b = b.select("user_id", "request_id", "requested_at", "parse_ok",
                      F.coalesce(json_bool(F.col("v"), "skip_duplicates"), F.lit(True)).alias("skip"),
                      F.try_variant_get(F.col("v"), "$.products", "array<variant>").alias("items"))
+        b = b.where(F.col("items").isNull() | (F.size("items") > 0))  # an empty list has no items; an unreadable one is invalid
         ex = b.select("user_id", "request_id", "requested_at", "skip", "parse_ok",
                       F.posexplode_outer("items").alias("pos", "e"))
         items = ex.select("user_id", "request_id", (F.coalesce("pos", F.lit(0)) + 1).alias("position"),

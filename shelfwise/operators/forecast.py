@@ -12,7 +12,10 @@ Two models:
   after Taylor and Letham, "Forecasting at Scale" (2018). It is fitted by
   ridge regression per series inside ``applyInPandas``: each group is one
   product's series of days or times. A series of times is predicted at the time
-  of day of its last observation.
+  of day of its last observation. Its observations are summed up by the hour
+  before, so a group grows with the hours it spans and not with its sales. The
+  80% band comes from simulated futures, in which the trend goes on to change as
+  often and as much as it did, so it widens with the horizon.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SERIES = ["user_id", "product_id"]
+#: How firmly changes of the trend may be held back, relative to the noise; each series takes the most probable.
+TREND_FIRMNESS = (100.0, 10.0, 1.0, 0.1, 0.01, 0.001, 0.0001)
 Z80 = 1.2816  # two-sided 80% band: the 90th percentile of the standard normal
 
 
@@ -89,13 +94,26 @@ def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols)
 
 
+def _future_trends(rng: np.random.Generator, steps: np.ndarray, changes_per_day: float, size: float, futures: int) -> np.ndarray:
+    """How far the trend may have strayed after so many days: one row per simulated future."""
+    slopes = np.where(rng.random((futures, len(steps))) < changes_per_day, rng.laplace(0.0, size, (futures, len(steps))), 0.0)
+    return np.cumsum(np.cumsum(slopes, axis=1), axis=1)
+
+
 def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int = 25,
-                         changepoint_range: float = 0.8, changepoint_prior: float = 0.05,
-                         seasonality_prior: float = 10.0):
-    """Fit trend + seasonality by ridge regression; return future days, yhat, lower, upper."""
+                         changepoint_range: float = 0.97, seasonality_prior: float = 10.0, weight: np.ndarray | None = None,
+                         spread: np.ndarray | None = None, last: np.datetime64 | None = None, futures: int = 1000):
+    """Fit trend + seasonality by ridge regression; return future days, yhat, lower, upper.
+
+    A row may stand for ``weight`` observations with the mean ``y`` and the summed squared
+    distances ``spread`` from it. ``last`` is the last observation's time, by default the
+    latest ``ds``.
+    """
     days = ds.astype("datetime64[us]").astype(np.int64) / 86_400_000_000
+    end = days.max() if last is None else last.astype("datetime64[us]").astype(np.int64) / 86_400_000_000
+    weight = np.ones(len(y)) if weight is None else weight
     t0, span = days.min(), max(days.max() - days.min(), 1.0)
-    future = days.max() + np.arange(1, horizon + 1, dtype=float)
+    future = end + np.arange(1, horizon + 1, dtype=float)
 
     scale = max(np.abs(y).max(), 1.0)
     ys = y / scale
@@ -111,7 +129,7 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
     def design(d):
         tt = (d - t0) / span
         cols = [np.ones_like(tt), tt] + [np.maximum(tt - c, 0.0) for c in cps]
-        penalty = [1e-6, 1e-6] + [1.0 / changepoint_prior] * len(cps)
+        penalty = [1e-6, 1e-6] + [1.0] * len(cps)
         if span >= 2 and np.ptp(days % 1) > 0:
             cols.append(_fourier(d, 1.0, 4))
             penalty += [1.0 / seasonality_prior] * 8
@@ -124,24 +142,42 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
         return np.column_stack(cols), np.array(penalty)
 
     X, pen = design(days)
-    A = X.T @ X + np.diag(pen)
-    beta = np.linalg.solve(A, X.T @ ys)
-    resid = ys - X @ beta
-    sigma = float(np.std(resid)) * scale
+    gram, target, total = X.T @ (X * weight[:, None]), X.T @ (weight * ys), float(weight.sum())
+    energy = float(weight @ ys ** 2) + (0.0 if spread is None else float(spread.sum()) / scale ** 2)
+    changes = slice(2, 2 + len(cps))
+    best = (-np.inf,)
+    for firmness in TREND_FIRMNESS if len(cps) else TREND_FIRMNESS[:1]:
+        pen[changes] = firmness
+        inverse = np.linalg.inv(gram + np.diag(pen))
+        beta = inverse @ target
+        variance = max((energy - float(beta @ target)) / total, 1e-12)
+        # How probable the observations are if trend changes are that firmly held back.
+        evidence = (-total * np.log(variance) + np.linalg.slogdet(inverse)[1] + np.log(pen).sum()) / 2
+        best = max(best, (evidence, firmness, variance, beta, inverse), key=lambda x: x[0])
+    _, firmness, variance, beta, inverse = best
+    sigma = np.sqrt(variance * total / max(total - np.trace(inverse @ gram), 1.0))
     Xf, _ = design(future)
-    yhat = (Xf @ beta) * scale
-    return np.floor(future).astype("datetime64[D]"), yhat, yhat - Z80 * sigma, yhat + Z80 * sigma
+    yhat = Xf @ beta
+
+    rng = np.random.default_rng(n)
+    size = sigma / np.sqrt(2 * firmness) / span if len(cps) else 0.0  # of a change that is as strong as the fit expects
+    strayed = _future_trends(rng, future, len(cps) / span, size, futures)
+    # What the fit leaves open about the coefficients adds to the noise of each day.
+    noise = sigma * np.sqrt(1.0 + np.einsum("ij,jk,ik->i", Xf, inverse, Xf))
+    low, high = np.quantile(strayed + rng.normal(size=strayed.shape) * noise, (0.1, 0.9), axis=0)
+    return np.floor(future).astype("datetime64[D]"), yhat * scale, (yhat + low) * scale, (yhat + high) * scale
 
 
 def _additive_group(horizon_col: str | None, horizon: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
         h = int(pdf[horizon_col].iloc[0]) if horizon_col else horizon
-        if len(pdf) < 2 or h <= 0:
+        if pdf["weight"].sum() < 2 or h <= 0:
             return pd.DataFrame(columns=[f.name for f in RAW_SCHEMA.fields])
         try:
-            days, yhat, lo, hi = additive_fit_predict(pdf["ds"].values.astype("datetime64[us]"),
-                                                      pdf["y"].values.astype(float), h)
+            days, yhat, lo, hi = additive_fit_predict(
+                pdf["ds"].values.astype("datetime64[us]"), pdf["y"].values.astype(float), h, weight=pdf["weight"].values.astype(float),
+                spread=pdf["spread"].values.astype(float), last=pdf["last"].values.astype("datetime64[us]").max())
         except np.linalg.LinAlgError:
             return pd.DataFrame(columns=[f.name for f in RAW_SCHEMA.fields])
         return pd.DataFrame({
@@ -151,15 +187,29 @@ def _additive_group(horizon_col: str | None, horizon: int):
     return fit
 
 
+def hourly_observations(series: DataFrame, horizon_col: str | None = None) -> DataFrame:
+    """One row per product and hour: mean time and value, their number, spread and last time.
+
+    A series of days passes unchanged, a row for each day.
+    """
+    keep = [horizon_col] if horizon_col else []
+    if not isinstance(series.schema["ds"].dataType, (T.TimestampNTZType, T.TimestampType)):
+        return series.select(*SERIES, "ds", "y", F.lit(1).cast("long").alias("weight"), F.lit(0.0).alias("spread"), F.col("ds").alias("last"), *keep)
+    micros = F.unix_micros(F.col("ds").cast("timestamp"))
+    return (series.withColumn("micros", micros).groupBy(*SERIES, F.floor(F.col("micros") / 3_600_000_000).alias("hour"), *keep)
+                  .agg(F.timestamp_micros(F.avg("micros").cast("long")).cast("timestamp_ntz").alias("ds"), F.avg("y").alias("y"),
+                       F.count("y").alias("weight"), (F.var_pop("y") * F.count("y")).alias("spread"), F.max("ds").cast("timestamp_ntz").alias("last"))
+                  .drop("hour"))
+
+
 def additive_forecast(daily: DataFrame, horizon: int = 30, horizon_col: str | None = None) -> DataFrame:
-    """Raw additive-model forecast per series; one group per product's daily series."""
-    cols = SERIES + ["ds", "y"] + ([horizon_col] if horizon_col else [])
+    """Raw additive-model forecast per series of days or times; one group per product."""
     # The fits are CPU-bound while their input is small, so adaptive execution
     # would coalesce the shuffle into very few tasks; an explicit hash
     # partitioning on the series key keeps them spread (and the grouping
     # reuses it without another shuffle).
     parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (daily.select(*cols)
+    return (hourly_observations(daily, horizon_col)
                  .repartition(parts, *SERIES)
                  .groupBy(*SERIES)
                  .applyInPandas(_additive_group(horizon_col, horizon), RAW_SCHEMA))

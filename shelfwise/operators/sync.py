@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import json_bool, json_int, json_string
@@ -52,9 +52,9 @@ def read_external_snapshot(sources: DataFrame, external_sales: DataFrame,
             external_inventory.join(tenants, "user_id", "left_semi"))
 
 
-def usable_sales(snapshot: DataFrame) -> DataFrame:
-    return snapshot.where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull()
-                          & F.col("timestamp").isNotNull())
+def is_usable_sale() -> Column:
+    """Whether a snapshot row has all the columns that stored sales require."""
+    return F.col("product_id").isNotNull() & F.col("quantity").isNotNull() & F.col("timestamp").isNotNull()
 
 
 def sync_sales(sales: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,8 +63,7 @@ def sync_sales(sales: DataFrame, snapshot: DataFrame) -> tuple[DataFrame, DataFr
     Returns the merged sales (with origin and source id) and the quarantined
     snapshot rows that lack a required column.
     """
-    usable = usable_sales(snapshot)
-    bad = snapshot.join(usable.select("user_id", "id"), ["user_id", "id"], "left_anti")
+    usable, bad = snapshot.where(is_usable_sale()), snapshot.where(~is_usable_sale())
     synced = usable.select("user_id").distinct()
     kept = (sales.join(synced, "user_id", "left_anti")
                  .select("user_id", F.col("transaction_id").alias("source_id"), F.lit("kept").alias("origin"),

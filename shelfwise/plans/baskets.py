@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import as_of_lit
 from shelfwise.operators import baskets as B
+from shelfwise.operators import bundles as BU
 from shelfwise.session import run_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
@@ -108,3 +109,10 @@ WHERE rank <= 10
 TOP_RULES_SQL = """
 SELECT user_id, rank, antecedents, consequents, confidence FROM (""" + SELECT_RULES_SQL + """) WHERE rank <= 5
 """
+
+
+def multi_product_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought along with a combination of two or more others, which one-to-one rules can't show."""
+    t = Tables(spark, root)
+    baskets = sinks.stored(B.time_baskets(t.sales_transactions, t.tenants), run_dir(spark, "time_baskets"))
+    return BU.multi_product_rules(baskets)

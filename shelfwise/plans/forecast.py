@@ -87,12 +87,18 @@ def low_stock_alerts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_demand_job(spark: SparkSession, root: str) -> DataFrame:
-    """Raw additive-model forecast, 30 days after each product's last observed day."""
-    return FC.forecast_demand(active_daily(Tables(spark, root)), 30, "additive")
+    """Raw forecast of the units of one sale time, 30 days after each product's last sale.
+
+    It learns from exact sale times, so it knows the time of day, and predicts for that of
+    the last sale. Stored forecasts count the units of whole days instead.
+    """
+    t = Tables(spark, root)
+    return FC.forecast_demand(D.demand_by_timestamp(active_tenant_rows(t.sales_transactions, t.tenants)), 30, "additive")
 
 
 def finalize_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    return FC.finalize_forecast(forecast_demand_job(spark, root))
+    """Stored predictions of the units of each day, 30 days after each product's last day with sales."""
+    return FC.finalize_forecast(FC.forecast_demand(active_daily(Tables(spark, root)), 30, "additive"))
 
 
 def product_forecast_job(spark: SparkSession, root: str, user_id: int | None = None, product_id: str | None = None,

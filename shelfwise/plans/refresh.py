@@ -59,8 +59,8 @@ def refresh_cycle(spark: SparkSession, root: str, cycle: int, out: str) -> DataF
                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("alerts"))]
     if cycle % 5 == 0:
         baskets = B.time_baskets(sales, tenants)
-        rules = B.select_rules(B.pair_rules(B.frequent_itemsets(baskets), baskets)).withColumn(
-            "created_at", as_of_lit())
+        rules = store.write("mined_rules", B.select_rules(B.pair_rules(B.frequent_itemsets(baskets), baskets)).withColumn(
+            "created_at", as_of_lit()))
         sinks.replace_tenant_rows(rules, f"{out}/association_rules")
         counts.append(rules.groupBy("user_id").agg(F.count(F.lit(1)).alias("rules")))
     result = tenants.select(F.col("id").alias("user_id"))

@@ -64,9 +64,10 @@ def replace_tenant_rows(df: DataFrame, path: str, tenant_col: str = "user_id") -
 
     The table is partitioned by tenant and written with dynamic partition
     overwrite, so only partitions that receive rows are replaced. A tenant
-    absent from ``df`` (for example one with no new result) is never touched.
+    absent from ``df`` (for example one with no new result) is never touched. Rows are
+    rebalanced, so that small tenants get one file and a large one is written by several tasks.
     """
-    (df.repartition(tenant_col)
+    (df.hint("rebalance", tenant_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(tenant_col)

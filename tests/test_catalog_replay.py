@@ -48,7 +48,9 @@ def loop_replay(root, csv_rows):
                 outcomes[(r.request_id, 1)] = "inserted"
         elif r.kind == "product_bulk":
             items = o.get("products") if isinstance(o, dict) else None
-            if not isinstance(items, list) or not items or not all(_ok(i) for i in items):
+            if items == []:
+                continue
+            if not isinstance(items, list) or not all(_ok(i) for i in items):
                 for i in range(max(len(items) if isinstance(items, list) else 0, 1)):
                     outcomes[(r.request_id, i + 1)] = "invalid"
                 continue

@@ -40,6 +40,11 @@ def test_sales_and_inventory_merge(spark):
     assert got == [(1, "external", 10), (2, "kept", 3), (3, "kept", 4)]
     assert sorted(r.id for r in bad.collect()) == [11, 12]
 
+    # An id may repeat in a snapshot: the row that lacks a quantity is still set aside.
+    twice = spark.createDataFrame([(1, 10, "A", 7, T0), (1, 10, "A", None, T0)], SCHEMAS["external_sales"])
+    merged, bad = S.sync_sales(sales, twice)
+    assert merged.where("origin = 'external'").count() == bad.count() == 1
+
     one, two = Decimal("1.00"), Decimal("2.00")
     cat = spark.createDataFrame(
         [(1, "A", "a", None, None, one, two, 5, 1, None, T0, T0),
