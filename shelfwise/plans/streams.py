@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import run_dir
 from shelfwise.sources.tables import read_table, table_path
-from shelfwise.streaming import feed, ingest
+from shelfwise.streaming import feed, ingest, kpis
 
 
 def _dirs(spark: SparkSession, name: str, out: str | None) -> tuple[str, str]:
@@ -36,3 +36,10 @@ def ingest_stock_events_job(spark: SparkSession, root: str, out: str | None = No
     sink, ckpt = _dirs(spark, "ingest_stock_events", out)
     return ingest.ingest_stock_events(spark, table_path(root, "stock_events"),
                                       read_table(spark, root, "products"), sink, ckpt)
+
+
+def live_kpis_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every tenant's KPIs, kept current in a small stored table while the event feed arrives."""
+    sink, ckpt = _dirs(spark, "live_kpis", out)
+    tenants, products, sales = (read_table(spark, root, t) for t in ("tenants", "products", "sales_transactions"))
+    return kpis.live_kpis(spark, table_path(root, "stock_events"), tenants, products, sales, sink, ckpt)

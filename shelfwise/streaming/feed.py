@@ -147,22 +147,23 @@ def stock_level_stream(spark: SparkSession, source: str, products: DataFrame, ou
                        checkpoint: str, options: dict | None = None) -> DataFrame:
     """Live stock per product as streaming state, seeded from the catalog.
 
-    Valid sale and restock events of catalog products are grouped by product
-    and folded into one state row each; every batch appends the changed
-    products' new state. The final table takes each product's latest state,
-    or its catalog stock when no event applied.
+    Two streams follow each other, as Spark takes one stateful pandas step per stream. The
+    first writes the valid sale and restock events of catalog products, each once. The
+    second reads what the first has finished and folds it into one state row per product;
+    every batch appends the changed products' new state. So what is kept grows with the
+    products and the gaps in the feed, not with the messages. The final table takes each
+    product's latest state, or its catalog stock when no event applied.
     """
-    # Spark takes one stateful pandas step per stream, so the built-in de-duplication comes before this one.
-    once = read_event_stream(spark, source, options=options).dropDuplicates(["seq"])
-    events = ev.validate_events(ev.decode_events(once))
+    events = ev.validate_events(ev.decode_events(distinct_feed(read_event_stream(spark, source, options=options))))
     applied = (ev.applied_events(events, products)
                  .select("user_id", F.col("product_id").alias("sku"), "seq", "kind", "quantity",
                          "event_time", "opening_stock"))
-    levels = (applied.groupBy("user_id", "sku")
+    run_to_parquet(applied, f"{out}/events", f"{checkpoint}/events", None)
+    levels = (spark.readStream.schema(applied.schema).parquet(f"{out}/events").groupBy("user_id", "sku")
                      .applyInPandasWithState(_apply_events, LEVEL_SCHEMA, STATE_SCHEMA, "append",
                                              GroupStateTimeout.NoTimeout))
-    run_to_parquet(levels, out, checkpoint, None)
-    latest = (spark.read.parquet(out).groupBy("user_id", "sku")
+    run_to_parquet(levels, f"{out}/levels", f"{checkpoint}/levels", None)
+    latest = (spark.read.parquet(f"{out}/levels").groupBy("user_id", "sku")
                    .agg(F.max_by(F.struct("stock_level", "events_applied", "last_updated"), "events_applied").alias("s")))
     keys = ev.catalog_keys(products)
     return (keys.join(latest, ["user_id", "sku"], "left")

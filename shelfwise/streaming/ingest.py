@@ -12,6 +12,8 @@ of opening stock stays bounded as the stream runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def _batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(name.split("=", 1)[1]) for name in folder_names(spark, folder) if name.startswith("batch="))
 
 
-def _last_committed(spark: SparkSession, out: str) -> int:
+def last_committed(spark: SparkSession, out: str) -> int:
     """The last committed batch, or -1; batches are numbered from 0 and committed in order."""
     return max(_batches(spark, f"{out}/_committed"), default=-1)
 
@@ -63,8 +65,12 @@ def _opening(products: DataFrame, latest: DataFrame | None) -> DataFrame:
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products: DataFrame, out: str,
-                 compact_every: int = 20) -> None:
-    """Apply one micro-batch and commit it; every ``compact_every`` batches also write a snapshot."""
+                 compact_every: int = 20, also: Callable[[int, DataFrame, DataFrame, DataFrame], None] | None = None) -> None:
+    """Apply one micro-batch and commit it; every ``compact_every`` batches also write a snapshot.
+
+    ``also`` gets the batch's number, the opening stock, the changed stock and the new
+    sales before the batch is committed.
+    """
     events = ev.validate_events(ev.decode_events(batch)).persist()
     opening = _opening(products, _latest_stock(spark, out, batch_id - 1))
     part = f"batch={batch_id}"
@@ -77,6 +83,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
                      .select("user_id", "sku", F.col("l.stock_after").alias("current_stock"),
                              F.col("l.event_time").alias("last_updated")))
     changes.write.mode("overwrite").parquet(f"{out}/stock/{part}")
+    if also:
+        written = {name: spark.read.parquet(f"{out}/{name}/{part}") for name in ("stock", "sales")}
+        also(batch_id, opening, written["stock"], written["sales"])
     if compact_every and batch_id % compact_every == compact_every - 1:
         merged = _latest_stock(spark, out, batch_id)
         merged.write.mode("overwrite").parquet(f"{out}/snapshot/{part}")
@@ -86,20 +95,21 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
 
 
 def ingest_stock_events(spark: SparkSession, source: str, products: DataFrame, out: str,
-                        checkpoint: str, options: dict | None = None, compact_every: int = 20) -> DataFrame:
+                        checkpoint: str, options: dict | None = None, compact_every: int = 20,
+                        also: Callable[[int, DataFrame, DataFrame, DataFrame], None] | None = None) -> DataFrame:
     """Run the ingest stream over all available input and return the stock table."""
     stream = distinct_feed(read_event_stream(spark, source, options=options))
     q = (stream.writeStream
-               .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, products, out, compact_every))
+               .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, products, out, compact_every, also))
                .option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
     q.awaitTermination()
     return stock_table(spark, products, out)
 
 
-def stock_table(spark: SparkSession, products: DataFrame, out: str) -> DataFrame:
-    """Current stock per catalog product from all committed batches."""
-    latest = _latest_stock(spark, out, _last_committed(spark, out))
+def stock_table(spark: SparkSession, products: DataFrame, out: str, last: int | None = None) -> DataFrame:
+    """Stock per catalog product after a batch, by default the last committed one."""
+    latest = _latest_stock(spark, out, last_committed(spark, out) if last is None else last)
     keys = ev.catalog_keys(products)
     if latest is None:
         return keys.select("user_id", "sku", F.col("opening_stock").alias("current_stock"),
@@ -112,4 +122,4 @@ def stock_table(spark: SparkSession, products: DataFrame, out: str) -> DataFrame
 
 def committed_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """Rows of one output (sales, movements, rejected) from committed batches only."""
-    return spark.read.parquet(f"{out}/{name}").where(F.col("batch") <= _last_committed(spark, out)).drop("batch")
+    return spark.read.parquet(f"{out}/{name}").where(F.col("batch") <= last_committed(spark, out)).drop("batch")

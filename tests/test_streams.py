@@ -1,5 +1,6 @@
 """Streams equal their batch twins and resume from checkpoints without repeats."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import events as ev
 from shelfwise.sources.tables import read_table, table_path
-from shelfwise.streaming import feed, ingest
+from shelfwise.streaming import feed, ingest, kpis
 from tests.oracle import rows_of
 
 
@@ -81,6 +82,34 @@ def test_many_batches_equal_batch(spark, small_root, tmp_path):
     assert ingest.committed_table(spark, out, "sales").count() == ev.sales_from_events(events).count()
 
 
+def test_kpis_after_every_batch_and_a_restart(spark, small_root, tmp_path):
+    src, later = _split_feed(tmp_path, small_root), tmp_path / "part-2.parquet"
+    shutil.move(f"{src}/part-2.parquet", later)
+    tables = [read_table(spark, small_root, t) for t in ("tenants", "products", "sales_transactions")]
+    out, ckpt, as_of = str(tmp_path / "out"), str(tmp_path / "ck"), dt.datetime(2026, 4, 1)
+    for files in (2, 3):
+        got = kpis.live_kpis(spark, src, *tables, out, ckpt, as_of, {"maxFilesPerTrigger": "1"})
+        assert ingest.last_committed(spark, out) == files - 1
+        for batch in range(files):
+            assert rows_of(kpis.stored_kpis(spark, out, batch, as_of)) == rows_of(kpis.kpis_anew(spark, *tables, out, batch, as_of))
+        if files == 2:
+            shutil.copy(later, src)
+    assert got.count() == tables[0].count() and got.agg(F.sum("sales_last_24h")).first()[0] > tables[2].where("timestamp >= '2026-03-31'").count()
+    # Asking for another time computes the figures anew.
+    now = kpis.live_kpis(spark, src, *tables, out, ckpt)
+    assert rows_of(now) == rows_of(kpis.kpis_anew(spark, *tables, out, 2, kpis.AS_OF)) != rows_of(got)
+
+
+def test_stock_state_does_not_grow_with_messages(spark, small_root, tmp_path):
+    src = _split_feed(tmp_path, small_root)
+    products = read_table(spark, small_root, "products")
+    got = feed.stock_level_stream(spark, src, products, str(tmp_path / "lv"), str(tmp_path / "ck"), {"maxFilesPerTrigger": "1"})
+    again = feed.stock_level_stream(spark, src, products, str(tmp_path / "lv"), str(tmp_path / "ck"))
+    assert rows_of(got) == rows_of(again)
+    kept = sum(spark.read.format("statestore").load(f"{tmp_path}/ck/{part}").count() for part in ("events", "levels"))
+    assert kept < 2 * got.where("events_applied > 0").count() + 100
+
+
 def test_seen_positions_are_kept_as_ranges():
     import pandas as pd
 
