@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.operators import events as ev
@@ -46,7 +47,11 @@ def read_event_stream(spark: SparkSession, path: str | None = None, fmt: str = "
         return raw.select(broker_seq(F.col("partition"), F.col("offset")).alias("seq"),
                           F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
                           F.col("value").cast("string").alias("value"))
-    reader = spark.readStream.schema(SCHEMAS["stock_events"]).format(fmt).options(**(options or {}))
+    return watch(spark, spark.readStream.schema(SCHEMAS["stock_events"]).format(fmt).options(**(options or {})), path)
+
+
+def watch(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
+    """Stream a folder of files, or a single file."""
     if "*" not in path and is_file(spark, path):
         # A single stored file: watch its folder, limited to that file name.
         folder, name = path.rstrip("/").rsplit("/", 1)
@@ -87,6 +92,11 @@ def distinct_feed(stream: DataFrame, broker: bool = False) -> DataFrame:
                                           GroupStateTimeout.NoTimeout))
 
 
+def read_events_once(spark: SparkSession, source: str | None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """The messages of a folder or, with ``fmt="kafka"``, of a topic, each once."""
+    return distinct_feed(read_event_stream(spark, source, fmt, options), broker=fmt == "kafka")
+
+
 def run_to_parquet(df: DataFrame, out: str, checkpoint: str, name: str) -> None:
     """Process all available input into an exactly-once Parquet sink, then stop."""
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -96,15 +106,15 @@ def run_to_parquet(df: DataFrame, out: str, checkpoint: str, name: str) -> None:
     q.awaitTermination()
 
 
-def raw_event_feed(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def raw_event_feed(spark: SparkSession, source: str | None, out: str, checkpoint: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Stream the raw feed once per seq into ``out``; return the sink as a table."""
-    run_to_parquet(distinct_feed(read_event_stream(spark, source)), out, checkpoint, None)
+    run_to_parquet(read_events_once(spark, source, fmt, options), out, checkpoint, None)
     return spark.read.parquet(out)
 
 
-def streaming_sales_feed(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+def streaming_sales_feed(spark: SparkSession, source: str | None, out: str, checkpoint: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Append a sales row per valid SALE event, each written once across restarts."""
-    events = ev.validate_events(ev.decode_events(distinct_feed(read_event_stream(spark, source))))
+    events = ev.validate_events(ev.decode_events(read_events_once(spark, source, fmt, options)))
     run_to_parquet(ev.sales_from_events(events), out, checkpoint, None)
     return spark.read.parquet(out)
 
@@ -143,8 +153,8 @@ def _apply_events(key, batches, state):
                         "events_applied": [applied], "last_seq": [last_seq], "last_updated": [last_time]})
 
 
-def stock_level_stream(spark: SparkSession, source: str, products: DataFrame, out: str,
-                       checkpoint: str, options: dict | None = None) -> DataFrame:
+def stock_level_stream(spark: SparkSession, source: str | None, products: DataFrame, out: str,
+                       checkpoint: str, options: dict | None = None, fmt: str = "parquet") -> DataFrame:
     """Live stock per product as streaming state, seeded from the catalog.
 
     Two streams follow each other, as Spark takes one stateful pandas step per stream. The
@@ -154,7 +164,7 @@ def stock_level_stream(spark: SparkSession, source: str, products: DataFrame, ou
     products and the gaps in the feed, not with the messages. The final table takes each
     product's latest state, or its catalog stock when no event applied.
     """
-    events = ev.validate_events(ev.decode_events(distinct_feed(read_event_stream(spark, source, options=options))))
+    events = ev.validate_events(ev.decode_events(read_events_once(spark, source, fmt, options)))
     applied = (ev.applied_events(events, products)
                  .select("user_id", F.col("product_id").alias("sku"), "seq", "kind", "quantity",
                          "event_time", "opening_stock"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import events as ev
 from shelfwise.session import folder_names
-from shelfwise.streaming.feed import distinct_feed, read_event_stream
+from shelfwise.streaming.feed import read_events_once
 
 
 def _batches(spark: SparkSession, folder: str) -> list[int]:
@@ -64,6 +64,16 @@ def _opening(products: DataFrame, latest: DataFrame | None) -> DataFrame:
                         F.coalesce("current_stock", "opening_stock").alias("current_stock")))
 
 
+def opening_stock(spark: SparkSession, products: DataFrame, out: str, last: int) -> DataFrame:
+    """The catalog with its stock after a batch."""
+    return _opening(products, _latest_stock(spark, out, last))
+
+
+def commit(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Mark a batch as finished; until then readers leave out what it wrote."""
+    spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(f"{out}/_committed/batch={batch_id}")
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products: DataFrame, out: str,
                  compact_every: int = 20, also: Callable[[int, DataFrame, DataFrame, DataFrame], None] | None = None) -> None:
     """Apply one micro-batch and commit it; every ``compact_every`` batches also write a snapshot.
@@ -72,7 +82,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
     sales before the batch is committed.
     """
     events = ev.validate_events(ev.decode_events(batch)).persist()
-    opening = _opening(products, _latest_stock(spark, out, batch_id - 1))
+    opening = opening_stock(spark, products, out, batch_id - 1)
     part = f"batch={batch_id}"
     ev.rejected_events(events).write.mode("overwrite").parquet(f"{out}/rejected/{part}")
     ev.sales_from_events(events).write.mode("overwrite").parquet(f"{out}/sales/{part}")
@@ -89,16 +99,18 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
     if compact_every and batch_id % compact_every == compact_every - 1:
         merged = _latest_stock(spark, out, batch_id)
         merged.write.mode("overwrite").parquet(f"{out}/snapshot/{part}")
-    spark.range(1).select(F.lit(batch_id).alias("batch")).write.mode("overwrite").parquet(
-        f"{out}/_committed/{part}")
+    commit(spark, out, batch_id)
     events.unpersist()
 
 
-def ingest_stock_events(spark: SparkSession, source: str, products: DataFrame, out: str,
-                        checkpoint: str, options: dict | None = None, compact_every: int = 20,
+def ingest_stock_events(spark: SparkSession, source: str | None, products: DataFrame, out: str,
+                        checkpoint: str, options: dict | None = None, compact_every: int = 20, fmt: str = "parquet",
                         also: Callable[[int, DataFrame, DataFrame, DataFrame], None] | None = None) -> DataFrame:
-    """Run the ingest stream over all available input and return the stock table."""
-    stream = distinct_feed(read_event_stream(spark, source, options=options))
+    """Run the ingest stream over all available input and return the stock table.
+
+    ``fmt="kafka"`` reads a topic, which ``options`` names with its servers.
+    """
+    stream = read_events_once(spark, source, fmt, options)
     q = (stream.writeStream
                .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, products, out, compact_every, also))
                .option("checkpointLocation", checkpoint)

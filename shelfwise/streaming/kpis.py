@@ -54,8 +54,8 @@ def stored_kpis(spark: SparkSession, out: str, batch: int, as_of: dt.datetime) -
     return spark.read.parquet(folder) if "_SUCCESS" in folder_names(spark, folder) else None
 
 
-def live_kpis(spark: SparkSession, source: str, tenants: DataFrame, products: DataFrame, sales: DataFrame, out: str, checkpoint: str,
-              as_of: dt.datetime | None = None, options: dict | None = None) -> DataFrame:
+def live_kpis(spark: SparkSession, source: str | None, tenants: DataFrame, products: DataFrame, sales: DataFrame, out: str, checkpoint: str,
+              as_of: dt.datetime | None = None, options: dict | None = None, fmt: str = "parquet") -> DataFrame:
     """Run the ingest stream over all available input with its KPI table, and return the latest figures.
 
     There is one row per tenant: products, units in stock, sales in the 24 hours before
@@ -72,7 +72,7 @@ def live_kpis(spark: SparkSession, source: str, tenants: DataFrame, products: Da
             before = kpis_anew(spark, tenants, products, sales, out, batch - 1, as_of)
         keep(batch, changed_kpis(before, opening, changes, sold, as_of))
 
-    ingest.ingest_stock_events(spark, source, products, out, checkpoint, options, also=update)
+    ingest.ingest_stock_events(spark, source, products, out, checkpoint, options, fmt=fmt, also=update)
     last = ingest.last_committed(spark, out)
     if (latest := stored_kpis(spark, out, last, as_of)) is None:
         keep(last, kpis_anew(spark, tenants, products, sales, out, last, as_of))
