@@ -112,7 +112,7 @@ def fit(stats: DataFrame, labels: DataFrame, label_col: str = "quality") -> Mode
     spread = stats.agg(*[f(F.get("stats", F.lit(i))).alias(f"{k}{i}") for i in range(n) for k, f in (("m", F.mean), ("s", F.stddev_pop))]).first()
     mean, scale = (np.array([spread[f"{k}{i}"] or 0.0 for i in range(n)]) for k in "ms")
     scale = np.maximum(scale, 1e-6)
-    known = written(stats.join(training_labels(labels, label_col), "id").select("stats", "label").coalesce(SUMMERS), "labelled-statistics")
+    known = written(stats.join(training_labels(labels, label_col), "id").select("stats", "label"), "labelled-statistics")
 
     def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES + 1, FEATURES + 2))
@@ -122,7 +122,7 @@ def fit(stats: DataFrame, labels: DataFrame, label_col: str = "quality") -> Mode
         yield pa.record_batch([pa.array(range(FEATURES + 1), pa.int32()), pa.array(total.tolist())], names=["i", "row"])
 
     sums = np.zeros((FEATURES + 1, FEATURES + 2))
-    for r in known.mapInArrow(equations, "i int, row array<double>").toLocalIterator():  # SUMMERS matrices at most
+    for r in known.coalesce(SUMMERS).mapInArrow(equations, "i int, row array<double>").toLocalIterator():  # SUMMERS matrices at most
         sums[r.i] += r.row
     if not sums.any():
         return Model(mean, scale, np.zeros(FEATURES + 1), np.zeros(1), np.full(1, 0.5))
@@ -160,7 +160,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that score ``threshold`` or more, with all their columns."""
+    """The documents that score ``threshold`` or more, with all their columns; the rules are those of :func:`score_documents`."""
     model = fit(text_statistics(docs, id_col, text_col), labels)
 
     @F.arrow_udf("double")
