@@ -1,8 +1,8 @@
 """Removal of documents whose text another document repeats.
 
 Texts are equal when they match after every run of white space became one blank.
-A first pass files a digest of each text in a counting Bloom filter of fixed size and
-keeps the slots that were hit twice or more. In a second pass only documents all of
+A first pass files a digest of each text in a counting Bloom filter, sized by the number
+of documents up to a limit, and keeps the slots that were hit twice or more. In a second pass only documents all of
 whose slots are among those can have a copy: they alone are shuffled and grouped, and
 the rest pass straight through. A full filter sends more rows to the shuffle but never
 changes a result.
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import written
 
-#: Slots of the filter. It is sent to every executor, as 16 bytes for each 64 slots at most.
-FILTER_SLOTS = 1 << 24
+#: Slots of the filter for each document, and at most. The slots hit twice are sent to every
+#: executor, as 16 bytes for each 64 slots at most: 32 MB.
+SLOTS_EACH, MOST_SLOTS = 8, 1 << 27
 
 
 def text_digest(text: Column) -> Column:
@@ -28,7 +29,11 @@ def _slots(digest: Column, slots: int) -> list[Column]:
     return [F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(slots)) for seed in (1, 2)]
 
 
-def repeated_slots(digests: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
+def filter_slots(digests: DataFrame) -> int:
+    return min(MOST_SLOTS, 1 << max(16, (SLOTS_EACH * digests.count()).bit_length()))
+
+
+def repeated_slots(digests: DataFrame, slots: int) -> DataFrame:
     """The filter: ``word, bits`` with a set bit for each slot that two or more rows hit."""
     hits = digests.select(F.explode(F.array(*_slots(F.col("digest"), slots))).alias("slot"))
     return (hits.groupBy("slot").count().where("count > 1")
@@ -49,7 +54,7 @@ def _flagged(rows: DataFrame, filter_words: DataFrame, slots: int) -> DataFrame:
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                slots: int = FILTER_SLOTS) -> DataFrame:
+                slots: int | None = None) -> DataFrame:
     """Which document of each group of equal texts stays.
 
     Returns one row per document: its id, ``keep_id`` (the smallest id of the group),
@@ -59,6 +64,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     digests = written(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"),
                                   F.monotonically_increasing_id().alias("row")), "text-digests")
+    slots = slots or filter_slots(digests)
     rows = _flagged(digests, repeated_slots(digests, slots), slots)
     group = (rows.where("maybe").groupBy("digest")
                  .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"),
@@ -72,12 +78,13 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                slots: int = FILTER_SLOTS) -> DataFrame:
+                slots: int | None = None) -> DataFrame:
     """The documents without those whose text a document with a smaller id has.
 
     All columns stay as they are; the rules are those of :func:`find_copies`.
     """
     digests = written(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")), "text-digests")
+    slots = slots or filter_slots(digests)
     words = repeated_slots(digests, slots)
     kept = (_flagged(digests, words, slots).where("maybe").groupBy("digest")
             .agg(F.min(F.struct(F.col("id").isNull(), "id")).alias("first"))

@@ -87,7 +87,7 @@ def test_exact_copies(spark, texts):
     groups = defaultdict(list)
     for i, t in texts:
         groups[re.sub("[\x20\x09-\x0D]+", " ", t or "")].append(i)
-    for slots in (exact_copies.FILTER_SLOTS, 64):  # the second filter is full
+    for slots in (None, 64):  # the second filter is full
         got = exact_copies.find_copies(frame(spark, texts), slots=slots).collect()
         assert len(got) == len(texts) and sum(r.kept for r in got) == len(groups)
         for r in got:
@@ -98,6 +98,14 @@ def test_exact_copies(spark, texts):
         assert kept.columns == frame(spark, []).columns and kept.count() == len(groups)
 
 
+def test_most_texts_without_a_copy_stay_out_of_the_shuffle(spark):
+    draw = random.Random(14)
+    rows = [(i, sentence(draw, 8)) for i in range(20_000)]
+    digests = frame(spark, [*rows, (20_000, rows[0][1])]).select(exact_copies.text_digest(F.col("text")).alias("digest"))
+    slots = exact_copies.filter_slots(digests)
+    assert 2 <= exact_copies._flagged(digests, exact_copies.repeated_slots(digests, slots), slots).where("maybe").count() < 0.05 * len(rows)
+
+
 def test_near_copies(spark, texts):
     draw = random.Random(5)
     base = sentence(draw, 400).split()
@@ -152,7 +160,7 @@ def test_benchmark_leaks(spark, texts):
         w = words(t)
         for k in range(max(1, len(w) - 9) if w else 0):
             runs[tuple(w[k:k + 10])].add(i)
-    for bits in (benchmark_leaks.FILTER_BITS, 64):  # the second bit set is full
+    for bits in (None, 64):  # the second bit set is full
         got = benchmark_leaks.find_leaks(frame(spark, texts), benchmark, bits=bits).collect()
         expected = []
         for i, t in texts:
