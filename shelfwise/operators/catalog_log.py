@@ -235,6 +235,28 @@ def _replay_sorted(batches):
     yield _replay_frame(records + close_group())
 
 
+def coupled_skus(imports: DataFrame) -> DataFrame:
+    """Groups of SKUs that imports of ``user_id, request_id, sku`` name together, directly or through others.
+
+    Returns ``user_id, sku, together``, a number for each group. Every round takes the
+    smallest number along an import and then along the number found so far, so long chains
+    of imports take few rounds.
+    """
+    spark = imports.sparkSession
+    keep = lambda df: stored(df, run_dir(spark, "coupled_skus"))
+    members = keep(imports.select("user_id", "request_id", "sku", F.xxhash64("user_id", "sku").alias("node")).distinct())
+    state = lambda df: df.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()[0]
+    roots = members.select("node", F.col("node").alias("root")).distinct()
+    before, now = None, state(roots)
+    while now != before:
+        smallest = members.join(roots, "node").groupBy("request_id").agg(F.min("root").alias("smallest"))
+        nearer = members.join(smallest, "request_id").groupBy("node").agg(F.min("smallest").alias("root"))
+        further = nearer.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        roots = keep(nearer.join(further, "root").select("node", F.least("root", "next").alias("root")))
+        before, now = now, state(roots)
+    return members.select("user_id", "sku", "node").distinct().join(roots, "node").select("user_id", "sku", F.col("root").alias("together"))
+
+
 def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str],
                    stock_changes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply catalog requests of the given kinds in order; return (final catalog, outcomes).
@@ -257,15 +279,14 @@ def replay_catalog(products: DataFrame, requests: DataFrame, kinds: set[str],
                              "created_at", "updated_at"))
     rows = (items.withColumnRenamed("requested_at", "created_at").withColumn("updated_at", F.col("created_at"))
                  .unionByName(seeds))
-    # Only a bulk import that aborts on any duplicate couples different SKUs. The
-    # SKUs that such imports of a tenant name replay together; every other SKU
-    # replays on its own, so a busy tenant spreads over many groups.
-    coupled = (items.where((F.col("op") == "bulk") & ~F.col("skip") & F.col("valid"))
-                    .select("user_id", "sku").distinct().withColumn("coupled", F.lit(True)))
+    # Only a bulk import that aborts on any duplicate couples different SKUs. SKUs
+    # that such imports link replay together; every other SKU replays on its own,
+    # so a busy tenant spreads over many groups.
+    coupled = coupled_skus(items.where((F.col("op") == "bulk") & ~F.col("skip") & F.col("valid")))
     rows = (rows.join(coupled, ["user_id", "sku"], "left")
-                .withColumn("replay_group", F.when(F.col("coupled") | F.col("sku").isNull(), "")
-                                             .otherwise(F.concat(F.lit("="), "sku")))
-                .drop("coupled"))
+                .withColumn("replay_group", F.when(F.col("sku").isNull(), "").otherwise(
+                    F.coalesce(F.concat(F.lit("#"), "together"), F.concat(F.lit("="), "sku"))))
+                .drop("together"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     replay = (rows.repartition(parts, "user_id", "replay_group")
                   .sortWithinPartitions("user_id", "replay_group", F.col("op") != "seed", "request_id", "position")

@@ -1,12 +1,13 @@
 """The catalog request replay equals a request-by-request loop over the same log."""
 
+import datetime as dt
 import json
 
 import pandas as pd
 import pytest
 
 from shelfwise.operators import catalog_log as CL
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.tables import SCHEMAS, Tables
 from tests.conftest import data_root
 
 REQUIRED = ("sku", "product_name", "cost_price", "sell_price")
@@ -128,3 +129,22 @@ def test_csv_files_match_upload_parsing(spark, tmp_path):
     a, b = rows
     assert (str(a.cost_price), str(a.sell_price), a.current_stock, a.min_stock_level) == ("1.50", "2.50", None, 3)
     assert (a.warehouse, b.cost_price, b.current_stock, b.min_stock_level) == ("", None, 7, None)
+
+
+def test_only_linked_imports_replay_together(spark):
+    chain = [(1, i, sku) for i in range(30) for sku in (f"S{i}", f"S{i + 1}")]
+    imports = spark.createDataFrame([*chain, (1, 90, "A"), (1, 90, "B"), (2, 91, "S3"), (2, 91, "A")], "user_id long, request_id long, sku string")
+    groups = {}
+    for r in CL.coupled_skus(imports).collect():
+        groups.setdefault(r.together, set()).add((r.user_id, r.sku))
+    assert sorted(groups.values(), key=len) in ([{(1, "A"), (1, "B")}, {(2, "S3"), (2, "A")}, {(1, f"S{i}") for i in range(31)}],
+                                                [{(2, "S3"), (2, "A")}, {(1, "A"), (1, "B")}, {(1, f"S{i}") for i in range(31)}])
+
+
+def test_a_bulk_request_without_items_gives_no_outcome(spark):
+    # Payloads made up for the test.
+    when = dt.datetime(2026, 5, 1)
+    requests = spark.createDataFrame([(1, 1, "product_bulk", when, '{"products": []}'), (2, 1, "product_bulk", when, '{"products": 5}'), (3, 1, "product_bulk", when, "{")],
+                                     SCHEMAS["change_requests"])
+    _, outcomes = CL.replay_catalog(spark.createDataFrame([], SCHEMAS["products"]), requests, {"product_bulk"})
+    assert sorted((r.request_id, r.position, r.outcome) for r in outcomes.collect()) == [(2, 1, "invalid"), (3, 1, "invalid")]
