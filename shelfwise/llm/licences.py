@@ -1,9 +1,9 @@
 """Licences of files, from their own notices or from the licence file nearest above them.
 
-Each line of a file, together with the next two lines, is compared with notice
-templates: the score is the cosine of a template's sparse TF-IDF vector with the part of it
-that stands close together in the lines. Other words around a notice don't lower it. Document
-frequencies are counted over all files. A file without a notice of its own takes the licence of the nearest
+The words of a file are compared with notice templates: the score is the cosine of a
+template's sparse TF-IDF vector with the part of it that stands close together in the file.
+Neither line breaks nor other words around a notice lower it. Document frequencies are
+counted over all files. A file without a notice of its own takes the licence of the nearest
 directory above it that holds a licence file.
 """
 
@@ -36,10 +36,17 @@ TEMPLATES = {
                 "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
                 "as published by the Free Software Foundation; either version 2 of the License"],
     "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
-                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+                 "is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 "is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+                 "as published by the Free Software Foundation; either version 2.1 of the License"],
     "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
                  "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms are permitted"],
+    "BSD-3-Clause": ["may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
@@ -49,9 +56,9 @@ TEMPLATES = {
     "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     RESERVED: ["All rights reserved."],
 }
+#: What stands before a licence's identifier in files that name it so.
+TAG = "SPDX-License-Identifier: "
 SIMILARITY = 0.8
-#: Lines that a notice may span.
-LINES = 3
 #: The conditions of a Creative Commons licence form one word with what they follow.
 WORD = re.compile(r"by(?:[- ](?:nc|nd|sa))+(?![a-z0-9])|attribution(?:-[a-z]+)+|[a-z0-9.]*[a-z0-9]")
 LICENCE_FILE = r"^(?i)(licen[cs]e|copying|notice)([.-].*)?$"
@@ -70,12 +77,12 @@ class Template(NamedTuple):
 
 
 def _template(licence: str, text: str, idf: Mapping[str, float], unseen: float) -> Template:
-    found = words(text)
+    found, tag = words(text), text.startswith(TAG)
     squares = {w: (n * idf.get(w, unseen)) ** 2 for w, n in Counter(found).items()}
     weight = sum(squares.values()) or 1.0
     # Another version is another licence, and a phrase of few words says something else without one of them.
-    fixed = {w for w in squares if w[0].isdigit() or len(found) <= 3}
-    return Template(licence, {w: x / weight for w, x in squares.items()}, weight, 2 * len(found), fixed)
+    fixed = {w for w in squares if w[0].isdigit() or len(found) <= 3 or tag}
+    return Template(licence, {w: x / weight for w, x in squares.items()}, weight, len(found) * (1 if tag else 2), fixed)
 
 
 def contained(template: Template, line: list[str], held: set[str]) -> float:
@@ -98,27 +105,40 @@ def contained(template: Template, line: list[str], held: set[str]) -> float:
     return round(sqrt(min(best, 1.0)), 9)
 
 
-def best_notice(text: str, templates: list[Template], similarity: float, rare: re.Pattern) -> tuple[str | None, float]:
-    """The licence whose template some lines of a text hold best, and the score; of equals the longest."""
+def telling_words(template: Template, similarity: float) -> set[str]:
+    """Words of which a text needs at least one to hold a template."""
+    if template.fixed:
+        return {max(template.fixed, key=lambda w: (template.shares[w], w))}
+    needed, left = set(), 1.0
+    for w, x in sorted(template.shares.items(), key=lambda i: (-i[1], i[0])):
+        if sqrt(max(left, 0)) < similarity:
+            break
+        needed.add(w)
+        left -= x
+    return needed
+
+
+def surroundings(found: list[str], telling: set[str], reach: int) -> Iterator[list[str]]:
+    """The telling words with ``reach`` words on both sides, in one piece where these overlap."""
+    start = end = 0
+    for i, w in enumerate(found):
+        if w in telling:
+            if i - reach > end:
+                if end:
+                    yield found[start:end]
+                start = i - reach
+            end = i + reach + 1
+    if end:
+        yield found[start:end]
+
+
+def best_notice(text: str, templates: list[Template], similarity: float, telling: set[str]) -> tuple[str | None, float]:
+    """The licence whose template a text holds best, and the score; of equals the longest."""
     best = (False, 0.0, 0.0, "")
-    lower = text.lower()
-    done = 0
-    for hit in rare.finditer(lower):
-        if hit.start() < done:
-            continue
-        first = lower.rfind("\n", 0, hit.start()) + 1
-        done = lower.find("\n", hit.start()) + 1 or len(lower) + 1
-        before = lower.rfind("\n", 0, max(first - 1, 0)) + 1
-        for start in {first, before}:
-            end = start
-            for _ in range(LINES):
-                end = lower.find("\n", end) + 1 or len(lower)
-                if end == len(lower):
-                    break
-            line = words(lower[start:end])
-            held = set(line)
-            best = max(best, *((t.licence != RESERVED and score >= similarity, score, t.weight, t.licence)
-                               for t in templates for score in [contained(t, line, held)]))
+    for near in surroundings(words(text), telling, max((t.stretch for t in templates), default=0)):
+        held = set(near)
+        best = max(best, *((t.licence != RESERVED and score >= similarity, score, t.weight, t.licence)
+                           for t in templates for score in [contained(t, near, held)]))
     return (best[3] if best[1] >= similarity else None), best[1]
 
 
@@ -138,26 +158,16 @@ def document_frequencies(files: DataFrame, terms: set[str]) -> tuple[dict[str, i
 
 def find_notices(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, similarity: float = SIMILARITY) -> DataFrame:
     """``path`` of each file with the ``licence`` its own text states, or null, and the ``score``."""
-    notices = [(name, t) for name, texts in templates.items() for t in texts]
+    notices = [(name, t) for name, texts in templates.items() for t in (*texts, TAG + name)]
     seen, n = document_frequencies(files, {w for _, t in notices for w in words(t)})
     idf = {w: log((1 + n) / (1 + k)) + 1 for w, k in seen.items()}
     unseen = log(1 + n) + 1
     known = [_template(name, t, idf, unseen) for name, t in notices]
-    # A text cannot reach the similarity without one of the terms that make up most of a template.
-    needed = set()
-    for t in known:
-        left = 1.0
-        for w, x in sorted(t.shares.items(), key=lambda i: -i[1]):
-            if sqrt(max(left, 0)) < similarity:
-                break
-            needed.add(w)
-            left -= x
-    pattern = "|".join(map(re.escape, sorted(needed, key=len, reverse=True)))
+    telling = set().union(*(telling_words(t, similarity) for t in known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare = re.compile(rf"(?<![a-z0-9])(?:{pattern})(?![a-z0-9])")
         for batch in small(batches):
-            found = [best_notice(t.as_py() or "", known, similarity, rare) for t in single(batch, "text")]
+            found = [best_notice(t.as_py() or "", known, similarity, telling) for t in single(batch, "text")]
             yield pa.record_batch([single(batch, "path"), pa.array([a for a, _ in found], pa.string()),
                                    pa.array([s for _, s in found], pa.float64())], names=["path", "licence", "score"])
 

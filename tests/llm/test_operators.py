@@ -237,6 +237,33 @@ def test_licences_amid_other_words_in_a_large_table(spark):
     assert {r.path: r.licence for r in got} == {f"{i}.txt": name for i, (_, name) in enumerate(cases)}
 
 
+def test_common_licence_headers(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+           "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. ")
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    headers = [
+        ("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + "Neither the name of the University nor the names of its contributors may be used to endorse or promote "
+                                "products derived from this software without specific prior written permission."),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+                "above copyright notice and this permission notice appear in all copies."),
+        ("AGPL-3.0", gnu.format("program", ":", "Affero General", 3)), ("LGPL-2.1", gnu.format("library", ";", "Lesser General", 2.1)),
+        ("LGPL-3.0", gnu.format("library", ":", "Lesser General", 3)), ("GPL-2.0", gnu.format("program", ";", "General", 2)),
+        ("GPL-3.0", gnu.format("program", ":", "General", 3)),
+        *((name, f"SPDX-License-Identifier: {name}") for name in ("MIT", "Apache-2.0", "BSD-2-Clause", "LGPL-2.1", "CC-BY-NC-4.0", "ISC"))]
+    draw, files, expected = random.Random(5), [], {}
+    for i, (name, text) in enumerate(headers):
+        split = text.split(" ")
+        size = -(-len(split) // 6)
+        wrapped = "/*\n" + "\n".join(" * " + " ".join(split[at:at + size]) for at in range(0, len(split), size)) + "\n */\n"
+        for j, own in enumerate((text, wrapped + sentence(draw, 80))):
+            files.append((f"d/{i}-{j}.c", own))
+            expected[f"d/{i}-{j}.c"] = name
+    files += [("d/LICENSE", "Released under the MIT License."), *((f"more/{i}", sentence(draw, 30)) for i in range(300))]
+    got = licences.scan_licences(spark.createDataFrame(files, "path string, text string")).where("path LIKE 'd/%.c'").collect()
+    assert {r.path: r.licence for r in got} == expected
+
+
 @pytest.mark.parametrize("module, column", [(quality, "quality"), (toxicity, "toxic")])
 def test_classifiers_on_held_out_rows(spark, module, column):
     draw = random.Random(11)
