@@ -163,6 +163,7 @@ def stock_ledger(events: DataFrame, products: DataFrame, chunk: int = 1 << 20, o
     c_prev = F.least(zero, F.coalesce(F.col("prior_min"), zero),
                      F.coalesce(F.col("offset") + F.col("lmin_prev"), zero))
     return joined.select(*order, "user_id", F.col("product_id").alias("sku"), "kind", "quantity",
+                         (p - F.col("d") - c_prev).cast("int").alias("stock_before"),
                          (p - c_now).cast("int").alias("stock_after"),
                          (sale & (p < c_prev)).alias("floored"),
                          "event_time", "product_name")

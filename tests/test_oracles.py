@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfwise.plans import baskets, changes, demand, forecast, reports, valuation
+from shelfwise.plans import baskets, changes, demand, erasure, forecast, replenishment, reports, valuation
 from tests.conftest import data_root
 from tests.oracle import rows_of, sql_rows
 
@@ -51,6 +51,9 @@ CASES = [
     (valuation.monthly_margin_job, valuation.MONTHLY_MARGIN_SQL),
     (valuation.stock_history_job, valuation.STOCK_HISTORY_SQL),
     (valuation.sales_sku_repair_job, valuation.SALES_SKU_REPAIR_SQL),
+    (replenishment.purchase_plan_job, replenishment.PURCHASE_PLAN_SQL),
+    (replenishment.stock_ageing_job, replenishment.STOCK_AGEING_SQL),
+    (erasure.tenant_erasure_job, erasure.TENANT_ERASURE_SQL),
 ]
 
 
