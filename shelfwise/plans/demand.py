@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import AS_OF
 from shelfwise.operators import backtest as BT
+from shelfwise.operators import busy_hours as BH
 from shelfwise.operators import demand as D
 from shelfwise.session import run_dir
 from shelfwise.sources import sinks
@@ -161,3 +165,15 @@ def reorder_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
     """Products whose stock covers less than a week of recent demand, with an order size."""
     t = Tables(spark, root)
     return D.reorder_suggestions(t.sales_transactions, t.products, AS_OF)
+
+
+def busy_hours_forecast_job(spark: SparkSession, root: str, out: str | None = None, held_out: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Expected number of sales per tenant and hour over 30 held-out days, beside the true number.
+
+    The forecast of the 30 days after all sales is written to ``out``.
+    """
+    t = Tables(spark, root)
+    hourly = sinks.stored(BH.hourly_sales(t.sales_transactions, t.tenants), run_dir(spark, "hourly_sales"))
+    sinks.write_table(BH.busy_hours(hourly, AS_OF.date()), out or run_dir(spark, "busy_hours_forecast"))
+    return (BH.busy_hours(hourly, held_out).join(hourly, ["user_id", "hour"], "left")
+              .select("user_id", "hour", "expected_sales", "low", "high", F.coalesce("n", F.lit(0)).cast("bigint").alias("actual_sales")))
