@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import AS_OF, as_of_lit, json_int, number_within
 from shelfwise.operators.reports import active_tenant_rows
+from shelfwise.session import decided
 
 ALERT_COLUMNS = ["id", "user_id", "product_id", "alert_type", "alert_message", "severity",
                  "created_at", "is_active"]
@@ -100,10 +101,10 @@ def dismiss_alerts(alerts: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     hit = (F.col("owner") == F.col("user_id")) & (F.col("active") == 1)
     w = Window.partitionBy("alert_id").orderBy("request_id")
     first_hit = F.min(F.when(hit, F.col("request_id"))).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    outcomes = (matched.withColumn("first_hit", first_hit)
-                       .select("request_id", "alert_id",
-                               F.when(hit & (F.col("request_id") == F.col("first_hit")), "dismissed")
-                                .otherwise("not_found").alias("outcome")))
+    outcomes = decided(matched.withColumn("first_hit", first_hit)
+                              .select("request_id", "alert_id",
+                                      F.when(hit & (F.col("request_id") == F.col("first_hit")), "dismissed")
+                                       .otherwise("not_found").alias("outcome")))
     dismissed = outcomes.where(F.col("outcome") == "dismissed").select(F.col("alert_id").alias("id")).distinct()
     updated = (alerts.join(dismissed.withColumn("d", F.lit(True)), "id", "left")
                      .withColumn("is_active", F.when(F.col("d"), F.lit(False)).otherwise(F.col("is_active")))

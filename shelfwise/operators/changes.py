@@ -22,6 +22,7 @@ from shelfwise.functions.expressions import (
     json_string,
     money,
 )
+from shelfwise.session import decided
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -123,10 +124,10 @@ def delete_suppliers(suppliers: DataFrame, orders: DataFrame, requests: DataFram
     free_own = own & F.col("in_use").isNull()
     w = Window.partitionBy("supplier_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first = F.min(F.when(free_own, F.col("request_id"))).over(w)
-    outcomes = j.select("request_id", "user_id", "supplier_id",
-                        F.when(free_own & (F.col("request_id") == first), "deleted")
-                         .when(own & F.col("in_use"), "in_use")
-                         .otherwise("not_found").alias("outcome"))
+    outcomes = decided(j.select("request_id", "user_id", "supplier_id",
+                                F.when(free_own & (F.col("request_id") == first), "deleted")
+                                 .when(own & F.col("in_use"), "in_use")
+                                 .otherwise("not_found").alias("outcome")))
     gone = outcomes.where(F.col("outcome") == "deleted").select(F.col("supplier_id").alias("id"))
     return outcomes, suppliers.join(gone, "id", "left_anti")
 
@@ -157,10 +158,10 @@ def create_purchase_orders(suppliers: DataFrame, requests: DataFrame, last_order
                         lambda acc, i: acc + i["qty"].cast("decimal(20,0)")
                         * F.round(i["unit_price"], 2).try_cast("decimal(10,2)"))
     outcome = (F.when(~valid, "invalid").when(F.col("owner").isNull(), "unknown_supplier").otherwise("created"))
-    res = j.select("request_id", "user_id", "requested_at", "supplier_id", "expected_delivery", "items",
-                   outcome.alias("outcome"),
-                   F.when(outcome == "created", F.size("items")).cast("int").alias("item_count"),
-                   F.when(outcome == "created", total).try_cast("decimal(12,2)").alias("total_amount"))
+    res = decided(j.select("request_id", "user_id", "requested_at", "supplier_id", "expected_delivery", "items",
+                           outcome.alias("outcome"),
+                           F.when(outcome == "created", F.size("items")).cast("int").alias("item_count"),
+                           F.when(outcome == "created", total).try_cast("decimal(12,2)").alias("total_amount")))
     created = res.where(F.col("outcome") == "created")
     headers = created.select((F.col("request_id") + last_order).alias("id"), "user_id", "supplier_id",
                              F.lit("pending").alias("status"), "total_amount", "expected_delivery",
@@ -203,6 +204,7 @@ def receive_purchase_orders(orders: DataFrame, items: DataFrame, products: DataF
             .join(line_n, "po_id", "left")
             .withColumn("lines", F.when(F.col("outcome") == "received", F.coalesce("n", F.lit(0)))
                         .otherwise(0).cast("int")))
+    res = decided(res.select("request_id", "user_id", "requested_at", "po_id", "outcome", "lines"))
     received = res.where(F.col("outcome") == "received").select("po_id", "user_id", "requested_at")
     new_orders = (orders.join(received.select(F.col("po_id").alias("id")).withColumn("r", F.lit(True)), "id", "left")
                         .withColumn("status", F.when(F.col("r"), F.lit("received")).otherwise(F.col("status")))
@@ -271,9 +273,9 @@ def adjust_stock(products: DataFrame, tenants: DataFrame, requests: DataFrame
     keys = products.groupBy("user_id", "sku").agg(F.min("current_stock").alias("stock"),
                                                   F.min("product_name").alias("product_name"))
     known = req.where("valid").join(keys, ["user_id", "sku"], "inner")
-    per_step = (known.select("user_id", "sku", "request_id", F.col("delta").cast("bigint").alias("delta"), "stock")
-                     .repartition("user_id", "sku").sortWithinPartitions("user_id", "sku", "request_id")
-                     .mapInPandas(_fold_adjustments, _STEP))
+    per_step = decided(known.select("user_id", "sku", "request_id", F.col("delta").cast("bigint").alias("delta"), "stock")
+                            .repartition("user_id", "sku").sortWithinPartitions("user_id", "sku", "request_id")
+                            .mapInPandas(_fold_adjustments, _STEP))
     outcomes = (req.drop("delta").join(per_step.drop("user_id", "sku"), "request_id", "left")
                    .select("request_id", "user_id", "sku",
                            F.when(~F.col("valid"), "invalid").when(F.col("ok").isNull(), "unknown_sku")

@@ -51,8 +51,8 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
     for name, key in PRIMARY_KEYS.items():
         df = tables[name]
-        dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        out.append(_rows(df.join(dup.drop("n"), key, "left_semi"), name, "primary_key", ",".join(key), key))
+        dup = df.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        out.append(_rows(dup, name, "primary_key", ",".join(key), key))
     t = tables["tenants"]
     dup_user = t.groupBy("username").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     out.append(_rows(t.join(dup_user.drop("n"), "username", "left_semi"), "tenants", "unique", "username", ["id"]))

@@ -206,22 +206,24 @@ def lag_ms(events: DataFrame) -> DataFrame:
                   .select("seq", "user_id", (micros / F.lit(1000.0)).alias("lag_ms")))
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], parts: int = 64) -> DataFrame:
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], parts: int | None = None) -> DataFrame:
     """Exact quantiles (linear interpolation at rank p(n-1)) of one column, plus n/min/max/mean.
 
-    Distributed order statistics: values are range-partitioned, the
-    partition sizes give each partition's starting rank, and only partitions
-    holding a target rank are ranked row by row. No single task or the Spark
+    Distributed order statistics: equal values are counted first, the distinct ones
+    are range-partitioned, the partitions' counts give each partition's starting rank,
+    and only partitions holding a target rank are summed up value by value. No single task or the Spark
     driver ever holds the whole column. The range-partitioned frame is
     checkpointed so both passes see the same partition assignment.
     """
     work_dir(df.sparkSession)
-    vals = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    vals = (df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+              .groupBy("x").agg(F.count(F.lit(1)).alias("times")))
+    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (vals.repartitionByRange(parts, "x")
                   .withColumn("pid", F.spark_partition_id())
                   .checkpoint(eager=True))
-    counts = ranged.groupBy("pid").agg(F.count(F.lit(1)).alias("cnt"), F.min("x").alias("lo"),
-                                       F.max("x").alias("hi"), F.sum("x").alias("s"))
+    counts = ranged.groupBy("pid").agg(F.sum("times").alias("cnt"), F.min("x").alias("lo"),
+                                       F.max("x").alias("hi"), F.sum(F.col("x") * F.col("times")).alias("s"))
     whole = Window.partitionBy(F.lit(0))
     offsets = (counts
                .withColumn("start", F.coalesce(F.sum("cnt").over(
@@ -239,13 +241,13 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], parts: int
         holds = holds | ((t >= F.col("start")) & (t < F.col("start") + F.col("cnt")))
     keep = offsets.where(holds).select("pid", "start", "n")
     picked = (ranged.join(F.broadcast(keep), "pid", "inner")
-                    .withColumn("g", F.col("start") - 1 + F.row_number().over(
-                        Window.partitionBy("pid").orderBy("x"))))
+                    .withColumn("next", F.col("start") + F.sum("times").over(
+                        Window.partitionBy("pid").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    at = lambda rank: F.max(F.when((rank < F.col("next")) & (rank >= F.col("next") - F.col("times")), F.col("x")))
     aggs = []
     for i, p in enumerate(probs):
         r = F.lit(p) * (F.first("n") - 1)
-        lo = F.max(F.when(F.col("g") == F.floor(F.lit(p) * (F.col("n") - 1)), F.col("x")))
-        hi = F.max(F.when(F.col("g") == F.ceil(F.lit(p) * (F.col("n") - 1)), F.col("x")))
+        lo, hi = (at(near(F.lit(p) * (F.col("n") - 1))) for near in (F.floor, F.ceil))
         aggs.append((lo + (r - F.floor(r)) * (hi - lo)).alias(f"q{i}"))
     quant = picked.agg(*aggs).withColumn("one", F.lit(1))
     summary = offsets.agg(F.first("n").alias("n"), F.first("gmin").alias("min"),
@@ -253,7 +255,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], parts: int
     return summary.withColumn("one", F.lit(1)).join(quant, "one", "left").drop("one")
 
 
-def ingest_lag_stats(events: DataFrame, parts: int = 64) -> DataFrame:
+def ingest_lag_stats(events: DataFrame, parts: int | None = None) -> DataFrame:
     """Count, min, exact p50/p95/p99, max and mean of the delivery lag in ms."""
     q = exact_quantiles(lag_ms(events), "lag_ms", [0.5, 0.95, 0.99], parts)
     return q.select(F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("min").alias("min_ms"),

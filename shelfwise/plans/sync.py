@@ -58,12 +58,13 @@ def sync_store(store: Store) -> DataFrame:
     sales_snap, inv_snap = S.read_external_snapshot(sources, store.read("external_sales"), store.read("external_inventory"))
     sales, bad_sales = S.sync_sales(store.read("sales_transactions"), sales_snap)
     products, bad_stock = S.sync_inventory(store.read("products"), inv_snap)
-    sales = store.write("synced_sales", sales.withColumnRenamed("source_id", "transaction_id"))
+    # A tenant with usable snapshot rows has exactly those as its sales, so their number is that of the rows written.
+    replaced = sales_snap.where(S.is_usable_sale()).select("user_id").distinct()
+    sales = store.write("sales_transactions", sales.withColumnRenamed("source_id", "transaction_id").drop("origin"))
     products = store.write("synced_products", products)
-    store.write("sales_transactions", sales.drop("origin"))
     store.write("products", products.drop("origin"))
     bad_sales, bad_stock = store.write("quarantine_sales", bad_sales), store.write("quarantine_stock", bad_stock)
-    s_counts = sales.where(F.col("origin") == "external").groupBy("user_id").agg(
+    s_counts = sales.join(replaced, "user_id", "left_semi").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sales_rows_written"))
     q_sales = bad_sales.groupBy("user_id").agg(F.count(F.lit(1)).alias("sales_rows_quarantined"))
     p_counts = products.groupBy("user_id").agg(

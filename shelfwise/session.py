@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for timestamp_ntz
 # columns, adaptive execution for skew and partition coalescing, Arrow for the
@@ -61,6 +61,12 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def decided(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the work folder, for results that several tables follow from."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of one job under the work folder."""
     base = work_dir(spark).rstrip("/")
