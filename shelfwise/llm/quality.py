@@ -160,7 +160,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that score ``threshold`` or more, with all their columns; the rules are those of :func:`score_documents`."""
+    """The documents that score ``threshold`` or more, with all their columns.
+
+    Null and empty texts are scored as an empty text, repeated rows stay or go together,
+    and an empty table stays empty. Without usable labels every score is 0.5.
+    """
     model = fit(text_statistics(docs, id_col, text_col), labels)
 
     @F.arrow_udf("double")

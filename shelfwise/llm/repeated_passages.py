@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfwise.llm.words import Words, find_words, mix, sequence_hashes, single, small, text_blocks, word_hashes
 
@@ -214,8 +215,9 @@ def _parse_shard(window: int):
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> list:
-    """A document's id, and a number that tells apart rows under one id."""
-    return [F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"),
+    """A number for a document's id, and one that tells apart rows under one id."""
+    number = F.xxhash64(id_col) if docs.schema[id_col].dataType == StringType() else F.col(id_col).cast("long")
+    return [F.when(F.col(id_col).isNull(), NO_ID).otherwise(number).alias("doc"),
             F.xxhash64(text_col).alias("part"), F.col(text_col).alias("text")]
 
 
@@ -262,7 +264,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Returns one row per document: its id, ``n_words``, ``n_removed`` and ``kept_text``,
     the other words joined by one blank. Runs are judged on the input, so the first
-    copy of a passage always stays. A null text has no words; a text shorter than
+    copy of a passage always stays. Documents are taken in the order of their ids, or of a
+    hash of them where ids are text. A null text has no words; a text shorter than
     ``window`` words keeps them all. Rows without an id count as the last documents.
     Rows that repeat both id and text are one document given twice: each gets the
     result of that document. Other columns are ignored. An empty table gives no rows.

@@ -68,6 +68,13 @@ def test_repeated_passages_of_rows_under_one_id(spark):
     assert sorted(k.removesuffix(f" {shared}") for k in kept) == sorted(t.removesuffix(f" {shared}") for i, t in rows if i is None)
 
 
+def test_repeated_passages_of_text_ids(spark):
+    text = sentence(random.Random(4), 30)
+    docs = spark.createDataFrame([("a1", text), ("b2", text), (None, "x"), ("c3", None)], "doc_id string, text string")
+    got = {r.doc_id: r.n_removed for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert sorted([got["a1"], got["b2"]]) == [0, 30] and got[None] == got["c3"] == 0
+
+
 def test_a_common_line_does_not_fill_a_shard(spark):
     draw = random.Random(6)
     line = sentence(draw, 12)
