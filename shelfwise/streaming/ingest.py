@@ -65,8 +65,12 @@ def _opening(products: DataFrame, latest: DataFrame | None) -> DataFrame:
 
 
 def opening_stock(spark: SparkSession, products: DataFrame, out: str, last: int) -> DataFrame:
-    """The catalog with its stock after a batch."""
-    return _opening(products, _latest_stock(spark, out, last))
+    """The catalog with its stock after a batch.
+
+    A stream plans joins by the size of files, which a large catalog can be far beyond
+    in memory, so it is joined by sorting instead of being sent whole to every executor.
+    """
+    return _opening(products.hint("merge"), _latest_stock(spark, out, last)).hint("merge")
 
 
 def commit(spark: SparkSession, out: str, batch_id: int) -> None:

@@ -31,7 +31,7 @@ def _apply(waiting: DataFrame, opening: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products: DataFrame, out: str, slack: str = SLACK) -> None:
     """Apply the events that every partition has been read past, and keep the others for a later batch."""
     part, before = f"batch={batch_id}", f"batch={batch_id - 1}"
-    arrived = ev.validate_events(ev.decode_events(batch)).select("partition_no", "received_at", "partition_offset", "user_id", "product_id", "kind", "quantity", "event_time")
+    arrived = ev.validate_events(ev.decode_events(batch)).select("partition_no", "received_at", "partition_offset", "user_id", "product_id", "kind", "quantity", "event_time").persist()
     progress = arrived.groupBy("partition_no").agg(F.max("received_at").alias("reached"))
     waiting = arrived.where(F.col("kind").isin("sale", "restock")).select(*WAITING)
     applied_to = None
@@ -53,6 +53,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, products:
            .select("user_id", "sku", F.col("l.stock_after").alias("current_stock"), F.col("l.event_time").alias("last_updated"))
            .write.mode("overwrite").parquet(f"{out}/stock/{part}"))
     ingest.commit(spark, out, batch_id)
+    arrived.unpersist()
 
 
 def keyed_ledger_stream(spark: SparkSession, source: str, products: DataFrame, out: str, checkpoint: str, slack: str = SLACK,

@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from shelfwise.operators import events as ev
 from shelfwise.plans.events import stock_ledger_by_received_time_job
 from shelfwise.sources.tables import read_table, table_path
 from shelfwise.streaming import ingest
@@ -40,3 +41,10 @@ def test_older_events_than_applied_ones_are_an_error(spark, small_root, tmp_path
     feed.iloc[:len(feed) // 2].to_parquet(folder / "part-1.parquet", index=False)
     with pytest.raises(Exception, match="older ones"):
         keyed_ledger_stream(*args)
+
+
+def test_the_catalog_is_not_sent_whole_to_every_executor(spark, small_root, tmp_path):
+    events = ev.prepared_events(read_table(spark, small_root, "stock_events"))
+    opening = ingest.opening_stock(spark, read_table(spark, small_root, "products"), str(tmp_path), -1)
+    plan = ev.applied_events(events, opening)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
