@@ -10,10 +10,10 @@ Two models:
   seasonality (weekly, yearly when the history is long enough, and daily when
   the series has times of day),
   after Taylor and Letham, "Forecasting at Scale" (2018). It is fitted by
-  ridge regression per series inside ``applyInPandas``: each group is one
-  product's series of days or times. A series of times is predicted at the time
+  ridge regression per series inside ``mapInPandas``, which gets the series of days
+  or times one after the other. A series of times is predicted at the time
   of day of its last observation. Its observations are summed up by the hour
-  before, so a group grows with the hours it spans and not with its sales. The
+  before, so a series grows with the hours it spans and not with its sales. The
   80% band comes from simulated futures, in which the trend goes on to change as
   often and as much as it did, so it widens with the horizon.
 """
@@ -21,8 +21,9 @@ Two models:
 from __future__ import annotations
 
 import datetime as dt
-
+import functools
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -94,20 +95,27 @@ def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def _future_trends(rng: np.random.Generator, steps: np.ndarray, changes_per_day: float, size: float, futures: int) -> np.ndarray:
-    """How far the trend may have strayed after so many days: one row per simulated future."""
-    slopes = np.where(rng.random((futures, len(steps))) < changes_per_day, rng.laplace(0.0, size, (futures, len(steps))), 0.0)
-    return np.cumsum(np.cumsum(slopes, axis=1), axis=1)
+def random_futures(seed: int, days: int, futures: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random numbers of simulated futures, a row per day: the chance of a trend change, its size and the noise."""
+    rng, shape = np.random.default_rng(seed), (futures, days)
+    return tuple(np.ascontiguousarray(x.T) for x in (rng.random(shape), rng.laplace(size=shape), rng.normal(size=shape)))
+
+
+def _between(ordered: np.ndarray, place: float) -> np.ndarray:
+    """Each row's value at a place between two columns."""
+    left = int(place)
+    return ordered[:, left] + (place - left) * (ordered[:, left + 1] - ordered[:, left])
 
 
 def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int = 25,
                          changepoint_range: float = 0.97, seasonality_prior: float = 10.0, weight: np.ndarray | None = None,
-                         spread: np.ndarray | None = None, last: np.datetime64 | None = None, futures: int = 1000):
+                         spread: np.ndarray | None = None, last: np.datetime64 | None = None, futures: int = 1000,
+                         draw: Callable = random_futures):
     """Fit trend + seasonality by ridge regression; return future days, yhat, lower, upper.
 
     A row may stand for ``weight`` observations with the mean ``y`` and the summed squared
     distances ``spread`` from it. ``last`` is the last observation's time, by default the
-    latest ``ds``.
+    latest ``ds``. ``draw`` gives the random numbers, which series of equal length share.
     """
     days = ds.astype("datetime64[us]").astype(np.int64) / 86_400_000_000
     end = days.max() if last is None else last.astype("datetime64[us]").astype(np.int64) / 86_400_000_000
@@ -145,46 +153,74 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
     gram, target, total = X.T @ (X * weight[:, None]), X.T @ (weight * ys), float(weight.sum())
     energy = float(weight @ ys ** 2) + (0.0 if spread is None else float(spread.sum()) / scale ** 2)
     changes = slice(2, 2 + len(cps))
-    best = (-np.inf,)
-    for firmness in TREND_FIRMNESS if len(cps) else TREND_FIRMNESS[:1]:
-        pen[changes] = firmness
-        inverse = np.linalg.inv(gram + np.diag(pen))
-        beta = inverse @ target
-        variance = max((energy - float(beta @ target)) / total, 1e-12)
-        # How probable the observations are if trend changes are that firmly held back.
-        evidence = (-total * np.log(variance) + np.linalg.slogdet(inverse)[1] + np.log(pen).sum()) / 2
-        best = max(best, (evidence, firmness, variance, beta, inverse), key=lambda x: x[0])
-    _, firmness, variance, beta, inverse = best
+    tried = TREND_FIRMNESS if len(cps) else TREND_FIRMNESS[:1]
+    pens = np.tile(pen, (len(tried), 1))
+    pens[:, changes] = np.array(tried)[:, None]
+    inverses = np.linalg.inv(gram + pens[:, :, None] * np.eye(len(pen)))
+    betas = inverses @ target
+    variances = np.maximum((energy - betas @ target) / total, 1e-12)
+    # How probable the observations are if trend changes are that firmly held back.
+    evidence = (-total * np.log(variances) + np.linalg.slogdet(inverses)[1] + np.log(pens).sum(axis=1)) / 2
+    best = int(np.argmax(evidence))
+    firmness, variance, beta, inverse = tried[best], variances[best], betas[best], inverses[best]
     sigma = np.sqrt(variance * total / max(total - np.trace(inverse @ gram), 1.0))
     Xf, _ = design(future)
     yhat = Xf @ beta
 
-    rng = np.random.default_rng(n)
+    chance, change, noise = draw(n, horizon, futures)
     size = sigma / np.sqrt(2 * firmness) / span if len(cps) else 0.0  # of a change that is as strong as the fit expects
-    strayed = _future_trends(rng, future, len(cps) / span, size, futures)
+    strayed = np.cumsum(np.cumsum(np.where(chance < len(cps) / span, change * size, 0.0), axis=0), axis=0)
     # What the fit leaves open about the coefficients adds to the noise of each day.
-    noise = sigma * np.sqrt(1.0 + np.einsum("ij,jk,ik->i", Xf, inverse, Xf))
-    low, high = np.quantile(strayed + rng.normal(size=strayed.shape) * noise, (0.1, 0.9), axis=0)
+    spread_of_day = sigma * np.sqrt(1.0 + np.einsum("ij,jk,ik->i", Xf, inverse, Xf))
+    ordered = np.sort(strayed + noise * spread_of_day[:, None], axis=1)
+    low, high = (_between(ordered, p * (futures - 1)) for p in (0.1, 0.9))
     return np.floor(future).astype("datetime64[D]"), yhat * scale, (yhat + low) * scale, (yhat + high) * scale
 
 
-def _additive_group(horizon_col: str | None, horizon: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        h = int(pdf[horizon_col].iloc[0]) if horizon_col else horizon
-        if pdf["weight"].sum() < 2 or h <= 0:
-            return pd.DataFrame(columns=[f.name for f in RAW_SCHEMA.fields])
-        try:
-            days, yhat, lo, hi = additive_fit_predict(
-                pdf["ds"].values.astype("datetime64[us]"), pdf["y"].values.astype(float), h, weight=pdf["weight"].values.astype(float),
-                spread=pdf["spread"].values.astype(float), last=pdf["last"].values.astype("datetime64[us]").max())
-        except np.linalg.LinAlgError:
+def _starts(pdf: pd.DataFrame) -> np.ndarray:
+    """Where a series begins in rows sorted by series; a missing key is a key of its own."""
+    new = np.zeros(len(pdf), dtype=bool)
+    for key in SERIES:
+        before = pdf[key].shift()
+        new |= ((pdf[key] != before) & ~(pdf[key].isna() & before.isna())).to_numpy(dtype=bool)
+    new[:1] = True
+    return np.flatnonzero(new)
+
+
+def _additive_series(horizon_col: str | None, horizon: int):
+    """Forecast series after series of a sorted partition, of which no more than a batch and a series is held."""
+    def forecast(pdf: pd.DataFrame, starts: np.ndarray, draw: Callable) -> pd.DataFrame:
+        ds, last = (pdf[c].to_numpy(dtype="datetime64[us]") for c in ("ds", "last"))
+        y, weight, spread = (pdf[c].to_numpy(dtype=float) for c in ("y", "weight", "spread"))
+        horizons = pdf[horizon_col].to_numpy() if horizon_col else np.full(len(pdf), horizon)
+        rows, found = [], []
+        for a, b in zip(starts, [*starts[1:], len(pdf)], strict=True):
+            if np.nansum(weight[a:b]) < 2 or horizons[a] <= 0:
+                continue
+            try:
+                found.append(additive_fit_predict(ds[a:b], y[a:b], int(horizons[a]), weight=weight[a:b], spread=spread[a:b], last=last[a:b].max(), draw=draw))
+            except np.linalg.LinAlgError:
+                continue
+            rows += [a] * len(found[-1][0])
+        if not found:
             return pd.DataFrame(columns=[f.name for f in RAW_SCHEMA.fields])
-        return pd.DataFrame({
-            "user_id": pdf["user_id"].iloc[0], "product_id": pdf["product_id"].iloc[0],
-            "forecast_date": pd.to_datetime(days).date, "yhat": yhat, "yhat_lower": lo, "yhat_upper": hi,
-        })
-    return fit
+        days, yhat, low, high = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pdf[SERIES].iloc[rows].reset_index(drop=True).assign(forecast_date=days.astype(object), yhat=yhat, yhat_lower=low, yhat_upper=high)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        draw, held = functools.lru_cache(maxsize=100)(random_futures), []
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            pdf = pd.concat([*held, pdf], ignore_index=True)
+            starts = _starts(pdf)
+            # The last series may go on in the next batch.
+            held = [pdf.iloc[starts[-1]:]]
+            if len(starts) > 1:
+                yield forecast(pdf.iloc[:starts[-1]], starts[:-1], draw)
+        for pdf in held:
+            yield forecast(pdf, np.array([0]), draw)
+    return run
 
 
 def hourly_observations(series: DataFrame, horizon_col: str | None = None) -> DataFrame:
@@ -203,16 +239,15 @@ def hourly_observations(series: DataFrame, horizon_col: str | None = None) -> Da
 
 
 def additive_forecast(daily: DataFrame, horizon: int = 30, horizon_col: str | None = None) -> DataFrame:
-    """Raw additive-model forecast per series of days or times; one group per product."""
+    """Raw additive-model forecast per series of days or times."""
     # The fits are CPU-bound while their input is small, so adaptive execution
     # would coalesce the shuffle into very few tasks; an explicit hash
-    # partitioning on the series key keeps them spread (and the grouping
-    # reuses it without another shuffle).
+    # partitioning on the series key keeps them spread.
     parts = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (hourly_observations(daily, horizon_col)
                  .repartition(parts, *SERIES)
-                 .groupBy(*SERIES)
-                 .applyInPandas(_additive_group(horizon_col, horizon), RAW_SCHEMA))
+                 .sortWithinPartitions(*SERIES, "ds")
+                 .mapInPandas(_additive_series(horizon_col, horizon), RAW_SCHEMA))
 
 
 def forecast_demand(daily: DataFrame, horizon: int = 30, model: str = "additive") -> DataFrame:

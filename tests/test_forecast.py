@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 
 from shelfwise.operators import forecast as FC
 
@@ -61,3 +62,15 @@ def test_both_models_can_be_stored(spark):
     daily, _ = _series(spark, 40, 3)
     for model in ("additive", "linear_weekday"):
         assert FC.finalize_forecast(FC.forecast_demand(daily, 7, model)).count() == 7
+
+
+def test_series_cut_by_batches_share_random_numbers(monkeypatch):
+    days = pd.date_range("2026-01-01", periods=20)
+    rows = pd.concat([pd.DataFrame({"user_id": 1, "product_id": p, "ds": days, "y": np.arange(20.0) % 7 + i, "weight": 1, "spread": 0.0, "last": days})
+                      for i, p in enumerate(["a", "b", None])], ignore_index=True)
+    drawn, draw = [], FC.random_futures
+    monkeypatch.setattr(FC, "random_futures", lambda *key: drawn.append(key) or draw(*key))
+    whole = pd.concat(FC._additive_series(None, 5)(iter([rows])))
+    assert whole.groupby("product_id", dropna=False).size().tolist() == [5, 5, 5] and len(drawn) == 1
+    cut = pd.concat(FC._additive_series(None, 5)(iter([rows[:7], rows[7:40], rows[40:]])))
+    assert cut["yhat_upper"].tolist() == whole["yhat_upper"].tolist()
