@@ -31,11 +31,15 @@ def time_baskets(sales: DataFrame, tenants: DataFrame, as_of: dt.datetime | None
               .where(F.col("timestamp") >= as_of_lit(as_of) - F.expr(f"INTERVAL {days} DAYS")))
     busy = (recent.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
                   .where(F.col("n") >= min_rows).select("user_id"))
-    return (recent.join(busy, "user_id", "left_semi")
-                  .groupBy("user_id", bin_start(F.col("timestamp"), width_seconds).alias("bin_start"))
+    # Rows joined by tenant would be grouped where they are, all baskets of a large tenant in
+    # one task. So they are dealt out by basket first, and small tenants leave last.
+    return (recent.select("user_id", "product_id", bin_start(F.col("timestamp"), width_seconds).alias("bin_start"))
+                  .repartition("user_id", "bin_start")
+                  .groupBy("user_id", "bin_start")
                   .agg(F.count(F.lit(1)).alias("row_count"),
                        F.array_sort(F.collect_set("product_id")).alias("products"))
-                  .where(F.col("row_count") >= 2))
+                  .where(F.col("row_count") >= 2)
+                  .join(busy, "user_id", "left_semi"))
 
 
 def _basket_counts(baskets: DataFrame) -> DataFrame:
@@ -45,7 +49,8 @@ def _basket_counts(baskets: DataFrame) -> DataFrame:
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Single items and pairs in at least ``min_support`` of a tenant's baskets.
 
-    The threshold is tested exactly in integers: n * (1 / min_support) >= N.
+    The threshold is tested exactly in integers: n * (1 / min_support) >= N. ``baskets``
+    are best read from storage, as they are used several times.
     """
     inv = round(1 / min_support)
     nb = _basket_counts(baskets)
@@ -54,17 +59,17 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001) -> DataFra
                     .join(nb, "user_id")
                     .where(F.col("n") * inv >= F.col("n_baskets")))
     keep = singles.select("user_id", "item")
+    # Pairs take room while the baskets are small, so they are spread by hand.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pruned = (items.join(keep, ["user_id", "item"], "left_semi")
+                   .repartition(tasks, "user_id", "bin_start")
                    .groupBy("user_id", "bin_start")
                    .agg(F.array_sort(F.collect_list("item")).alias("items")))
-
-    def with_later(a, i):
-        later = F.slice("items", i + 2, F.size("items"))
-        return F.transform(later, lambda b: F.struct(a.alias("a"), b.alias("b")))
-
+    later = F.slice("items", F.col("i") + 2, F.size("items"))
     pairs = (pruned
-             .select("user_id", F.explode(F.flatten(F.transform("items", with_later))).alias("pair"))
-             .groupBy("user_id", F.col("pair.a").alias("a"), F.col("pair.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+             .select("user_id", "items", F.posexplode("items").alias("i", "a"))
+             .select("user_id", "a", F.explode(later).alias("b"))
+             .groupBy("user_id", "a", "b").agg(F.count(F.lit(1)).alias("n"))
              .join(nb, "user_id")
              .where(F.col("n") * inv >= F.col("n_baskets")))
     return (singles.select("user_id", F.array("item").alias("items"), "n", "n_baskets")
