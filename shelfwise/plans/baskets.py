@@ -13,22 +13,30 @@ from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
 
-def _baskets(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return B.time_baskets(t.sales_transactions, t.tenants)
+def mined_rules(sales: DataFrame, tenants: DataFrame) -> DataFrame:
+    """One-to-one rules of active tenants. Baskets and itemsets are stored, so that each is made once."""
+    baskets = _stored_baskets(sales, tenants)
+    itemsets = sinks.stored(B.frequent_itemsets(baskets), run_dir(sales.sparkSession, "frequent_itemsets"))
+    return B.pair_rules(itemsets, baskets)
+
+
+def _stored_baskets(sales: DataFrame, tenants: DataFrame) -> DataFrame:
+    return sinks.stored(B.time_baskets(sales, tenants), run_dir(sales.sparkSession, "time_baskets"))
 
 
 def _rules(spark: SparkSession, root: str) -> DataFrame:
-    baskets = _baskets(spark, root)
-    return B.pair_rules(B.frequent_itemsets(baskets), baskets)
+    t = Tables(spark, root)
+    return mined_rules(t.sales_transactions, t.tenants)
 
 
 def time_baskets_job(spark: SparkSession, root: str) -> DataFrame:
-    return _baskets(spark, root)
+    t = Tables(spark, root)
+    return B.time_baskets(t.sales_transactions, t.tenants)
 
 
 def frequent_itemsets_job(spark: SparkSession, root: str) -> DataFrame:
-    return B.frequent_itemsets(_baskets(spark, root))
+    t = Tables(spark, root)
+    return B.frequent_itemsets(_stored_baskets(t.sales_transactions, t.tenants))
 
 
 def pair_rules_job(spark: SparkSession, root: str) -> DataFrame:
@@ -114,5 +122,4 @@ SELECT user_id, rank, antecedents, consequents, confidence FROM (""" + SELECT_RU
 def multi_product_rules_job(spark: SparkSession, root: str) -> DataFrame:
     """Products bought along with a combination of two or more others, which one-to-one rules can't show."""
     t = Tables(spark, root)
-    baskets = sinks.stored(B.time_baskets(t.sales_transactions, t.tenants), run_dir(spark, "time_baskets"))
-    return BU.multi_product_rules(baskets)
+    return BU.multi_product_rules(_stored_baskets(t.sales_transactions, t.tenants))

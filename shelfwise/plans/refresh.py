@@ -11,6 +11,7 @@ from shelfwise.operators import baskets as B
 from shelfwise.operators import demand as D
 from shelfwise.operators import forecast as FC
 from shelfwise.operators.reports import active_tenant_rows
+from shelfwise.plans.baskets import mined_rules
 from shelfwise.plans.sync import sync_store
 from shelfwise.session import run_dir
 from shelfwise.sources import sinks
@@ -58,9 +59,7 @@ def refresh_cycle(spark: SparkSession, root: str, cycle: int, out: str) -> DataF
               alerts.where(F.col("alert_type").isin(AL.REFRESHED_TYPES))
                    .groupBy("user_id").agg(F.count(F.lit(1)).alias("alerts"))]
     if cycle % 5 == 0:
-        baskets = B.time_baskets(sales, tenants)
-        rules = store.write("mined_rules", B.select_rules(B.pair_rules(B.frequent_itemsets(baskets), baskets)).withColumn(
-            "created_at", as_of_lit()))
+        rules = store.write("mined_rules", B.select_rules(mined_rules(sales, tenants)).withColumn("created_at", as_of_lit()))
         sinks.replace_tenant_rows(rules, f"{out}/association_rules")
         counts.append(rules.groupBy("user_id").agg(F.count(F.lit(1)).alias("rules")))
     result = tenants.select(F.col("id").alias("user_id"))
