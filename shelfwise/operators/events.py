@@ -30,8 +30,12 @@ SYSTEM_ACTOR = "System"
 
 
 def distinct_events(raw: DataFrame) -> DataFrame:
-    """One row per seq (redeliveries carry the same seq and bytes)."""
-    return raw.dropDuplicates(["seq"])
+    """One row per seq (redeliveries carry the same seq and bytes).
+
+    Rows with text are compared by sorting. They are dealt out first, as they would
+    otherwise be sorted before and after.
+    """
+    return raw.repartition("seq").dropDuplicates(["seq"])
 
 
 def decode_events(raw: DataFrame) -> DataFrame:
@@ -80,8 +84,8 @@ def validate_events(decoded: DataFrame) -> DataFrame:
 
 
 def prepared_events(raw: DataFrame) -> DataFrame:
-    """Distinct, decoded and validated events."""
-    return validate_events(decode_events(distinct_events(raw)))
+    """Distinct, decoded and validated events. Decoded fields are shorter than messages, so they are told apart last."""
+    return distinct_events(validate_events(decode_events(raw)))
 
 
 def rejected_events(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from shelfwise.operators import events as ev
-from shelfwise.sources.tables import SCHEMAS
+from shelfwise.sources.tables import SCHEMAS, read_table
 
 # Messages made up for the test, including malformed and dirty ones.
 MESSAGES = [
@@ -146,3 +146,8 @@ def test_exact_quantiles(spark):
     assert r.n == len(xs)
     assert abs(r.q0 - pct(0.5)) < 1e-9 and abs(r.q1 - pct(0.95)) < 1e-9 and abs(r.q2 - pct(0.99)) < 1e-9
     assert r.min == min(xs) and r.max == max(xs)
+
+
+def test_messages_are_sorted_once_to_find_redeliveries(spark, small_root):
+    plan = ev.prepared_events(read_table(spark, small_root, "stock_events"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Sort [seq") == 1
