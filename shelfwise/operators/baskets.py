@@ -10,12 +10,17 @@ basket by the support threshold instead of the basket size.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import as_of_lit, top_k
 from shelfwise.operators.reports import active_tenant_rows
+from shelfwise.session import decided
+
+#: About how many pairs of products one task counts.
+PAIRS_OF_A_TASK = 1_000_000
 
 
 def bin_start(ts, seconds: int):
@@ -46,6 +51,13 @@ def _basket_counts(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_baskets"))
 
 
+def _pair_tasks(baskets: DataFrame) -> int:
+    """Tasks that pairs are spread over. Pairs grow with the square of a basket, so their number decides."""
+    size = F.size("products").cast("long")
+    pairs = baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    return max(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIRS_OF_A_TASK))
+
+
 def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Single items and pairs in at least ``min_support`` of a tenant's baskets.
 
@@ -55,25 +67,29 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.001) -> DataFra
     inv = round(1 / min_support)
     nb = _basket_counts(baskets)
     items = baskets.select("user_id", "bin_start", F.explode("products").alias("item"))
-    singles = (items.groupBy("user_id", "item").agg(F.count(F.lit(1)).alias("n"))
-                    .join(nb, "user_id")
-                    .where(F.col("n") * inv >= F.col("n_baskets")))
-    keep = singles.select("user_id", "item")
-    # Pairs take room while the baskets are small, so they are spread by hand.
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pruned = (items.join(keep, ["user_id", "item"], "left_semi")
+    # Kept, so that an item has the same number wherever it is used.
+    singles = decided(items.groupBy("user_id", "item").agg(F.count(F.lit(1)).alias("n"))
+                           .join(nb, "user_id")
+                           .where(F.col("n") * inv >= F.col("n_baskets"))
+                           .withColumn("no", F.monotonically_increasing_id()))
+    tasks = _pair_tasks(baskets)
+    pruned = (items.join(singles.select("user_id", "item", "no"), ["user_id", "item"])
                    .repartition(tasks, "user_id", "bin_start")
                    .groupBy("user_id", "bin_start")
-                   .agg(F.array_sort(F.collect_list("item")).alias("items")))
+                   .agg(F.transform(F.array_sort(F.collect_list(F.struct("item", "no"))), lambda x: x["no"]).alias("items")))
     later = F.slice("items", F.col("i") + 2, F.size("items"))
+    # Most pairs meet once, so counting them before they are dealt out would only take room.
     pairs = (pruned
              .select("user_id", "items", F.posexplode("items").alias("i", "a"))
              .select("user_id", "a", F.explode(later).alias("b"))
+             .repartition(tasks, "user_id", "a", "b")
              .groupBy("user_id", "a", "b").agg(F.count(F.lit(1)).alias("n"))
              .join(nb, "user_id")
              .where(F.col("n") * inv >= F.col("n_baskets")))
+    for side in ("a", "b"):
+        pairs = pairs.join(singles.select(F.col("no").alias(side), F.col("item").alias(f"item_{side}")), side)
     return (singles.select("user_id", F.array("item").alias("items"), "n", "n_baskets")
-                   .unionByName(pairs.select("user_id", F.array("a", "b").alias("items"), "n", "n_baskets"))
+                   .unionByName(pairs.select("user_id", F.array("item_a", "item_b").alias("items"), "n", "n_baskets"))
                    .select("user_id", "items", "n", (F.col("n") / F.col("n_baskets")).alias("support")))
 
 
