@@ -88,11 +88,8 @@ RAW_SCHEMA = T.StructType([
 
 
 def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
-    cols = []
-    for k in range(1, order + 1):
-        arg = 2 * np.pi * k * t_days / period
-        cols += [np.sin(arg), np.cos(arg)]
-    return np.column_stack(cols)
+    arg = (2 * np.pi / period) * t_days[:, None] * np.arange(1, order + 1)
+    return np.concatenate([np.sin(arg), np.cos(arg)], axis=1)
 
 
 def random_futures(seed: int, days: int, futures: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,6 +104,29 @@ def _between(ordered: np.ndarray, place: float) -> np.ndarray:
     return ordered[:, left] + (place - left) * (ordered[:, left + 1] - ordered[:, left])
 
 
+@functools.cache
+def _days_since(horizon: int) -> np.ndarray:
+    """How many days a change of the trend on one day (columns) has moved each day (rows)."""
+    return np.tril(np.add.outer(np.arange(1.0, horizon + 1), -np.arange(horizon)))
+
+
+def _left_open(gram: np.ndarray, pens: np.ndarray, target: np.ndarray, energy: float) -> tuple[np.ndarray, np.ndarray]:
+    """What ridge fits leave unexplained of the energy, and the log determinant of each fit's matrix.
+
+    Both can be read from the diagonal of one triangular factor, so no fit has to be solved for them.
+    """
+    if not np.isfinite(energy):
+        return np.full(len(pens), np.nan), np.zeros(len(pens))
+    n, room = len(target), energy + 1.0  # the room keeps the last value of the diagonal above zero
+    both = np.empty((len(pens), n + 1, n + 1))
+    both[:, :n, :n] = gram
+    both[:, :n, n] = both[:, n, :n] = target
+    both[:, n, n] = energy + room
+    both[:, range(n), range(n)] += pens
+    diagonal = np.linalg.cholesky(both).diagonal(axis1=1, axis2=2)
+    return diagonal[:, n] ** 2 - room, 2 * np.log(diagonal[:, :n]).sum(axis=1)
+
+
 def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int = 25,
                          changepoint_range: float = 0.97, seasonality_prior: float = 10.0, weight: np.ndarray | None = None,
                          spread: np.ndarray | None = None, last: np.datetime64 | None = None, futures: int = 1000,
@@ -135,8 +155,8 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
         cps = np.array([])
 
     def design(d):
-        tt = (d - t0) / span
-        cols = [np.ones_like(tt), tt] + [np.maximum(tt - c, 0.0) for c in cps]
+        tt = ((d - t0) / span)[:, None]
+        cols = [np.ones_like(tt), tt, np.maximum(tt - cps, 0.0)]
         penalty = [1e-6, 1e-6] + [1.0] * len(cps)
         if span >= 2 and np.ptp(days % 1) > 0:
             cols.append(_fourier(d, 1.0, 4))
@@ -147,7 +167,7 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
         if span >= 730:
             cols.append(_fourier(d, 365.25, 10))
             penalty += [1.0 / seasonality_prior] * 20
-        return np.column_stack(cols), np.array(penalty)
+        return np.concatenate(cols, axis=1), np.array(penalty)
 
     X, pen = design(days)
     gram, target, total = X.T @ (X * weight[:, None]), X.T @ (weight * ys), float(weight.sum())
@@ -156,23 +176,26 @@ def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepo
     tried = TREND_FIRMNESS if len(cps) else TREND_FIRMNESS[:1]
     pens = np.tile(pen, (len(tried), 1))
     pens[:, changes] = np.array(tried)[:, None]
-    inverses = np.linalg.inv(gram + pens[:, :, None] * np.eye(len(pen)))
-    betas = inverses @ target
-    variances = np.maximum((energy - betas @ target) / total, 1e-12)
+    left, log_det = _left_open(gram, pens, target, energy)
+    variances = np.maximum(left / total, 1e-12)
     # How probable the observations are if trend changes are that firmly held back.
-    evidence = (-total * np.log(variances) + np.linalg.slogdet(inverses)[1] + np.log(pens).sum(axis=1)) / 2
+    evidence = (-total * np.log(variances) - log_det + np.log(pens).sum(axis=1)) / 2
     best = int(np.argmax(evidence))
-    firmness, variance, beta, inverse = tried[best], variances[best], betas[best], inverses[best]
+    inverse = np.linalg.inv(gram + np.diag(pens[best]))
+    firmness, beta = tried[best], inverse @ target
+    variance = np.maximum((energy - beta @ target) / total, 1e-12)
     sigma = np.sqrt(variance * total / max(total - np.trace(inverse @ gram), 1.0))
     Xf, _ = design(future)
     yhat = Xf @ beta
 
     chance, change, noise = draw(n, horizon, futures)
     size = sigma / np.sqrt(2 * firmness) / span if len(cps) else 0.0  # of a change that is as strong as the fit expects
-    strayed = np.cumsum(np.cumsum(np.where(chance < len(cps) / span, change * size, 0.0), axis=0), axis=0)
+    strayed = (size * _days_since(horizon)) @ (change * (chance < len(cps) / span))
     # What the fit leaves open about the coefficients adds to the noise of each day.
-    spread_of_day = sigma * np.sqrt(1.0 + np.einsum("ij,jk,ik->i", Xf, inverse, Xf))
-    ordered = np.sort(strayed + noise * spread_of_day[:, None], axis=1)
+    spread_of_day = sigma * np.sqrt(1.0 + ((Xf @ inverse) * Xf).sum(axis=1))
+    ordered = noise * spread_of_day[:, None]
+    ordered += strayed
+    ordered.sort(axis=1)
     low, high = (_between(ordered, p * (futures - 1)) for p in (0.1, 0.9))
     return np.floor(future).astype("datetime64[D]"), yhat * scale, (yhat + low) * scale, (yhat + high) * scale
 

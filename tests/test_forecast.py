@@ -74,3 +74,19 @@ def test_series_cut_by_batches_share_random_numbers(monkeypatch):
     assert whole.groupby("product_id", dropna=False).size().tolist() == [5, 5, 5] and len(drawn) == 1
     cut = pd.concat(FC._additive_series(None, 5)(iter([rows[:7], rows[7:40], rows[40:]])))
     assert cut["yhat_upper"].tolist() == whole["yhat_upper"].tolist()
+
+
+def test_one_matrix_is_inverted_per_series(monkeypatch):
+    days = pd.date_range("2026-01-01", periods=60).to_numpy()
+    y, sizes, inv = np.arange(60.0) % 7, [], np.linalg.inv
+    monkeypatch.setattr(np.linalg, "inv", lambda a: sizes.append(a[..., 0, 0].size) or inv(a))
+    FC.additive_fit_predict(days, y, 5)
+    assert sizes == [1]
+
+
+def test_unexplained_energy_is_that_of_the_solved_fit():
+    rows, y = np.vander(np.linspace(0, 1, 12), 4), np.arange(12.0) % 5
+    gram, target, pens = rows.T @ rows, rows.T @ y, np.array([[1.0] * 4, [0.01] * 4])
+    left, log_det = FC._left_open(gram, pens, target, y @ y)
+    solved = [y @ y - target @ np.linalg.solve(gram + np.diag(p), target) for p in pens]
+    assert np.allclose(left, solved) and np.allclose(log_det, [np.linalg.slogdet(gram + np.diag(p))[1] for p in pens])
