@@ -52,6 +52,7 @@ def stock_status(stock: Column, minimum: Column) -> Column:
 # apart without a Python UDF.
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def json_field(v: Column, name: str) -> Column:
@@ -62,6 +63,17 @@ def json_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(json_field(v, name))
 
 
+def variant_text(field: Column, integers: bool = False) -> Column:
+    """The text of a variant that is a string or, if asked for, an integer; else null."""
+    kinds = ["STRING", *(INTEGER_TYPES if integers else [])]
+    return F.when(F.schema_of_variant(field).isin(kinds), F.try_variant_get(field, "$", "string"))
+
+
+def int_from_text(text: Column, to: str = "bigint") -> Column:
+    """The optionally signed integer that a text holds, else null."""
+    return F.when(text.rlike(_INT_TEXT), text.try_cast(to))
+
+
 def json_int(v: Column, name: str, to: str = "bigint") -> Column:
     """A JSON integer, or a string holding an optionally signed integer, else null."""
     kind = json_type(v, name)

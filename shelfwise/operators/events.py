@@ -13,16 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import (
-    is_json_object,
-    json_int,
-    json_string,
+    int_from_text,
     number_within,
     parse_iso_utc,
+    variant_text,
 )
 from shelfwise.session import work_dir
 
 SALE, RESTOCK = "SALE", "INVENTORY_UPDATE"
 
+#: The fields of a message, and whether each may be an integer as well as a string.
+MESSAGE_FIELDS = {"user_id": True, "product_id": False, "quantity": True, "transaction_type": False, "timestamp": False}
+
 # Notes written on automated ledger rows, as the event consumer labels them.
 SALE_NOTE = "Automated Sale (Simulator)"
 RESTOCK_NOTE = "Automated Restock (Simulator)"
@@ -48,18 +50,19 @@ def decode_events(raw: DataFrame) -> DataFrame:
     # As the only element of an array, text after the object is an error instead of being skipped.
     # Exploding that one value keeps filters above from parsing each message again.
     parsed = raw.select("*", F.explode(F.array(F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))))).alias("_a"))
-    parsed = (parsed.withColumn("_v", F.when(F.try_variant_get("_a", "$[1]", "variant").isNull(),
-                                             F.try_variant_get("_a", "$[0]", "variant")))
-                    .withColumn("_ok", is_json_object(F.col("_v"))))
-    v, ok = F.col("_v"), F.col("_ok")
-    return parsed.select(
+    # All fields are taken out of an object together, and the type and text of each are read once.
+    shape = f"struct<{', '.join(f'{name}: variant' for name in MESSAGE_FIELDS)}>"
+    fields = parsed.withColumn("_v", F.when(F.try_variant_get("_a", "$[1]", "variant").isNull(), F.try_variant_get("_a", "$[0]", shape)))
+    texts = fields.select(*raw.columns, F.col("_v").isNotNull().alias("parse_ok"),
+                          *[variant_text(F.col("_v")[name], integers).alias(f"_{name}") for name, integers in MESSAGE_FIELDS.items()])
+    return texts.select(
         *raw.columns,
-        ok.alias("parse_ok"),
-        F.when(ok, json_int(v, "user_id", "bigint")).alias("user_id"),
-        F.when(ok, json_string(v, "product_id")).alias("product_id"),
-        F.when(ok, json_int(v, "quantity", "int")).alias("quantity"),
-        F.when(ok, json_string(v, "transaction_type")).alias("transaction_type"),
-        F.when(ok, parse_iso_utc(json_string(v, "timestamp"))).alias("event_time"),
+        "parse_ok",
+        int_from_text(F.col("_user_id"), "bigint").alias("user_id"),
+        F.col("_product_id").alias("product_id"),
+        int_from_text(F.col("_quantity"), "int").alias("quantity"),
+        F.col("_transaction_type").alias("transaction_type"),
+        parse_iso_utc(F.col("_timestamp")).alias("event_time"),
     )
 
 

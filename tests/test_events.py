@@ -151,3 +151,8 @@ def test_exact_quantiles(spark):
 def test_messages_are_sorted_once_to_find_redeliveries(spark, small_root):
     plan = ev.prepared_events(read_table(spark, small_root, "stock_events"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("- Sort [seq") == 1
+
+
+def test_the_type_of_each_field_is_looked_up_once(spark):
+    plan = ev.validate_events(ev.decode_events(raw_frame(spark, MESSAGES)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("schema_of_variant(") + plan.lower().count("schemaofvariant(") <= len(ev.MESSAGE_FIELDS)
