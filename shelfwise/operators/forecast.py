@@ -88,8 +88,8 @@ RAW_SCHEMA = T.StructType([
 
 
 def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
-    arg = (2 * np.pi / period) * t_days[:, None] * np.arange(1, order + 1)
-    return np.concatenate([np.sin(arg), np.cos(arg)], axis=1)
+    arg = 2 * np.pi * np.arange(1, order + 1) * t_days[:, None] / period
+    return np.stack([np.sin(arg), np.cos(arg)], axis=2).reshape(len(t_days), -1)
 
 
 def random_futures(seed: int, days: int, futures: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
