@@ -11,7 +11,7 @@ Two models:
   the series has times of day),
   after Taylor and Letham, "Forecasting at Scale" (2018). It is fitted by
   ridge regression per series inside ``mapInPandas``, which gets the series of days
-  or times one after the other. A series of times is predicted at the time
+  or times one after the other and fits those of equal length together. A series of times is predicted at the time
   of day of its last observation. Its observations are summed up by the hour
   before, so a series grows with the hours it spans and not with its sales. The
   80% band comes from simulated futures, in which the trend goes on to change as
@@ -39,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SERIES = ["user_id", "product_id"]
 #: How firmly changes of the trend may be held back, relative to the noise; each series takes the most probable.
 TREND_FIRMNESS = (100.0, 10.0, 1.0, 0.1, 0.01, 0.001, 0.0001)
+#: Rows in which series of equal length are looked for, and how many series and rows are fitted together.
+ROWS_HELD, SERIES_AT_ONCE, ROWS_AT_ONCE = 200_000, 200, 20_000
 Z80 = 1.2816  # two-sided 80% band: the 90th percentile of the standard normal
 
 
@@ -88,8 +90,8 @@ RAW_SCHEMA = T.StructType([
 
 
 def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
-    arg = 2 * np.pi * np.arange(1, order + 1) * t_days[:, None] / period
-    return np.stack([np.sin(arg), np.cos(arg)], axis=2).reshape(len(t_days), -1)
+    arg = 2 * np.pi * np.arange(1, order + 1) * t_days[..., None] / period
+    return np.stack([np.sin(arg), np.cos(arg)], axis=-1).reshape(*t_days.shape, -1)
 
 
 def random_futures(seed: int, days: int, futures: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,94 +112,110 @@ def _days_since(horizon: int) -> np.ndarray:
     return np.tril(np.add.outer(np.arange(1.0, horizon + 1), -np.arange(horizon)))
 
 
-def _left_open(gram: np.ndarray, pens: np.ndarray, target: np.ndarray, energy: float) -> tuple[np.ndarray, np.ndarray]:
+def _left_open(gram: np.ndarray, pens: np.ndarray, target: np.ndarray, energy: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
     """What ridge fits leave unexplained of the energy, and the log determinant of each fit's matrix.
 
     Both can be read from the diagonal of one triangular factor, so no fit has to be solved for them.
+    Several series may be given at once, in the first dimension of all but ``pens``.
     """
-    if not np.isfinite(energy):
-        return np.full(len(pens), np.nan), np.zeros(len(pens))
-    n, room = len(target), energy + 1.0  # the room keeps the last value of the diagonal above zero
-    both = np.empty((len(pens), n + 1, n + 1))
-    both[:, :n, :n] = gram
-    both[:, :n, n] = both[:, n, :n] = target
-    both[:, n, n] = energy + room
-    both[:, range(n), range(n)] += pens
-    diagonal = np.linalg.cholesky(both).diagonal(axis1=1, axis2=2)
-    return diagonal[:, n] ** 2 - room, 2 * np.log(diagonal[:, :n]).sum(axis=1)
-
-
-def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int = 25,
-                         changepoint_range: float = 0.97, seasonality_prior: float = 10.0, weight: np.ndarray | None = None,
-                         spread: np.ndarray | None = None, last: np.datetime64 | None = None, futures: int = 1000,
-                         draw: Callable = random_futures):
+    known = np.isfinite(energy)[..., None]
+    energy, target = np.where(known, np.asarray(energy)[..., None], 0.0), np.where(known, target, 0.0)
+    n, room = target.shape[-1], energy + 1.0  # the room keeps the last value of the diagonal above zero
+    both = np.empty((*energy.shape[:-1], len(pens), n + 1, n + 1))
+    both[..., :n, :n] = gram[..., None, :, :]
+    both[..., :n, n] = both[..., n, :n] = target[..., None, :]
+    both[..., n, n] = energy + room
+    both[..., range(n), range(n)] += pens
+    diagonal = np.linalg.cholesky(both).diagonal(axis1=-2, axis2=-1)
+    return np.where(known, diagonal[..., n] ** 2 - room, np.nan), 2 * np.log(diagonal[..., :n]).sum(axis=-1)
+
+
+def additive_fit_predict(ds: np.ndarray, y: np.ndarray, horizon: int, weight: np.ndarray | None = None, spread: np.ndarray | None = None,
+                         last: np.datetime64 | None = None, **options):
+    """Fit one series and predict it, see ``additive_fits``; return future days, yhat, lower, upper."""
+    weight, spread, last = (None if x is None else np.asarray(x)[None] for x in (weight, spread, last))
+    return tuple(x[0] for x in additive_fits(ds[None], y[None], horizon, weight=weight, spread=spread, last=last, **options))
+
+
+def additive_fits(ds: np.ndarray, y: np.ndarray, horizon: int, n_changepoints: int = 25,
+                  changepoint_range: float = 0.97, seasonality_prior: float = 10.0, weight: np.ndarray | None = None,
+                  spread: np.ndarray | None = None, last: np.ndarray | None = None, futures: int = 1000,
+                  draw: Callable = random_futures):
     """Fit trend + seasonality by ridge regression; return future days, yhat, lower, upper.
 
-    A row may stand for ``weight`` observations with the mean ``y`` and the summed squared
+    Each line of an array is a series, all with the same number of values, and is fitted on
+    its own. A value may stand for ``weight`` observations with the mean ``y`` and the summed squared
     distances ``spread`` from it. ``last`` is the last observation's time, by default the
     latest ``ds``. ``draw`` gives the random numbers, which series of equal length share.
     """
     days = ds.astype("datetime64[us]").astype(np.int64) / 86_400_000_000
-    end = days.max() if last is None else last.astype("datetime64[us]").astype(np.int64) / 86_400_000_000
-    weight = np.ones(len(y)) if weight is None else weight
-    t0, span = days.min(), max(days.max() - days.min(), 1.0)
-    future = end + np.arange(1, horizon + 1, dtype=float)
-
-    scale = max(np.abs(y).max(), 1.0)
-    ys = y / scale
-    n = len(days)
-    hist_t = (days - t0) / span
+    end = days.max(axis=1) if last is None else last.astype("datetime64[us]").astype(np.int64) / 86_400_000_000
+    weight = np.ones(y.shape) if weight is None else weight
+    spread = np.zeros(y.shape) if spread is None else spread
+    t0, span = days.min(axis=1), np.maximum(np.ptp(days, axis=1), 1.0)
+    future = end[:, None] + np.arange(1, horizon + 1, dtype=float)
+
+    n = days.shape[1]
     k = min(n_changepoints, max(n - 1, 0))
-    if k > 0:
-        cp_idx = np.linspace(0, int(np.floor(n * changepoint_range)) - 1, k + 1).round().astype(int)[1:]
-        cps = np.unique(hist_t[np.sort(days.argsort()[cp_idx])])
-    else:
-        cps = np.array([])
+    cp_idx = np.linspace(0, int(np.floor(n * changepoint_range)) - 1, k + 1).round().astype(int)[1:]
+    places = np.sort((days - t0[:, None]) / span[:, None], axis=1)[:, cp_idx]
+    new = np.diff(places, axis=1, prepend=-1.0) != 0
+    periods = [(1.0, 4, (span >= 2) & (np.ptp(days % 1, axis=1) > 0)), (7.0, 3, span >= 14), (365.25, 10, span >= 730)]
+
+    predicted = np.empty((3, len(days), horizon))
+    # Series with as many changes of the trend and the same seasons have equal matrices, which are solved together.
+    kinds = np.column_stack([new.sum(axis=1), *[has for *_, has in periods]])
+    for kind in np.unique(kinds, axis=0):
+        of = np.flatnonzero((kinds == kind).all(axis=1))
+        seasons = [(period, order) for (period, order, _), has in zip(periods, kind[1:], strict=True) if has]
+        predicted[:, of] = _fit_alike(days[of], y[of], weight[of], spread[of], future[of], t0[of], span[of], places[of][new[of]].reshape(len(of), -1),
+                                      seasons, seasonality_prior, draw(n, horizon, futures))
+    return np.floor(future).astype("datetime64[D]"), *predicted
+
+
+def _fit_alike(days: np.ndarray, y: np.ndarray, weight: np.ndarray, spread: np.ndarray, future: np.ndarray, t0: np.ndarray, span: np.ndarray,
+               cps: np.ndarray, seasons: list[tuple[float, int]], seasonality_prior: float, drawn: tuple) -> np.ndarray:
+    """Predictions, lower and upper bounds of series whose trends may change equally often and that share their seasons."""
+    n_cps, horizon = cps.shape[1], future.shape[1]
 
     def design(d):
-        tt = ((d - t0) / span)[:, None]
-        cols = [np.ones_like(tt), tt, np.maximum(tt - cps, 0.0)]
-        penalty = [1e-6, 1e-6] + [1.0] * len(cps)
-        if span >= 2 and np.ptp(days % 1) > 0:
-            cols.append(_fourier(d, 1.0, 4))
-            penalty += [1.0 / seasonality_prior] * 8
-        if span >= 14:
-            cols.append(_fourier(d, 7.0, 3))
-            penalty += [1.0 / seasonality_prior] * 6
-        if span >= 730:
-            cols.append(_fourier(d, 365.25, 10))
-            penalty += [1.0 / seasonality_prior] * 20
-        return np.concatenate(cols, axis=1), np.array(penalty)
-
-    X, pen = design(days)
-    gram, target, total = X.T @ (X * weight[:, None]), X.T @ (weight * ys), float(weight.sum())
-    energy = float(weight @ ys ** 2) + (0.0 if spread is None else float(spread.sum()) / scale ** 2)
-    changes = slice(2, 2 + len(cps))
-    tried = TREND_FIRMNESS if len(cps) else TREND_FIRMNESS[:1]
-    pens = np.tile(pen, (len(tried), 1))
-    pens[:, changes] = np.array(tried)[:, None]
+        tt = ((d - t0[:, None]) / span[:, None])[..., None]
+        return np.concatenate([np.ones_like(tt), tt, np.maximum(tt - cps[:, None], 0.0), *[_fourier(d, *s) for s in seasons]], axis=2)
+
+    scale = np.maximum(np.abs(y).max(axis=1), 1.0)
+    ys, total = y / scale[:, None], weight.sum(axis=1)
+    X = design(days)
+    turned = X.transpose(0, 2, 1)
+    gram, target = turned @ (X * weight[..., None]), (turned @ (weight * ys)[..., None])[..., 0]
+    energy = (weight * ys ** 2).sum(axis=1) + spread.sum(axis=1) / scale ** 2
+    tried = np.array(TREND_FIRMNESS if n_cps else TREND_FIRMNESS[:1])
+    pens = np.tile([1e-6] * 2 + [1.0] * n_cps + [1.0 / seasonality_prior] * (X.shape[2] - 2 - n_cps), (len(tried), 1))
+    pens[:, 2:2 + n_cps] = tried[:, None]
     left, log_det = _left_open(gram, pens, target, energy)
-    variances = np.maximum(left / total, 1e-12)
+    variances = np.maximum(left / total[:, None], 1e-12)
     # How probable the observations are if trend changes are that firmly held back.
-    evidence = (-total * np.log(variances) - log_det + np.log(pens).sum(axis=1)) / 2
-    best = int(np.argmax(evidence))
-    inverse = np.linalg.inv(gram + np.diag(pens[best]))
-    firmness, beta = tried[best], inverse @ target
-    variance = np.maximum((energy - beta @ target) / total, 1e-12)
-    sigma = np.sqrt(variance * total / max(total - np.trace(inverse @ gram), 1.0))
-    Xf, _ = design(future)
-    yhat = Xf @ beta
-
-    chance, change, noise = draw(n, horizon, futures)
-    size = sigma / np.sqrt(2 * firmness) / span if len(cps) else 0.0  # of a change that is as strong as the fit expects
-    strayed = (size * _days_since(horizon)) @ (change * (chance < len(cps) / span))
+    evidence = (-total[:, None] * np.log(variances) - log_det + np.log(pens).sum(axis=1)) / 2
+    best = evidence.argmax(axis=1)
+    inverse = np.linalg.inv(gram + pens[best][:, None] * np.eye(pens.shape[1]))
+    beta = (inverse @ target[..., None])[..., 0]
+    variance = np.maximum((energy - (beta * target).sum(axis=1)) / total, 1e-12)
+    sigma = np.sqrt(variance * total / np.maximum(total - (inverse * gram).sum(axis=(1, 2)), 1.0))
+    Xf = design(future)
+    yhat = (Xf @ beta[..., None])[..., 0]
+
+    chance, change, noise = drawn
+    size = sigma / np.sqrt(2 * tried[best]) / span  # of a change that is as strong as the fit expects
     # What the fit leaves open about the coefficients adds to the noise of each day.
-    spread_of_day = sigma * np.sqrt(1.0 + ((Xf @ inverse) * Xf).sum(axis=1))
-    ordered = noise * spread_of_day[:, None]
-    ordered += strayed
-    ordered.sort(axis=1)
-    low, high = (_between(ordered, p * (futures - 1)) for p in (0.1, 0.9))
-    return np.floor(future).astype("datetime64[D]"), yhat * scale, (yhat + low) * scale, (yhat + high) * scale
+    spread_of_day = sigma[:, None] * np.sqrt(1.0 + ((Xf @ inverse) * Xf).sum(axis=2))
+    low, high, ordered, strayed = np.empty(yhat.shape), np.empty(yhat.shape), np.empty(noise.shape), np.empty(noise.shape)
+    for days_spanned in np.unique(span):
+        changed = _days_since(horizon) @ (change * (chance < n_cps / days_spanned))
+        for i in np.flatnonzero(span == days_spanned):
+            np.multiply(noise, spread_of_day[i][:, None], out=ordered)
+            ordered += np.multiply(changed, size[i], out=strayed)
+            ordered.sort(axis=1)
+            low[i], high[i] = (_between(ordered, p * (noise.shape[1] - 1)) for p in (0.1, 0.9))
+    return np.stack([yhat, yhat + low, yhat + high]) * scale[:, None]
 
 
 def _starts(pdf: pd.DataFrame) -> np.ndarray:
@@ -210,39 +228,62 @@ def _starts(pdf: pd.DataFrame) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _fits_where_possible(ds: np.ndarray, *values: np.ndarray, horizon: int, draw: Callable) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which of the series have a fit, and their future days, yhat, lower and upper."""
+    y, weight, spread, last = values
+    try:
+        return np.arange(len(ds)), additive_fits(ds, y, horizon, weight=weight, spread=spread, last=last.max(axis=1), draw=draw)
+    except np.linalg.LinAlgError:
+        if len(ds) == 1:
+            return np.arange(0), [np.empty((0, horizon), t) for t in ("datetime64[D]", float, float, float)]
+    # One of them has no fit, so each is tried alone.
+    alone = [_fits_where_possible(ds[i:i + 1], *[v[i:i + 1] for v in values], horizon=horizon, draw=draw) for i in range(len(ds))]
+    return np.flatnonzero([len(of) for of, _ in alone]), [np.concatenate(x) for x in zip(*[found for _, found in alone], strict=True)]
+
+
 def _additive_series(horizon_col: str | None, horizon: int):
-    """Forecast series after series of a sorted partition, of which no more than a batch and a series is held."""
+    """Forecast the series of a sorted partition, of which no more than ``ROWS_HELD`` rows, a batch and a series are held.
+
+    Series of equal length are fitted together.
+    """
     def forecast(pdf: pd.DataFrame, starts: np.ndarray, draw: Callable) -> pd.DataFrame:
         ds, last = (pdf[c].to_numpy(dtype="datetime64[us]") for c in ("ds", "last"))
         y, weight, spread = (pdf[c].to_numpy(dtype=float) for c in ("y", "weight", "spread"))
-        horizons = pdf[horizon_col].to_numpy() if horizon_col else np.full(len(pdf), horizon)
+        horizons = pdf[horizon_col].to_numpy()[starts] if horizon_col else np.full(len(starts), horizon)
+        alike = pd.DataFrame({"length": np.diff([*starts, len(pdf)]), "horizon": horizons, "start": starts})
+        alike = alike[(np.add.reduceat(np.nan_to_num(weight), starts) >= 2) & (horizons > 0)]
         rows, found = [], []
-        for a, b in zip(starts, [*starts[1:], len(pdf)], strict=True):
-            if np.nansum(weight[a:b]) < 2 or horizons[a] <= 0:
-                continue
-            try:
-                found.append(additive_fit_predict(ds[a:b], y[a:b], int(horizons[a]), weight=weight[a:b], spread=spread[a:b], last=last[a:b].max(), draw=draw))
-            except np.linalg.LinAlgError:
-                continue
-            rows += [a] * len(found[-1][0])
-        if not found:
+        for (length, days), first in alike.groupby(["length", "horizon"])["start"]:
+            at_once = max(1, min(SERIES_AT_ONCE, ROWS_AT_ONCE // length))
+            for i in range(0, len(first), at_once):
+                begin = first.to_numpy()[i:i + at_once]
+                of = begin[:, None] + np.arange(length)
+                fitted, fits = _fits_where_possible(ds[of], y[of], weight[of], spread[of], last[of], horizon=int(days), draw=draw)
+                rows.append(np.repeat(begin[fitted], int(days)))
+                found.append([x.ravel() for x in fits])
+        if not sum(map(len, rows)):
             return pd.DataFrame(columns=[f.name for f in RAW_SCHEMA.fields])
         days, yhat, low, high = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pdf[SERIES].iloc[rows].reset_index(drop=True).assign(forecast_date=days.astype(object), yhat=yhat, yhat_lower=low, yhat_upper=high)
+        return pdf[SERIES].iloc[np.concatenate(rows)].reset_index(drop=True).assign(forecast_date=days.astype(object), yhat=yhat, yhat_lower=low, yhat_upper=high)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        draw, held = functools.lru_cache(maxsize=100)(random_futures), []
+        draw, held, fresh = functools.lru_cache(maxsize=100)(random_futures), [], 0
         for pdf in batches:
             if not len(pdf):
                 continue
-            pdf = pd.concat([*held, pdf], ignore_index=True)
+            held.append(pdf)
+            fresh += len(pdf)
+            if fresh < ROWS_HELD:
+                continue
+            pdf, fresh = pd.concat(held, ignore_index=True), 0
             starts = _starts(pdf)
             # The last series may go on in the next batch.
             held = [pdf.iloc[starts[-1]:]]
             if len(starts) > 1:
                 yield forecast(pdf.iloc[:starts[-1]], starts[:-1], draw)
-        for pdf in held:
-            yield forecast(pdf, np.array([0]), draw)
+        if held:
+            pdf = pd.concat(held, ignore_index=True)
+            yield forecast(pdf, _starts(pdf), draw)
     return run
 
 

@@ -90,3 +90,35 @@ def test_unexplained_energy_is_that_of_the_solved_fit():
     left, log_det = FC._left_open(gram, pens, target, y @ y)
     solved = [y @ y - target @ np.linalg.solve(gram + np.diag(p), target) for p in pens]
     assert np.allclose(left, solved) and np.allclose(log_det, [np.linalg.slogdet(gram + np.diag(p))[1] for p in pens])
+
+
+def test_series_of_equal_length_are_fitted_together(monkeypatch):
+    # Made-up series: twelve of 30 days, of which some began earlier, and one without a known value.
+    days, calls, fits = np.arange(30), [], FC.additive_fits
+    rows = pd.concat([pd.DataFrame({"user_id": 1, "product_id": f"P{i:02}", "ds": np.datetime64("2026-01-01") + days * (1 + i % 3), "y": days % 7 * i + 1.0,
+                                    "weight": 1, "spread": 0.0}) for i in range(12)], ignore_index=True)
+    rows["last"], rows.loc[rows.product_id == "P05", "y"] = rows["ds"], np.nan
+    monkeypatch.setattr(FC, "additive_fits", lambda ds, *a, **k: calls.append(len(ds)) or fits(ds, *a, **k))
+    together = pd.concat(FC._additive_series(None, 5)(iter([rows])))
+    assert calls == [12]
+    for product, found in together.groupby("product_id"):
+        own = rows[rows.product_id == product]
+        alone = FC.additive_fit_predict(own["ds"].to_numpy(), own["y"].to_numpy(), 5)
+        assert found["forecast_date"].tolist() == alone[0].tolist()
+        assert all(np.allclose(found[c], x, equal_nan=True) for c, x in zip(["yhat", "yhat_lower", "yhat_upper"], alone[1:], strict=True))
+
+
+def test_a_series_without_a_fit_leaves_the_others(monkeypatch):
+    days = pd.date_range("2026-01-01", periods=20)
+    rows = pd.concat([pd.DataFrame({"user_id": 1, "product_id": p, "ds": days, "y": np.arange(20.0) % 7 + i, "weight": 1, "spread": 0.0, "last": days})
+                      for i, p in enumerate("abc")], ignore_index=True)
+    fits = FC.additive_fits
+
+    def failing(ds, y, *a, **k):
+        if (y[:, 0] == 1).any():
+            raise np.linalg.LinAlgError
+        return fits(ds, y, *a, **k)
+
+    monkeypatch.setattr(FC, "additive_fits", failing)
+    found = pd.concat(FC._additive_series(None, 5)(iter([rows])))
+    assert found.groupby("product_id").size().to_dict() == {"a": 5, "c": 5}
