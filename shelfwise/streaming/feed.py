@@ -135,19 +135,22 @@ def _apply_events(key, batches, state):
 
     Uses the closed form of the floored running stock, vectorized in NumPy.
     """
-    pdf = pd.concat(list(batches)).sort_values("seq")
+    first, *more = batches
+    pdf = pd.concat([first, *more]) if more else first
+    seq = pdf["seq"].to_numpy()
+    order = seq.argsort()
     if state.exists:
         stock, applied, last_seq, last_time = state.get
     else:
         stock, applied, last_seq, last_time = int(pdf["opening_stock"].iloc[0]), 0, None, None
-    sale = (pdf["kind"] == "sale").to_numpy()
-    q = pdf["quantity"].to_numpy(dtype=np.int64)
+    sale = pdf["kind"].to_numpy()[order] == "sale"
+    q = pdf["quantity"].to_numpy(dtype=np.int64)[order]
     p = stock + np.cumsum(np.where(sale, -q, q))
     c = np.minimum.accumulate(np.where(sale, np.minimum(p, 0), 0))
     stock = int(p[-1] - min(0, int(c[-1])))
     applied += len(pdf)
-    last_seq = max(int(pdf["seq"].iloc[-1]), last_seq or 0)
-    last_time = pdf["event_time"].iloc[-1]
+    last_seq = max(int(seq[order[-1]]), last_seq or 0)
+    last_time = pdf["event_time"].iloc[order[-1]]
     state.update((stock, applied, last_seq, last_time))
     yield pd.DataFrame({"user_id": [key[0]], "sku": [key[1]], "stock_level": [stock],
                         "events_applied": [applied], "last_seq": [last_seq], "last_updated": [last_time]})
@@ -164,7 +167,11 @@ def stock_level_stream(spark: SparkSession, source: str | None, products: DataFr
     products and the gaps in the feed, not with the messages. The final table takes each
     product's latest state, or its catalog stock when no event applied.
     """
-    events = ev.validate_events(ev.decode_events(read_events_once(spark, source, fmt, options)))
+    # Messages are told apart last, as filters on what they hold would otherwise decode them again and again.
+    decoded = ev.validate_events(ev.decode_events(read_event_stream(spark, source, fmt, options)))
+    # Numbers that rejected ones lack are filled, as pandas would turn the others into fractions.
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("user_id", "quantity")]
+    events = distinct_feed(decoded.select("seq", "kind", "product_id", "event_time", *numbers), broker=fmt == "kafka")
     applied = (ev.applied_events(events, products)
                  .select("user_id", F.col("product_id").alias("sku"), "seq", "kind", "quantity",
                          "event_time", "opening_stock"))

@@ -1,13 +1,14 @@
 """Streams equal their batch twins and resume from checkpoints without repeats."""
 
 import datetime as dt
+import json
 import os
 import shutil
 
 from pyspark.sql import functions as F
 
 from shelfwise.operators import events as ev
-from shelfwise.sources.tables import read_table, table_path
+from shelfwise.sources.tables import SCHEMAS, read_table, table_path
 from shelfwise.streaming import feed, ingest, kpis
 from tests.oracle import rows_of
 
@@ -130,3 +131,17 @@ def test_seen_positions_are_kept_as_ranges():
     assert deliver(4, 9, 2, 5) == [9, 2] and state.get == ([2, 5, 9, 9],)
     assert deliver(*range(12)) == [0, 1, 6, 7, 8, 10, 11] and state.get == ([0, 11],)
     assert deliver(0, 11) == [] and state.get == ([0, 11],)
+
+
+def test_stock_levels_tell_short_rows_apart(spark, tmp_path, monkeypatch):
+    # Made-up messages of a tenant whose id has no exact fraction, a redelivery and one that can't be read.
+    user, told_apart, distinct = 2 ** 53 + 1, [], feed.distinct_feed
+    sale = json.dumps({"user_id": user, "product_id": "A", "quantity": 3, "transaction_type": "SALE", "timestamp": "2026-01-01T00:00:00Z"})
+    at = dt.datetime(2026, 1, 1)
+    spark.createDataFrame([(1, at, sale), (1, at, sale), (2, at, "{"), (3, at, sale)], SCHEMAS["stock_events"]).coalesce(1).write.parquet(f"{tmp_path}/in")
+    row = {f.name: None for f in SCHEMAS["products"]} | {"user_id": user, "sku": "A", "product_name": "a", "current_stock": 10}
+    products = spark.createDataFrame([tuple(row.values())], SCHEMAS["products"])
+    monkeypatch.setattr(feed, "distinct_feed", lambda stream, **k: told_apart.extend(stream.columns) or distinct(stream, **k))
+    levels = feed.stock_level_stream(spark, f"{tmp_path}/in", products, f"{tmp_path}/out", f"{tmp_path}/checkpoint").collect()
+    assert [(r.user_id, r.stock_level, r.events_applied) for r in levels] == [(user, 4, 2)]
+    assert "value" not in told_apart
