@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.session import decided, folder_names
+
 #: Values reach the file unchanged: blanks stay, inner quotes are doubled, times keep their microseconds.
 EXACT_CSV = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+#: Column that a table replaced by tenant is partitioned by, and its number of values. Stored tables rely on both.
+TENANT_GROUP, TENANT_GROUPS = "tenant_group", 64
 
 
 def write_report_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (),
@@ -62,19 +66,37 @@ def write_documents(df: DataFrame, path: str, tenant_col: str = "user_id") -> st
 def replace_tenant_rows(df: DataFrame, path: str, tenant_col: str = "user_id") -> str:
     """Replace the stored rows of each tenant present in ``df``; other tenants keep theirs.
 
-    The table is partitioned by tenant and written with dynamic partition
-    overwrite, so only partitions that receive rows are replaced. A tenant
-    absent from ``df`` (for example one with no new result) is never touched. Rows are
-    rebalanced, so that small tenants get one file and a large one is written by several tasks.
+    A tenant absent from ``df`` (for example one with no new result) keeps its rows. The
+    table lies in a fixed number of folders, each with the rows of many tenants, so files
+    grow with the rows and not with the tenants. Only folders of tenants present in ``df``
+    are written anew. Rows are rebalanced, so that a large tenant is written by several tasks.
+    Read the table with ``tenant_rows``.
     """
-    (df.hint("rebalance", tenant_col)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(tenant_col)
-       .parquet(path))
+    spark, group = df.sparkSession, F.pmod(F.hash(F.col(tenant_col).cast("string")), F.lit(TENANT_GROUPS))
+    folders = folder_names(spark, path)
+    if any(name.startswith(f"{tenant_col}=") for name in folders):
+        raise ValueError(f"{path} has a folder for each tenant; store its rows anew under another path")
+    rows = df.withColumn(TENANT_GROUP, group)
+    if any(name.startswith(f"{TENANT_GROUP}=") for name in folders):
+        rows = decided(rows)
+        groups = [r[0] for r in rows.select(TENANT_GROUP).distinct().collect()]
+        replaced = rows.select(F.col(tenant_col).alias("replaced")).distinct()
+        kept = (spark.read.parquet(path).where(F.col(TENANT_GROUP).isin(groups))
+                     .join(replaced, F.col(tenant_col).eqNullSafe(F.col("replaced")), "left_anti"))
+        rows = rows.unionByName(kept, allowMissingColumns=True)
+    (rows.hint("rebalance", TENANT_GROUP)
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(TENANT_GROUP)
+         .parquet(path))
     return path
 
 
+def tenant_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A table that ``replace_tenant_rows`` stored."""
+    return spark.read.parquet(path).drop(TENANT_GROUP)
+
+
 def stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table and return the rows as written, so they are computed once."""
     write_table(df, path, partition_by)
