@@ -31,7 +31,8 @@ def replace_tenant_rows_job(spark: SparkSession, root: str, out: str | None = No
         F.xxhash64("user_id", "product_id", "alert_type").alias("id"), "user_id", "product_id", "alert_type",
         "alert_message", "severity", as_of_lit().alias("created_at"), "is_active")
     sinks.replace_tenant_rows(new, path)
-    return spark.read.parquet(path).withColumn("user_id", F.col("user_id").cast("bigint"))
+    rows = sinks.tenant_rows(spark, path)
+    return rows.select(*[c for c in rows.columns if c != "user_id"], "user_id")
 
 
 def refresh_cycle(spark: SparkSession, root: str, cycle: int, out: str) -> DataFrame:
@@ -50,7 +51,7 @@ def refresh_cycle(spark: SparkSession, root: str, cycle: int, out: str) -> DataF
     daily = D.daily_demand(active_tenant_rows(sales, tenants))
     forecast = FC.finalize_forecast(FC.additive_forecast(daily))
     sinks.replace_tenant_rows(forecast, f"{out}/forecast_predictions")
-    stored = spark.read.parquet(f"{out}/forecast_predictions")
+    stored = sinks.tenant_rows(spark, f"{out}/forecast_predictions")
     new_alerts = (AL.stockout_alerts(FC.stockout_dates(stored, products)).drop("stockout_date")
                   .unionByName(AL.low_stock_alerts(products, tenants)))
     processed = tenants.where(F.col("is_active")).select(F.col("id").alias("user_id"))
@@ -64,7 +65,6 @@ def refresh_cycle(spark: SparkSession, root: str, cycle: int, out: str) -> DataF
         counts.append(rules.groupBy("user_id").agg(F.count(F.lit(1)).alias("rules")))
     result = tenants.select(F.col("id").alias("user_id"))
     for c in counts:
-        c = c.withColumn("user_id", F.col("user_id").cast("bigint"))
         result = result.join(c, "user_id", "left")
     return result.fillna(0).withColumn("cycle", F.lit(cycle))
 
