@@ -111,13 +111,13 @@ def product_forecast_job(spark: SparkSession, root: str, user_id: int | None = N
     if stored is None:
         stored = run_dir(spark, "forecast_predictions")
         sinks.replace_tenant_rows(finalize_forecast_job(spark, root), stored)
-    forecasts = spark.read.parquet(stored)
+    forecasts = sinks.tenant_rows(spark, stored)
     if product_id is None:
         top = (forecasts.groupBy("user_id", "product_id").agg(F.sum("predicted_units").alias("units"))
                         .orderBy(F.desc("units"), "user_id", "product_id").first())
         user_id, product_id = (top.user_id, top.product_id) if top else (None, None)
     return (forecasts.where((F.col("user_id") == F.lit(user_id)) & (F.col("product_id") == F.lit(product_id)))
-                     .select(F.col("user_id").cast("bigint").alias("user_id"), "product_id", "forecast_date", "predicted_units").orderBy("forecast_date"))
+                     .select("user_id", "product_id", "forecast_date", "predicted_units").orderBy("forecast_date"))
 
 
 def stockout_dates_job(spark: SparkSession, root: str) -> DataFrame:
